@@ -73,19 +73,27 @@ def writer_prompt(
     )
 
 
+AUDITOR_TEMPLATE = "\n".join(
+    [
+        "You review suspicious-activity report drafts for accuracy.",
+        "Compare the draft with the recorded facts.",
+        "FACTS: {facts}",
+        "DRAFT:",
+        "{narrative}",
+        "Check the transaction id, the amount and any fact not supported by the record.",
+        "Answer in at most two sentences. Start with 'VERIFIED:' if the draft is accurate",
+        "or 'DISCREPANCY:' if it is not.",
+    ]
+)
+
+
 def auditor_prompt(facts_json: Column, narrative: Column) -> Column:
     """The second-pass check request: the facts as one JSON line beside the
     narrative, asking for a short verdict with a fixed prefix."""
-    return F.concat_ws(
-        "\n",
-        F.lit("You review suspicious-activity report drafts for accuracy."),
-        F.lit("Compare the draft with the recorded facts."),
-        F.concat(F.lit("FACTS: "), F.coalesce(facts_json, F.lit("{}"))),
-        F.lit("DRAFT:"),
-        F.coalesce(narrative, F.lit("")),
-        F.lit("Check the transaction id, the amount and any fact not supported by the record."),
-        F.lit("Answer in at most two sentences. Start with 'VERIFIED:' if the draft is accurate"),
-        F.lit("or 'DISCREPANCY:' if it is not."),
+    head, tail = AUDITOR_TEMPLATE.split("{facts}")
+    middle, end = tail.split("{narrative}")
+    return F.concat(
+        F.lit(head), F.coalesce(facts_json, F.lit("{}")), F.lit(middle), F.coalesce(narrative, F.lit("")), F.lit(end)
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_CONFIG, MonitorConfig
+from txnwatch.functions.keys import present_key
 from txnwatch.operators.outliers import Population, flag, population, zscore
 from txnwatch.operators.scoring import customer_baselines, with_customer_mean, with_scores
 
@@ -22,6 +23,7 @@ def score_rows(
     key: str | None = None,
     amount: str = "amount",
     pop: Population | None = None,
+    restrict_history: bool = False,
 ) -> DataFrame:
     """Score `rows` against the population `kept` (all kept rows of the feed).
 
@@ -36,7 +38,13 @@ def score_rows(
     )
     mean_col = None
     if key is not None:
-        out = with_customer_mean(out, customer_baselines(kept, key, amount), key)
+        history = kept
+        if restrict_history:
+            # Only the customers of `rows` need a mean; the key set is small
+            # next to the feed, so adaptive execution broadcasts it.
+            wanted = rows.select(present_key(F.col(key)).alias(key)).where(F.col(key).isNotNull()).distinct()
+            history = kept.join(wanted, key, "left_semi")
+        out = with_customer_mean(out, customer_baselines(history, key, amount), key)
         mean_col = "customer_mean"
     return with_scores(out, pop.mean, cfg, amount, "deviation_score", mean_col)
 

@@ -22,3 +22,37 @@ def transfers_with_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = read_table(spark, base_dir, "transfers")
     return t.withColumnRenamed("amount", "raw_amount").withColumn("amount", clean_amount(F.col("raw_amount")))
+
+
+def transaction_facts(
+    spark: SparkSession,
+    base_dir: str,
+    ids: DataFrame,
+    kept_only: bool,
+    earliest: bool = False,
+    cfg=None,
+) -> DataFrame:
+    """The transfers row that stands for each text id in `ids`, scored.
+
+    kept_only: choose among rows whose amount cleans (else among all rows,
+    and an unclean amount is null).  earliest: the least received_at instead
+    of the greatest.  The row is scored against the whole feed (z, flag,
+    points, risk, typology) whether it is flagged or not.  Output carries
+    `transaction_id` as text plus value_date.
+    """
+    from txnwatch.config import DEFAULT_CONFIG
+    from txnwatch.functions.amounts import clean_amount
+    from txnwatch.functions.dates import parse_value_date
+    from txnwatch.operators.monitor import score_rows
+    from txnwatch.plans.feeds import latest_per_id
+
+    cfg = cfg or DEFAULT_CONFIG
+    t = read_table(spark, base_dir, "transfers").withColumn("amount", clean_amount(F.col("amount")))
+    if kept_only:
+        t = t.where(F.col("amount").isNotNull())
+    t = t.withColumn("transaction_id", F.col("transaction_id").cast("string"))
+    wanted = ids.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+    chosen = latest_per_id(t.join(wanted, "transaction_id", "left_semi"), "transaction_id", "received_at", earliest)
+    kept = kept_transfers(spark, base_dir)
+    scored = score_rows(chosen, kept, cfg, key="customer_id", restrict_history=True)
+    return scored.withColumn("value_date", parse_value_date(F.col("date")))

@@ -62,3 +62,25 @@ def safe_name_expr(col):
     enc = F.regexp_replace(enc, r"~", "%7E")
     enc = F.regexp_replace(enc, r"\+", "%20")
     return F.when(enc.rlike(r"^\.*$"), F.concat(F.lit("id-"), enc)).otherwise(enc)
+
+
+def write_text_export(cases: DataFrame, out_dir: str) -> None:
+    """One plain-text file per transaction id: `<out>/transaction_id=<id>/`.
+
+    Ids must be unique.  Spark escapes path characters in partition values,
+    so every id stays inside `out_dir`.
+    """
+    (
+        cases.select("transaction_id", "text")
+        .repartition("transaction_id")
+        .write.mode("overwrite")
+        .partitionBy("transaction_id")
+        .text(out_dir)
+    )
+
+
+def read_text_export(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read a text export back: one row per id with its exact text."""
+    df = spark.read.schema("value string, transaction_id string").text(out_dir, wholetext=True)
+    # The text writer ends every record with one line break.
+    return df.select("transaction_id", F.regexp_replace("value", "\n$", "").alias("text"))
