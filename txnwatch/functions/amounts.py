@@ -25,14 +25,31 @@ OUTER_SPACE = r"^\s+|\s+$"
 INFINITY = float("inf")
 
 
+# The same rule with optional outer white space, the number in group 1.
+PADDED_NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
 def stripped_amount_text(c: Column) -> Column:
     """The amount text without ',' and '$' and without outer white space."""
     return F.regexp_replace(F.regexp_replace(c.cast("string"), STRIPPED_CHARS, ""), OUTER_SPACE, "")
 
 
-def _finite(c: Column) -> Column:
-    # NaN compares above every number in Spark, so this also drops NaN.
-    return F.when(F.abs(c) < F.lit(INFINITY), c)
+def parsed_amount(c: Column, source_type: DataType | None = None) -> Column:
+    """The amount as a double if its text reads as a number (possibly
+    infinite after overflow), else null.  Each regex runs once per row: the
+    anchored pattern both checks and extracts, and an empty extract fails
+    the cast."""
+    if isinstance(source_type, NumericType):
+        return c.cast("double")
+    text = F.regexp_replace(c.cast("string"), STRIPPED_CHARS, "")
+    return F.regexp_extract(text, PADDED_NUMBER_PATTERN, 1).try_cast("double")
+
+
+def finite_values(c: Column) -> Column:
+    """A zero- or one-element array holding `c` when it is a finite number.
+    Binding the value into an array evaluates `c` once, however often the
+    check reads it."""
+    return F.filter(F.array(c), lambda v: F.abs(v) < F.lit(INFINITY))
 
 
 def clean_amount(c: Column, source_type: DataType | None = None) -> Column:
@@ -41,10 +58,7 @@ def clean_amount(c: Column, source_type: DataType | None = None) -> Column:
     When the column is already numeric the text round trip is skipped and only
     non-finite values are dropped.
     """
-    if isinstance(source_type, NumericType):
-        return _finite(c.cast("double"))
-    text = stripped_amount_text(c)
-    return _finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+    return F.get(finite_values(parsed_amount(c, source_type)), 0)
 
 
 def amount_failure_reason(c: Column) -> Column:

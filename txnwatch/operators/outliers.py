@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.functions.amounts import clean_amount
+from txnwatch.functions.amounts import finite_values, parsed_amount
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,18 @@ def kept_rows(df: DataFrame, amount_col: str, out: str = "amount") -> DataFrame:
     """Rows whose amount cleans, with the cleaned double in `out`.
 
     Zero and negative amounts stay; text that does not read as a finite
-    decimal number is dropped before any statistic.
+    decimal number is dropped before any statistic.  The drop is an explode
+    of a zero- or one-element array, so every row is cleaned exactly once:
+    a plain filter on the cleaned column would be pushed below the
+    projection and clean every row twice.
     """
-    cleaned = clean_amount(F.col(amount_col), df.schema[amount_col].dataType)
-    if out != amount_col and out in df.columns:
-        df = df.drop(out)
-    return df.withColumn(out, cleaned).where(F.col(out).isNotNull())
+    cleaned = finite_values(parsed_amount(F.col(amount_col), df.schema[amount_col].dataType))
+    columns = [c for c in df.columns if c != out]
+    exploded = df.select(*columns, F.explode(cleaned).alias(out))
+    order = [out if c == amount_col else c for c in df.columns]
+    if out not in order:
+        order.append(out)
+    return exploded.select(*order)
 
 
 def population_stats(df: DataFrame, amount: str = "amount") -> DataFrame:

@@ -47,9 +47,11 @@ def transaction_facts(
     from txnwatch.plans.feeds import latest_per_id
 
     cfg = cfg or DEFAULT_CONFIG
-    t = read_table(spark, base_dir, "transfers").withColumn("amount", clean_amount(F.col("amount")))
+    t = read_table(spark, base_dir, "transfers")
     if kept_only:
-        t = t.where(F.col("amount").isNotNull())
+        t = kept_rows(t, "amount")
+    else:
+        t = t.withColumn("amount", clean_amount(F.col("amount")))
     t = t.withColumn("transaction_id", F.col("transaction_id").cast("string"))
     wanted = ids.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
     chosen = latest_per_id(t.join(wanted, "transaction_id", "left_semi"), "transaction_id", "received_at", earliest)

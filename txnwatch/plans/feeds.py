@@ -212,34 +212,34 @@ def canonical_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three feeds in one schema: source, row_id, subject, amount,
     currency, value_date, place; rows whose amount does not clean are left
     out, repeats kept."""
-    t = read_table(spark, base_dir, "transfers").select(
+    t = kept_rows(read_table(spark, base_dir, "transfers"), "amount").select(
         F.lit("transfers").alias("source"),
         F.col("transaction_id").cast("string").alias("row_id"),
         F.col("customer_id").alias("subject"),
-        clean_amount(F.col("amount")).alias("amount"),
+        F.col("amount"),
         F.lit(None).cast("string").alias("currency"),
         parse_value_date(F.col("date")).alias("value_date"),
         F.col("country").alias("place"),
     )
-    w = read_table(spark, base_dir, "wire_payments").select(
+    w = kept_rows(read_table(spark, base_dir, "wire_payments"), "amount").select(
         F.lit("wire_payments").alias("source"),
         F.col("transaction_id").alias("row_id"),
         F.col("customer_name").alias("subject"),
-        clean_amount(F.col("amount")).alias("amount"),
+        F.col("amount"),
         F.upper(F.regexp_replace("currency", OUTER_SPACE, "")).alias("currency"),
         parse_value_date(F.col("date")).alias("value_date"),
         F.col("location").alias("place"),
     )
-    r = read_table(spark, base_dir, "remittances").select(
+    r = kept_rows(read_table(spark, base_dir, "remittances"), "value", out="value").select(
         F.lit("remittances").alias("source"),
         F.col("id").alias("row_id"),
         F.col("client").alias("subject"),
-        clean_amount(F.col("value")).alias("amount"),
+        F.col("value").alias("amount"),
         F.upper(F.regexp_replace("ccy", OUTER_SPACE, "")).alias("currency"),
         parse_value_date(F.col("txn_date")).alias("value_date"),
         F.col("origin").alias("place"),
     )
-    return t.unionByName(w).unionByName(r).where(F.col("amount").isNotNull())
+    return t.unionByName(w).unionByName(r)
 
 
 def canonical_transactions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
