@@ -14,14 +14,16 @@ def fixed2(c: Column, missing: str | None = None) -> Column:
     Rounds half to even on the decimal value first, so the printed digits are
     the rounded number's own digits.
     """
-    text = F.format_string("%.2f", F.bround(c.cast("double"), 2))
+    # format_string renders null as the text 'null', so nulls stay null here.
+    text = F.when(c.isNotNull(), F.format_string("%.2f", F.bround(c.cast("double"), 2)))
     return text if missing is None else F.coalesce(text, F.lit(missing))
 
 
 def decimal_text(c: Column) -> Column:
     """Shortest decimal text of a number already rounded to two places, with
     at least one decimal: 2.1 (not 2.10), 12.0, 2.13."""
-    return F.regexp_replace(F.format_string("%.2f", c.cast("double")), "(\\.[0-9])0$", "$1")
+    text = F.format_string("%.2f", c.cast("double"))
+    return F.when(c.isNotNull(), F.regexp_replace(text, "(\\.[0-9])0$", "$1"))
 
 
 def summary_text(c: Column, length: int = 100) -> Column:

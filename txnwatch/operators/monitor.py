@@ -66,3 +66,43 @@ def scored_alerts(
         flagged = with_customer_mean(flagged, customer_baselines(kept, key, amount), key)
         mean_col = "customer_mean"
     return with_scores(flagged, pop.mean, cfg, amount, "deviation_score", mean_col)
+
+
+def monitor_table(
+    df: DataFrame,
+    cfg: MonitorConfig = DEFAULT_CONFIG,
+    amount_column: str | None = None,
+    as_of=None,
+) -> DataFrame:
+    """Detect, score and package the alerts of any transaction table.
+
+    Roles come from the column names (see sources.feeds.resolve_roles); the
+    resolved amount column is cleaned in place and used throughout.  Every
+    input column is kept; added are deviation_score, the score parts,
+    raw_score, risk_score, typology, subject and the seven evidence fields
+    prefixed with `evidence_`.
+    """
+    from txnwatch.functions.keys import present_key
+    from txnwatch.operators.evidence import evidence_columns
+    from txnwatch.operators.outliers import kept_rows
+    from txnwatch.sources.feeds import resolve_roles
+
+    roles = resolve_roles(df.columns, amount_override=amount_column)
+    kept = kept_rows(df, roles.amount, out=roles.amount)
+    alerts = scored_alerts(kept, cfg, key=roles.history_key, amount=roles.amount)
+    subject = F.col(roles.subject).cast("string") if roles.subject else F.lit(None).cast("string")
+    tid = F.col(roles.id_column) if roles.id_column else F.lit(None).cast("string")
+    out = alerts.withColumn("subject", F.coalesce(present_key(subject), tid.cast("string")))
+    evidence = [c.alias("evidence_" + n) for c, n in zip(
+        evidence_columns(tid, as_of) if roles.amount == "amount" else _evidence_for(roles.amount, tid, as_of),
+        ["transaction_id", "amount", "deviation_score", "risk_score", "typology", "generated_at", "reason"],
+    )]
+    return out.select("*", *evidence)
+
+
+def _evidence_for(amount_col: str, tid, as_of):
+    from txnwatch.operators.evidence import evidence_columns
+
+    cols = evidence_columns(tid, as_of)
+    cols[1] = F.col(amount_col).cast("double").alias("amount")
+    return cols
