@@ -70,9 +70,12 @@ def with_position(
         inner = sorted({b for b in bounds if b not in (INF, -INF) and b == b})
     else:
         inner = []
-    splits = [-INF, *inner, INF]
-    bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b", handleInvalid="keep").transform(keyed)
-    bucketed = bucketed.withColumn("_bucket", F.col("_b").cast("int")).drop("_b", "_k")
+    if inner:
+        splits = [-INF, *inner, INF]
+        bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b", handleInvalid="keep").transform(keyed)
+        bucketed = bucketed.withColumn("_bucket", F.col("_b").cast("int")).drop("_b", "_k")
+    else:
+        bucketed = keyed.withColumn("_bucket", F.lit(0)).drop("_k")
 
     # Start offset of every bucket: prefix sums over at most n + 1 counts.
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from txnwatch.sources.feeds import AUDIT_LOG_SCHEMA
 
 AUDIT_FIELDS = ["timestamp", "transaction_id", "risk_level", "typology", "summary"]
+# ISO local time with microseconds; Spark's JSON default keeps milliseconds only.
+AUDIT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -25,14 +27,14 @@ def append_audit_records(records: DataFrame, audit_dir: str) -> None:
     """Append audit records (one JSON object per line) to the audit folder.
     Earlier files are never touched; repeats are kept, as in any append-only
     log."""
-    records.select(*AUDIT_FIELDS).write.mode("append").json(audit_dir)
+    records.select(*AUDIT_FIELDS).write.mode("append").option("timestampNTZFormat", AUDIT_TIME_FORMAT).json(audit_dir)
 
 
 def write_audit_batch(records: DataFrame, batch_dir: str) -> None:
     """Write one idempotent batch of audit records into its own subfolder
     (overwrite), so a retried batch replaces itself instead of adding a
     second copy."""
-    records.select(*AUDIT_FIELDS).write.mode("overwrite").json(batch_dir)
+    records.select(*AUDIT_FIELDS).write.mode("overwrite").option("timestampNTZFormat", AUDIT_TIME_FORMAT).json(batch_dir)
 
 
 def read_audit_log(spark: SparkSession, audit_dir: str) -> DataFrame:
@@ -40,14 +42,16 @@ def read_audit_log(spark: SparkSession, audit_dir: str) -> DataFrame:
     return (
         spark.read.schema(AUDIT_LOG_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("timestampNTZFormat", AUDIT_TIME_FORMAT)
         .json(audit_dir)
     )
 
 
 def seed_audit_log(existing: DataFrame, audit_dir: str) -> None:
     """Start an audit folder holding the records of an earlier trail."""
-    existing.select(*AUDIT_FIELDS).write.mode("overwrite").json(os.path.join(audit_dir, "seed"))
+    existing.select(*AUDIT_FIELDS).write.mode("overwrite").option("timestampNTZFormat", AUDIT_TIME_FORMAT).json(
+        os.path.join(audit_dir, "seed")
+    )
 
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9_.-]")
@@ -83,4 +87,4 @@ def read_text_export(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read a text export back: one row per id with its exact text."""
     df = spark.read.schema("value string, transaction_id string").text(out_dir, wholetext=True)
     # The text writer ends every record with one line break.
-    return df.select("transaction_id", F.regexp_replace("value", "\n$", "").alias("text"))
+    return df.select("transaction_id", F.regexp_replace("value", "\n\\z", "").alias("text"))
