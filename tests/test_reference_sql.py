@@ -1,4 +1,5 @@
-"""Every deterministic job against its DuckDB restatement, on sf0.01."""
+"""Every deterministic job against its DuckDB restatement, on the sf0.01
+sample and on the small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -36,9 +37,9 @@ JOBS = {
 TABLES = ["transfers", "wire_payments", "remittances", "report_drafts", "review_decisions", "audit_log", "events"]
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")

@@ -307,7 +307,7 @@ def alert_budget_threshold(spark: SparkSession, base_dir: str, budget: int = 100
         ),
     )
     fits = F.filter(counts, lambda e: e["a"] <= F.lit(budget))
-    first = F.element_at(fits, 1)
+    first = F.try_element_at(fits, F.lit(1))
     return summary.select(
         F.lit(budget).cast("long").alias("budget"),
         _grid_value(first["i"]).alias("threshold"),
