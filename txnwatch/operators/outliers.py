@@ -55,11 +55,10 @@ def population_stats(df: DataFrame, amount: str = "amount") -> DataFrame:
 
 
 def population(df: DataFrame, amount: str = "amount") -> Population:
-    """Mean and sample std of `amount` over `df`, as scalar subqueries."""
-    return Population(
-        mean=df.select(F.avg(amount)).scalar(),
-        std=df.select(F.stddev_samp(amount)).scalar(),
-    )
+    """Mean and sample std of `amount` over `df`, from one scalar subquery
+    (a single partial + final aggregate, run once before the main stage)."""
+    stats = df.select(F.struct(F.avg(amount).alias("mean"), F.stddev_samp(amount).alias("std"))).scalar()
+    return Population(mean=stats.getField("mean"), std=stats.getField("std"))
 
 
 def zscore(amount: Column, pop: Population) -> Column:
