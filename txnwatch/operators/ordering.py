@@ -105,3 +105,56 @@ def with_position(
         .withColumn(out, (F.col("_start") + F.col("_local")).cast("long"))
         .drop("_bucket", "_local", "_start")
     )
+
+
+def running_totals_before(
+    df: DataFrame,
+    key: str,
+    order: str,
+    values: dict[str, str],
+    carried: DataFrame | None = None,
+    buckets: int | None = None,
+    relative_error: float = 0.001,
+) -> DataFrame:
+    """For every row, sums of `values` over the rows of the same `key` with a
+    strictly smaller `order` (plus per-key starting totals from `carried`).
+
+    values: output column -> input column to sum (use a literal-1 column for
+    counts).  A key holding a large share of the rows is spread over time
+    buckets: each (key, bucket) is summed and numbered on its own, and the
+    totals of a key's earlier buckets (a table of at most keys x buckets rows)
+    are added back.  So no task holds more than one bucket of one key.
+    carried: key plus the output columns, totals from before `df` began.
+    """
+    n = buckets or _bucket_count(df)
+    keyed = df.withColumn("_k", _numeric_key(df, order, True))
+    inner: list[float] = []
+    if n > 1:
+        bounds = keyed.approxQuantile("_k", [i / n for i in range(1, n)], relative_error)
+        inner = sorted({b for b in bounds if b not in (INF, -INF) and b == b})
+    if inner:
+        bucketed = Bucketizer(splits=[-INF, *inner, INF], inputCol="_k", outputCol="_b", handleInvalid="keep").transform(keyed)
+        bucketed = bucketed.withColumn("_tb", F.col("_b").cast("int")).drop("_b")
+    else:
+        bucketed = keyed.withColumn("_tb", F.lit(0))
+
+    # Totals of each (key, bucket), then of all earlier buckets of the key.
+    per_bucket = bucketed.groupBy(key, "_tb").agg(*[F.sum(src).alias(out) for out, src in values.items()])
+    earlier = Window.partitionBy(key).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        key, "_tb", *[F.coalesce(F.sum(out).over(earlier), F.lit(0)).alias("_o_" + out) for out in values]
+    )
+    if carried is not None:
+        offsets = offsets.join(carried.select(key, *[F.col(o).alias("_c_" + o) for o in values]), key, "left")
+        offsets = offsets.select(
+            key, "_tb", *[(F.col("_o_" + o) + F.coalesce(F.col("_c_" + o), F.lit(0))).alias("_o_" + o) for o in values]
+        )
+
+    # Inside a bucket: rows strictly earlier in `order`.
+    inside = Window.partitionBy(key, "_tb").orderBy("_k").rangeBetween(Window.unboundedPreceding, -1)
+    within = bucketed.select("*", *[F.coalesce(F.sum(src).over(inside), F.lit(0)).alias("_w_" + out) for out, src in values.items()])
+    joined = within.join(offsets, [key, "_tb"], "left")
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col("_w_" + o) + F.coalesce(F.col("_o_" + o), F.lit(0))).alias(o) for o in values],
+    )

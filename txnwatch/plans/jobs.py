@@ -153,9 +153,16 @@ def batch_report_restart(
         seed_audit_log(read_table(spark, base_dir, "audit_log"), audit)
     as_of = as_of or _run_clock(spark, out, run_id)
 
-    alerts = _with_prompts(transfer_alerts(spark, base_dir, cfg)).withColumn(
-        "_chunk", F.pmod(F.xxhash64("transaction_id", "received_at"), F.lit(chunks)).cast("int")
-    )
+    # Score once per run: the alerts, their prompts and chunk numbers are
+    # written before any drafting, so a restart reuses the same statistics
+    # and each chunk reads only its own partition.
+    alerts_dir = os.path.join(out, "alerts", f"run_id={run_id}")
+    if not path_exists(spark, os.path.join(alerts_dir, "_SUCCESS")):
+        scored = _with_prompts(transfer_alerts(spark, base_dir, cfg)).withColumn(
+            "_chunk", F.pmod(F.xxhash64("transaction_id", "received_at"), F.lit(chunks)).cast("int")
+        )
+        scored.write.mode("overwrite").partitionBy("_chunk").parquet(alerts_dir)
+    alerts = spark.read.parquet(alerts_dir)
     cases_root = os.path.join(out, "cases", f"run_id={run_id}")
     audit_root = os.path.join(audit, f"run_id={run_id}")
     done = 0
