@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_CONFIG, MonitorConfig
 from txnwatch.functions.keys import present_key
-from txnwatch.functions.text import decimal_text
-from txnwatch.operators.monitor import score_rows, scored_alerts
+from txnwatch.operators.monitor import scored_alerts
 from txnwatch.operators.ordering import with_position
-from txnwatch.operators.outliers import kept_rows, population, with_zscore
+from txnwatch.operators.outliers import kept_rows, with_zscore
 from txnwatch.operators.scoring import (
     customer_baselines as baselines_of,
     spike_pct,
     spike_sentence,
-    with_customer_mean,
 )
 from txnwatch.plans.common import kept_transfers
 from txnwatch.sources.feeds import read_table
@@ -335,41 +333,3 @@ def remittance_alerts(spark: SparkSession, base_dir: str, cfg: MonitorConfig = D
         "typology",
         evidence_id.alias("evidence_id"),
     )
-
-
-def scored_transfers(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every kept transfer scored, flagged or not (z, flag, points, risk,
-    typology)."""
-    kept = kept_transfers(spark, base_dir)
-    return score_rows(kept, kept, cfg, key="customer_id")
-
-
-def spike_pct_of(df: DataFrame, kept: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Attach spike_pct and context to rows of `df` against `kept`."""
-    out = with_customer_mean(df, baselines_of(kept, key), key, out="_m")
-    pct = spike_pct(F.col("amount"), F.col("_m"))
-    return out.withColumn("spike_pct", pct).withColumn("context", spike_sentence(pct)).drop("_m")
-
-
-__all__ = [
-    "case_lookup",
-    "customer_baselines",
-    "decimal_text",
-    "detect_suspicious",
-    "events_monitoring",
-    "evidence_packages",
-    "flagged_ids",
-    "population",
-    "remittance_alerts",
-    "risk_distribution",
-    "risk_scoring",
-    "score_component_mix",
-    "spike_context",
-    "subject_history",
-    "threshold_sweep",
-    "top_risk_alerts",
-    "typology_assignment",
-    "typology_mix",
-    "wire_payment_alerts",
-    "zscore_flags",
-]

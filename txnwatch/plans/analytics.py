@@ -19,7 +19,7 @@ from txnwatch.functions.keys import normalize_label, present_key
 from txnwatch.operators.monitor import scored_alerts
 from txnwatch.operators.ordering import with_position
 from txnwatch.operators.outliers import Population, flag, kept_rows, population, with_zscore, zscore
-from txnwatch.operators.scoring import base_points, floored_risk, history_points, peer_points, typology
+from txnwatch.operators.scoring import base_points, history_points, peer_points, typology
 from txnwatch.plans.common import kept_transfers
 from txnwatch.plans.feeds import canonical_frame
 from txnwatch.sources.feeds import read_table

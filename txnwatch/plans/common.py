@@ -15,15 +15,6 @@ def kept_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept_rows(read_table(spark, base_dir, "transfers"), "amount")
 
 
-def transfers_with_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All transfers rows with the raw amount text kept beside the cleaned
-    value (`amount`, null when it does not clean)."""
-    from txnwatch.functions.amounts import clean_amount
-
-    t = read_table(spark, base_dir, "transfers")
-    return t.withColumnRenamed("amount", "raw_amount").withColumn("amount", clean_amount(F.col("raw_amount")))
-
-
 def transaction_facts(
     spark: SparkSession,
     base_dir: str,

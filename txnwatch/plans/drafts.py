@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_CONFIG, DISCREPANCY_PREFIX, VERIFIED_PREFIX, MonitorConfig
 from txnwatch.functions.keys import present_key
-from txnwatch.functions.text import is_failure_message
 from txnwatch.operators.evidence import (
     audit_record_columns,
     auditor_prompt,
@@ -222,18 +221,3 @@ def draft_history(spark: SparkSession, base_dir: str) -> DataFrame:
         failed(F.col("latest.narrative")).alias("latest_failed"),
         F.col("backends").cast("long"),
     )
-
-
-__all__ = [
-    "audit_records",
-    "auditor_prompts",
-    "case_reports",
-    "draft_failures",
-    "draft_history",
-    "draft_narratives",
-    "fact_check_drafts",
-    "is_failure_message",
-    "narrative_audit",
-    "verdict_agreement",
-    "writer_prompts",
-]

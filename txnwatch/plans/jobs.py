@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_CONFIG, MonitorConfig
-from txnwatch.functions.text import fixed2
 from txnwatch.operators.casestatus import path_exists
 from txnwatch.operators.evidence import (
     audit_record_columns,
@@ -26,11 +25,11 @@ from txnwatch.operators.evidence import (
     writer_prompt,
 )
 from txnwatch.operators.inference import TemplateAuditor, TemplateWriter, draft_and_check
-from txnwatch.plans.alerts import TRANSFER_COLUMNS, spike_pct_of, transfer_alerts
+from txnwatch.plans.alerts import TRANSFER_COLUMNS, transfer_alerts
 from txnwatch.plans.common import kept_transfers
 from txnwatch.session import work_dir
 from txnwatch.sources.feeds import read_table
-from txnwatch.sources.sinks import append_audit_records, read_audit_log, seed_audit_log, write_audit_batch, write_table
+from txnwatch.sources.sinks import append_audit_records, seed_audit_log, write_audit_batch, write_table
 
 CASE_COLUMNS = [
     "transaction_id",
@@ -235,6 +234,3 @@ def investigate_cases(
     with_context = with_context.withColumn("context", spike_sentence(F.col("spike_pct")))
     drafted = _drafted(_with_prompts(with_context), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
     return _case_rows(drafted, extra=["spike_pct", "context"])
-
-
-__all__ = ["batch_report_restart", "batch_report_run", "fixed2", "investigate_cases", "read_audit_log", "spike_pct_of"]
