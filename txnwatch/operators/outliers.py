@@ -100,3 +100,8 @@ def detect(
         .where(F.col("is_suspicious"))
         .drop("is_suspicious")
     )
+
+
+def alert_count(scored: DataFrame, flag_col: str = "is_suspicious") -> DataFrame:
+    """One row: the number of flagged rows (0 when none, never an error)."""
+    return scored.agg(F.count_if(F.col(flag_col)).cast("long").alias("alerts"))

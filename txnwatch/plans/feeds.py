@@ -77,18 +77,28 @@ def amount_role_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transfer ids delivered more than once, and whether the copies agree.
 
-    Two aggregations instead of a distinct count: rows collapse to versions
-    first (partial aggregation on the map side), then versions to ids.
+    Ids are counted first on the id column alone (a narrow shuffle); only
+    the rows of repeated ids -- a small share of the feed -- are then
+    compared in full, collapsing to versions before counting them.
     """
     t = read_table(spark, base_dir, "transfers")
-    versions = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = versions.groupBy("transaction_id").agg(
-        F.sum("_n").alias("copies"),
-        F.count(F.lit(1)).alias("versions"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
+    per_id = (
+        t.groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    repeated = t.join(per_id.select("transaction_id"), "transaction_id", "left_semi")
+    versions = (
+        repeated.groupBy(*t.columns)
+        .agg(F.lit(1).alias("_v"))
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("versions"))
     )
-    return per_id.where(F.col("copies") > 1).select(
+    return per_id.join(versions, "transaction_id").select(
         "transaction_id",
         F.col("copies").cast("long"),
         F.col("versions").cast("long"),
