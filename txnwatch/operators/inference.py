@@ -17,13 +17,20 @@ from __future__ import annotations
 import json
 import re
 import subprocess
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from txnwatch.config import CONNECTION_FAILED_PREFIX, PROCESS_ERROR_PREFIX
+from txnwatch.operators.evidence import AUDITOR_TEMPLATE
+
+# Backends and the batch functions below travel to Python workers by value,
+# so executors need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_TIMEOUT_SECONDS = 300
 
@@ -179,8 +186,7 @@ def draft_and_check(
     Adds backend, status, narrative, error and audit_note.  A failed draft
     keeps its failure message as narrative and gets no audit note.
     """
-    from txnwatch.operators.evidence import AUDITOR_TEMPLATE
-
+    template = AUDITOR_TEMPLATE
     extra = [
         StructField("backend", StringType(), True),
         StructField("status", StringType(), True),
@@ -199,7 +205,7 @@ def draft_and_check(
                 status, text, error = _call_safely(write, prompt)
                 note = None
                 if status == "ok":
-                    _, note, _ = _call_safely(check, AUDITOR_TEMPLATE.format(facts=facts or "{}", narrative=text))
+                    _, note, _ = _call_safely(check, template.format(facts=facts or "{}", narrative=text))
                 out.append((status, text, error, note))
             pdf = pdf.copy()
             pdf["backend"] = name

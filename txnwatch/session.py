@@ -3,7 +3,8 @@
 Jobs that write intermediate or output tables (cases, audit records,
 quarantine, stream checkpoints) place them under the cluster's checkpoint
 folder (`spark.checkpoint.dir`), which is shared storage on a cluster, unless
-the caller passes an explicit path.
+the caller passes an explicit path; without one they use the session's
+warehouse folder.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ def build_session(master: str | None = None, app_name: str = "txnwatch", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error when none is configured."""
+    """The session's checkpoint folder, else a folder under its warehouse
+    (the storage the session is configured to keep tables in)."""
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -43,9 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (shared storage) or pass explicit output paths"
-        )
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "txnwatch-work")
     return root
 
 
