@@ -1,8 +1,7 @@
 """Thresholds, weights and labels of the monitoring rules.
 
-The defaults are the rule set of the monitoring application this package
-re-implements; change them by building a new frozen config, never by editing
-module state.
+The defaults are the standard rule set; change them by building a new frozen
+config, never by editing module state.
 """
 
 from __future__ import annotations
