@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job of this package is written for.
 RECOMMENDED_CONF = {
+    # Batch jobs need no web UI; pass {"spark.ui.enabled": "true"} to get it.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
