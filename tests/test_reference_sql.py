@@ -21,14 +21,14 @@ JOBS = {
     **{n: getattr(analytics, n) for n in [
         "alerts_by_country", "daily_alert_volume", "account_alert_counts", "customer_risk_profile",
         "repeat_alert_customers", "hot_customer_share", "monthly_alerts", "alert_delta_after_load",
-        "alert_budget_threshold", "pooled_feed_alerts", "currency_segment_stats"]},
+        "alert_budget_threshold", "pooled_feed_alerts", "currency_segment_stats", "feed_alert_summary"]},
     **{n: getattr(feeds, n) for n in [
         "parse_amounts", "canonical_transactions", "population_stats", "amount_quarantine",
         "repeated_deliveries", "dedupe_transfers", "late_arrivals", "category_profile", "key_quality_report",
         "validate_transfers", "ingest_transfers", "ingest_wire_payments", "ingest_remittances"]},
     **{n: getattr(reviews, n) for n in [
         "latest_decisions", "apply_reviews", "unreviewed_cases", "reviewer_activity", "decision_conflicts",
-        "approval_by_typology", "case_status_upsert"]},
+        "approval_by_typology", "case_status_upsert", "alert_case_coverage"]},
     **{n: getattr(drafts, n) for n in ["draft_failures", "narrative_audit", "draft_history"]},
     **{n: getattr(audit, n) for n in [
         "audit_log_history", "audit_log_compaction", "audit_log_reconcile", "audit_monthly_summary"]},

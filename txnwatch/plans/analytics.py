@@ -398,3 +398,31 @@ def approx_heavy_customers(
         .where(F.col("count") >= F.lit(0.75 * share) * n)
         .select(F.col("item").alias("customer_id"), F.col("count").cast("long").alias("est_rows"))
     )
+
+
+def feed_alert_summary(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per feed, each scored against its own population: kept rows, alerts,
+    the typology split and how many alert scores the floor and the cap
+    replace -- to compare how the rules behave on each layout."""
+    from txnwatch.sources.feeds import FEED_LAYOUTS, resolve_roles
+
+    parts = []
+    for feed in FEED_LAYOUTS:
+        roles = resolve_roles(FEED_LAYOUTS[feed])
+        kept = kept_rows(read_table(spark, base_dir, feed), roles.amount, out=roles.amount)
+        scored = scored_alerts(kept, cfg, key=roles.history_key, amount=roles.amount)
+        n = kept.select(F.count(F.lit(1))).scalar()
+        raw = F.col("raw_score")
+        parts.append(
+            scored.agg(
+                F.lit(feed).alias("table_name"),
+                n.cast("long").alias("kept_rows"),
+                F.count(F.lit(1)).cast("long").alias("alerts"),
+                F.count_if(F.col("typology") == STANDARD_LABEL).cast("long").alias("standard"),
+                F.count_if(F.col("typology") == SIGNIFICANT_LABEL).cast("long").alias("significant"),
+                F.count_if(F.col("typology") == HIGH_VALUE_LABEL).cast("long").alias("high_value"),
+                F.count_if(raw < cfg.floor_below).cast("long").alias("floored"),
+                F.count_if(raw > cfg.cap).cast("long").alias("capped"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -400,6 +400,44 @@ APPROX_DAILY_CUSTOMERS_EXACT_SQL = f"""WITH {TRANSFERS_SCORED}
 SELECT {_value_date('date')} AS value_date, count(DISTINCT CASE WHEN NOT {_missing('customer_id')} THEN customer_id END) AS customers
 FROM kept WHERE {_value_date('date')} IS NOT NULL GROUP BY 1"""
 
+ALERT_CASE_COVERAGE_SQL = f"""WITH {TRANSFERS_SCORED}, ld AS ({LATEST_DECISIONS_SQL}),
+a AS (SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, min(received_at) AS first_flagged,
+             max(raw_score) AS raw_score, arg_max(risk_score, raw_score) AS risk_score,
+             arg_max(typology, (raw_score, risk_score, typology)) AS typology
+      FROM scored WHERE is_suspicious GROUP BY 1),
+d AS (SELECT transaction_id, count(*) AS drafts,
+             arg_max({_FAILED.format(c='narrative')}, (drafted_at, draft_id)) AS latest_failed FROM report_drafts GROUP BY 1),
+l AS (SELECT DISTINCT transaction_id FROM audit_log)
+SELECT a.transaction_id, first_flagged, raw_score, risk_score, typology, coalesce(d.drafts, 0) AS drafts, d.latest_failed,
+       CASE WHEN ld.transaction_id IS NULL THEN 'none' WHEN ld.approved THEN 'approved'
+            WHEN NOT ld.approved THEN 'rejected' ELSE 'undecided' END AS decision,
+       l.transaction_id IS NOT NULL AS logged
+FROM a LEFT JOIN d USING (transaction_id) LEFT JOIN ld USING (transaction_id) LEFT JOIN l USING (transaction_id)"""
+
+FEED_ALERT_SUMMARY_SQL = f"""WITH t AS (
+  WITH {_scored(_KEPT_TRANSFERS, "customer_id")}
+  SELECT 'transfers' AS table_name, (SELECT count(*) FROM kept) AS kept_rows, * FROM scored WHERE is_suspicious),
+w AS (
+  WITH {_scored(f"SELECT * REPLACE ({_clean('amount')} AS amount) FROM wire_payments WHERE {_clean('amount')} IS NOT NULL", "customer_name")}
+  SELECT 'wire_payments' AS table_name, (SELECT count(*) FROM kept) AS kept_rows, * FROM scored WHERE is_suspicious),
+r AS (
+  WITH {_scored(f"SELECT id, client, {_clean('value')} AS amount FROM remittances WHERE {_clean('value')} IS NOT NULL", None)}
+  SELECT 'remittances' AS table_name, (SELECT count(*) FROM kept) AS kept_rows, * FROM scored WHERE is_suspicious),
+u AS (SELECT table_name, kept_rows, typology, raw_score FROM t UNION ALL SELECT table_name, kept_rows, typology, raw_score FROM w
+      UNION ALL SELECT table_name, kept_rows, typology, raw_score FROM r),
+f AS (SELECT * FROM (VALUES ('transfers'), ('wire_payments'), ('remittances')) v(table_name))
+SELECT f.table_name,
+       CASE f.table_name
+         WHEN 'transfers' THEN (SELECT count(*) FROM transfers WHERE {_clean('amount')} IS NOT NULL)
+         WHEN 'wire_payments' THEN (SELECT count(*) FROM wire_payments WHERE {_clean('amount')} IS NOT NULL)
+         ELSE (SELECT count(*) FROM remittances WHERE {_clean('value')} IS NOT NULL) END AS kept_rows,
+       count(u.table_name) AS alerts,
+       count(*) FILTER (WHERE typology = 'Standard Threshold Breach') AS standard,
+       count(*) FILTER (WHERE typology = 'Significant Outlier / Possible Structuring') AS significant,
+       count(*) FILTER (WHERE typology = 'High-Value Anomaly / Potential Wealth Transfer') AS high_value,
+       count(*) FILTER (WHERE raw_score < 75) AS floored, count(*) FILTER (WHERE raw_score > 99.92) AS capped
+FROM f LEFT JOIN u USING (table_name) GROUP BY f.table_name"""
+
 # Every statement above, by the name of the job it restates.
 REFERENCE_SQL = {
     "events_monitoring": EVENTS_MONITORING_SQL,
@@ -457,4 +495,6 @@ REFERENCE_SQL = {
     "ingest_transfers": INGEST_TRANSFERS_SQL,
     "ingest_wire_payments": INGEST_WIRE_PAYMENTS_SQL,
     "ingest_remittances": INGEST_REMITTANCES_SQL,
+    "alert_case_coverage": ALERT_CASE_COVERAGE_SQL,
+    "feed_alert_summary": FEED_ALERT_SUMMARY_SQL,
 }

@@ -166,3 +166,41 @@ def case_status_upsert(
     for batch in batches or [read_table(spark, base_dir, "review_decisions")]:
         table.merge(batch)
     return table.current()
+
+
+def alert_case_coverage(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Where each current alert stands: one row per flagged transfer id with
+    its first flagged arrival, highest raw score and typology, how many
+    drafts it has and whether the latest failed, the decision in force, and
+    whether the audit trail holds it.  The backlog of the report cycle."""
+    from txnwatch.operators.reviews import failed
+    from txnwatch.plans.alerts import transfer_alerts
+
+    alerts = transfer_alerts(spark, base_dir, cfg)
+    per_id = alerts.groupBy(F.col("transaction_id").cast("string").alias("transaction_id")).agg(
+        F.min("received_at").alias("first_flagged"),
+        F.max(F.struct("raw_score", "risk_score", "typology")).alias("_top"),
+    )
+    drafted = latest_drafts(read_table(spark, base_dir, "report_drafts")).select(
+        "transaction_id", "drafts", failed(F.col("latest.narrative")).alias("latest_failed")
+    )
+    force = latest_decisions(spark, base_dir).select("transaction_id", F.col("approved").alias("_approved"), F.lit(True).alias("_decided"))
+    logged = read_table(spark, base_dir, "audit_log").groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_records"))
+    joined = per_id.join(drafted, "transaction_id", "left").join(force, "transaction_id", "left").join(logged, "transaction_id", "left")
+    decision = (
+        F.when(F.col("_decided").isNull(), F.lit("none"))
+        .when(F.col("_approved") == F.lit(True), F.lit("approved"))
+        .when(F.col("_approved") == F.lit(False), F.lit("rejected"))
+        .otherwise(F.lit("undecided"))
+    )
+    return joined.select(
+        "transaction_id",
+        "first_flagged",
+        F.col("_top.raw_score").alias("raw_score"),
+        F.col("_top.risk_score").alias("risk_score"),
+        F.col("_top.typology").alias("typology"),
+        F.coalesce(F.col("drafts"), F.lit(0)).cast("long").alias("drafts"),
+        "latest_failed",
+        decision.alias("decision"),
+        F.col("_records").isNotNull().alias("logged"),
+    )
