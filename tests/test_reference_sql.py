@@ -29,7 +29,7 @@ JOBS = {
     **{n: getattr(reviews, n) for n in [
         "latest_decisions", "apply_reviews", "unreviewed_cases", "reviewer_activity", "decision_conflicts",
         "approval_by_typology", "case_status_upsert", "alert_case_coverage"]},
-    **{n: getattr(drafts, n) for n in ["draft_failures", "narrative_audit", "draft_history"]},
+    **{n: getattr(drafts, n) for n in ["draft_failures", "narrative_audit", "draft_history", "fact_check_drafts"]},
     **{n: getattr(audit, n) for n in [
         "audit_log_history", "audit_log_compaction", "audit_log_reconcile", "audit_monthly_summary"]},
 }

@@ -438,6 +438,36 @@ SELECT f.table_name,
        count(*) FILTER (WHERE raw_score < 75) AS floored, count(*) FILTER (WHERE raw_score > 99.92) AS capped
 FROM f LEFT JOIN u USING (table_name) GROUP BY f.table_name"""
 
+_SCORED_ANY_ROW = f"""{TRANSFERS_SCORED},
+latest AS (SELECT DISTINCT ON (transaction_id) CAST(transaction_id AS VARCHAR) AS tid, customer_id,
+                  {_clean('amount')} AS amount, {_value_date('date')} AS value_date
+           FROM transfers ORDER BY transaction_id, received_at DESC),
+facts AS (SELECT latest.*, CASE WHEN pop.sd IS NULL THEN NULL WHEN pop.sd = 0 THEN 0.0 ELSE (amount - pop.m) / pop.sd END AS z,
+                 pop.m AS pm, base.mean_amount AS cm
+          FROM latest CROSS JOIN pop LEFT JOIN base ON latest.customer_id = base.b_key),
+facts2 AS (SELECT *, least(abs(coalesce(z, 0)) * 10, 40)
+                     + CASE WHEN cm > 0 AND amount / cm > 3 THEN 30 WHEN cm > 0 AND amount / cm > 1.5 THEN 15 ELSE 0 END
+                     + CASE WHEN pm > 0 AND amount > pm * 5 THEN 20 ELSE 0 END + 10 AS raw FROM facts),
+facts3 AS (SELECT *, CASE WHEN raw < 75 THEN 78.45 ELSE least(raw, 99.92) END AS risk FROM facts2)"""
+
+FACT_CHECK_DRAFTS_SQL = f"""WITH {_SCORED_ANY_ROW},
+d AS (SELECT draft_id, transaction_id, narrative FROM report_drafts WHERE NOT {_FAILED.format(c='narrative')}),
+j AS (SELECT d.*, f.tid IS NOT NULL AS has_facts, f.amount, f.z, f.risk, f.value_date,
+             list_filter(list_transform(regexp_extract_all(narrative, '[0-9](?:[0-9,.]*[0-9])?'),
+                                        lambda x: TRY_CAST(replace(x, ',', '') AS DOUBLE)), lambda x: x IS NOT NULL) AS nums
+      FROM d LEFT JOIN facts3 f ON d.transaction_id = f.tid),
+k AS (SELECT *, list_filter([TRY_CAST(transaction_id AS DOUBLE), round_even(amount, 2), round_even(z, 2), round_even(risk, 2),
+                             CAST(year(value_date) AS DOUBLE), CAST(month(value_date) AS DOUBLE), CAST(day(value_date) AS DOUBLE)],
+                            lambda x: x IS NOT NULL) AS allowed,
+             coalesce(regexp_matches(narrative, '(^|[^\\p{{L}}\\p{{N}}])' || regexp_escape(transaction_id) || '([^\\p{{L}}\\p{{N}}]|$)'), false) AS id_ok
+      FROM j),
+m AS (SELECT *, coalesce(list_contains(nums, round_even(amount, 2)), false) AS amount_ok,
+             list_sort(list_distinct(list_filter(nums, lambda x: NOT list_contains(allowed, x)))) AS unsupported FROM k)
+SELECT draft_id, transaction_id, id_ok, amount_ok, unsupported,
+       CASE WHEN NOT has_facts THEN 'no_transaction' WHEN id_ok AND amount_ok AND len(unsupported) = 0 THEN 'verified'
+            ELSE 'discrepancy' END AS verdict
+FROM m"""
+
 # Every statement above, by the name of the job it restates.
 REFERENCE_SQL = {
     "events_monitoring": EVENTS_MONITORING_SQL,
@@ -497,4 +527,5 @@ REFERENCE_SQL = {
     "ingest_remittances": INGEST_REMITTANCES_SQL,
     "alert_case_coverage": ALERT_CASE_COVERAGE_SQL,
     "feed_alert_summary": FEED_ALERT_SUMMARY_SQL,
+    "fact_check_drafts": FACT_CHECK_DRAFTS_SQL,
 }
