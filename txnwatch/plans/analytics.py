@@ -248,8 +248,8 @@ def hot_customer_share(spark: SparkSession, base_dir: str, k: int = 10, threshol
     """Share of rows, money and alerts held by each of the k busiest
     customers, to size skew before scoring."""
     kept = kept_transfers(spark, base_dir)
-    total_rows = kept.select(F.count(F.lit(1))).scalar()
-    total_amount = kept.select(F.sum("amount")).scalar()
+    totals = kept.select(F.struct(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))).scalar()
+    total_rows, total_amount = totals.getField("n"), totals.getField("s")
     scored = with_zscore(kept, threshold=threshold)
     per = (
         scored.withColumn("customer_id", present_key(F.col("customer_id")))
