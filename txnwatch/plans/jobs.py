@@ -25,24 +25,17 @@ from txnwatch.operators.evidence import (
     writer_prompt,
 )
 from txnwatch.operators.inference import TemplateAuditor, TemplateWriter, draft_and_check
+from txnwatch.operators.scoring import spike_pct, spike_sentence
 from txnwatch.plans.alerts import TRANSFER_COLUMNS, transfer_alerts
-from txnwatch.plans.common import kept_transfers
 from txnwatch.session import work_dir
 from txnwatch.sources.feeds import read_table
 from txnwatch.sources.sinks import append_audit_records, seed_audit_log, write_audit_batch, write_table
 
-CASE_COLUMNS = [
-    "transaction_id",
-    "customer_id",
-    "amount",
-    "deviation_score",
-    "raw_score",
-    "risk_score",
-    "typology",
-    "status",
-    "narrative",
-    "audit_note",
-]
+# Columns a case carries into the drafting step (everything else stays on
+# the JVM side).
+DRAFT_INPUT_COLUMNS = set(TRANSFER_COLUMNS) | {
+    "deviation_score", "raw_score", "risk_score", "typology", "_prompt", "_facts", "_chunk", "spike_pct", "context",
+}
 
 
 def _with_prompts(alerts: DataFrame) -> DataFrame:
@@ -65,7 +58,7 @@ def _with_prompts(alerts: DataFrame) -> DataFrame:
 
 
 def _drafted(cases: DataFrame, writer, auditor, partitions: int | None) -> DataFrame:
-    narrow = cases.select(*[c for c in cases.columns if c in set(TRANSFER_COLUMNS) | {"deviation_score", "raw_score", "risk_score", "typology", "_prompt", "_facts", "_chunk", "spike_pct", "context"}])
+    narrow = cases.select(*[c for c in cases.columns if c in DRAFT_INPUT_COLUMNS])
     out = draft_and_check(narrow, "_prompt", "_facts", writer, auditor, partitions)
     return out.withColumn("audit_note", F.when(F.col("status") == "ok", F.col("audit_note")))
 
@@ -217,7 +210,6 @@ def investigate_cases(
     uses its first flagged row; nothing is logged.  By default every id is
     chosen."""
     cfg = cfg.with_threshold(threshold)
-    kept = kept_transfers(spark, base_dir)
     alerts = transfer_alerts(spark, base_dir, cfg)
     if ids is not None:
         if isinstance(ids, list):
@@ -226,11 +218,8 @@ def investigate_cases(
     payload = [c for c in alerts.columns if c not in ("transaction_id", "received_at")]
     first = alerts.groupBy("transaction_id").agg(F.min(F.struct("received_at", *payload)).alias("_r"))
     first = first.select("transaction_id", "_r.*")
-    with_context = first.withColumn(
-        "spike_pct", F.when(F.col("customer_mean") > 0, F.col("amount") / F.col("customer_mean") * 100.0).otherwise(100.0)
+    with_context = first.withColumn("spike_pct", spike_pct(F.col("amount"), F.col("customer_mean"))).withColumn(
+        "context", spike_sentence(F.col("spike_pct"))
     )
-    from txnwatch.operators.scoring import spike_sentence
-
-    with_context = with_context.withColumn("context", spike_sentence(F.col("spike_pct")))
     drafted = _drafted(_with_prompts(with_context), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
     return _case_rows(drafted, extra=["spike_pct", "context"])
