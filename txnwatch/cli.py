@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m txnwatch JOB TABLES_DIR [--output PATH] [--show N] [--master URL]
+                       [--param NAME=VALUE ...]
 
 TABLES_DIR holds the feed tables as `<name>.parquet`.  With --output the
 result is written as Parquet; otherwise its first rows are printed.  On a
@@ -35,6 +36,17 @@ def job_names() -> dict:
     return found
 
 
+def _parse_param(text: str) -> tuple[str, object]:
+    """NAME=VALUE with VALUE read as an int, a float or left as text."""
+    name, _, value = text.partition("=")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     registry = job_names()
     parser = argparse.ArgumentParser(prog="python -m txnwatch", description="Run one transaction-monitoring job.")
@@ -43,12 +55,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="job parameter, e.g. threshold=2.5 or budget=500 (repeatable)",
+    )
     args = parser.parse_args(argv)
+    params = dict(_parse_param(p) for p in args.param)
+    accepted = inspect.signature(registry[args.job]).parameters
+    unknown = sorted(set(params) - set(accepted))
+    if unknown:
+        parser.error(f"{args.job} takes no parameter {unknown}; it takes {sorted(accepted)[2:] if len(accepted) > 2 else []}")
 
     from txnwatch.session import build_session
 
     spark = build_session(args.master)
-    df = registry[args.job](spark, args.tables_dir)
+    df = registry[args.job](spark, args.tables_dir, **params)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     else:
