@@ -19,6 +19,7 @@ import re
 import subprocess
 import sys
 from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,6 +36,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_TIMEOUT_SECONDS = 300
 
 
+class TextBackend(Protocol):
+    """What drafting needs from a backend: a name recorded on every row, and
+    a factory, run once per partition on the executor, for the call itself."""
+
+    name: str
+
+    def create(self) -> Callable[[str], str]: ...
+
+
 class ProcessFailed(Exception):
     """A generation process exited with a non-zero code."""
 
@@ -135,7 +145,7 @@ def _call_safely(fn: Callable[[str], str], prompt: str) -> tuple[str, str, str |
 def generate(
     df: DataFrame,
     prompt_col: str,
-    backend,
+    backend: TextBackend,
     prefix: str = "",
     partitions: int | None = None,
 ) -> DataFrame:
@@ -176,8 +186,8 @@ def draft_and_check(
     df: DataFrame,
     writer_prompt_col: str,
     facts_json_col: str,
-    writer,
-    auditor,
+    writer: TextBackend,
+    auditor: TextBackend,
     partitions: int | None = None,
 ) -> DataFrame:
     """Draft a narrative per row, then run the second-pass check on the
