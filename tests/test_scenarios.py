@@ -126,3 +126,15 @@ def test_roles():
     assert (c.history_key, c.subject, c.id_column) == ("client_id", None, None)
     d = resolve_roles(["transaction_id", "value"])
     assert (d.history_key, d.subject) == (None, "transaction_id")
+
+
+def test_subject_falls_back_to_transaction_id(spark):
+    from txnwatch.operators.monitor import monitor_table
+
+    # Made-up payments with no customer column at all.
+    rows = [(f"T{i}", float(100 + i)) for i in range(30)] + [("T-BIG", 1_000_000.0)]
+    df = spark.createDataFrame(rows, "transaction_id string, payment_value double")
+    alerts = monitor_table(df).collect()
+    assert [a.transaction_id for a in alerts] == ["T-BIG"]
+    assert alerts[0].subject == "T-BIG" and alerts[0].history_points == 0
+    assert alerts[0].evidence_transaction_id == "T-BIG" and alerts[0].evidence_amount == 1_000_000.0
