@@ -39,12 +39,12 @@ def evidence_reason(z: Column) -> Column:
     return F.concat(F.lit(EVIDENCE_REASON_PREFIX), decimal_text(rounded_z(z)), F.lit(")."))
 
 
-def evidence_columns(transaction_id: Column, as_of=None) -> list[Column]:
-    """The seven evidence fields from a scored row (amount, deviation_score,
+def evidence_columns(transaction_id: Column, as_of=None, amount: str = "amount") -> list[Column]:
+    """The seven evidence fields from a scored row (`amount`, deviation_score,
     risk_score, typology in scope)."""
     return [
         F.coalesce(transaction_id.cast("string"), F.lit("N/A")).alias("transaction_id"),
-        F.col("amount").cast("double").alias("amount"),
+        F.col(amount).cast("double").alias("amount"),
         rounded_z(F.col("deviation_score")).alias("deviation_score"),
         F.col("risk_score").alias("risk_score"),
         F.col("typology").alias("typology"),

@@ -93,16 +93,6 @@ def monitor_table(
     subject = F.col(roles.subject).cast("string") if roles.subject else F.lit(None).cast("string")
     tid = F.col(roles.id_column) if roles.id_column else F.lit(None).cast("string")
     out = alerts.withColumn("subject", F.coalesce(present_key(subject), tid.cast("string")))
-    evidence = [c.alias("evidence_" + n) for c, n in zip(
-        evidence_columns(tid, as_of) if roles.amount == "amount" else _evidence_for(roles.amount, tid, as_of),
-        ["transaction_id", "amount", "deviation_score", "risk_score", "typology", "generated_at", "reason"],
-    )]
+    fields = ["transaction_id", "amount", "deviation_score", "risk_score", "typology", "generated_at", "reason"]
+    evidence = [c.alias("evidence_" + n) for c, n in zip(evidence_columns(tid, as_of, roles.amount), fields)]
     return out.select("*", *evidence)
-
-
-def _evidence_for(amount_col: str, tid, as_of):
-    from txnwatch.operators.evidence import evidence_columns
-
-    cols = evidence_columns(tid, as_of)
-    cols[1] = F.col(amount_col).cast("double").alias("amount")
-    return cols
