@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm import minhash, simhash, token_files
+from txnwatch.llm import benchmark_leaks as leaks
+from txnwatch.llm import language, minhash, pieces, simhash, token_files
 from txnwatch.session import work_dir
 
 
@@ -41,3 +42,23 @@ def token_id_files(spark: SparkSession, tables: str, tokenizer: str | None = Non
 def edited_document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """MinHash fingerprints of every document and of an edited copy of it."""
     return minhash.edited_fingerprints(read(spark, tables, "documents"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, by profiles of three quarters of them;
+    held_out tells the rest."""
+    docs = read(spark, tables, "documents")
+    held_out = language.remainder("doc_id", 4) == 2
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item that a document repeats, copied or edited."""
+    return leaks.find_leaks(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def sentence_pieces(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, decoded again as a check."""
+    with open(model or tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        return pieces.encode_and_restore(read(spark, tables, "documents"), f.read())

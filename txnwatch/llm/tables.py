@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import Broadcast
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,3 +44,9 @@ def with_slice(df: DataFrame, key: str, slices: int) -> DataFrame:
     splits = [float("-inf"), *inner, float("inf")]
     cut = Bucketizer(splits=splits, inputCol="_number", outputCol="_slice").transform(keyed)
     return cut.withColumn("slice", F.col("_slice").cast("int")).drop("_number", "_slice")
+
+
+def worker_memory(spark: SparkSession) -> Broadcast:
+    """An empty dictionary that every Python worker keeps from task to task,
+    for what is slow to load or to compute again.  Results never depend on it."""
+    return spark.sparkContext.broadcast({})

@@ -19,17 +19,18 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.tables import partitions, with_slice
+from txnwatch.llm.tables import partitions, with_slice, worker_memory
 from txnwatch.llm.texts import blocks, words
 
 RUN_SCHEMA = "slice int, before long, doc_ids array<long>, boundaries binary, ids binary, width int"
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 1_000_000
 
 
 class Boundaries:
@@ -69,9 +70,11 @@ class Boundaries:
 
 
 class WordIds:
-    """The ids of words, each encoded once and then remembered."""
+    """The ids of words, each encoded once and then remembered.
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]):
+    encode: gives the ids of a list of words, and how many each has."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self.clear()
 
@@ -87,10 +90,10 @@ class WordIds:
             self.clear()
         new = [w for w in distinct if w not in self.known]
         if new:
-            got = self.encode(new)
+            ids, counts = self.encode(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *got])
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(x) for x in got])))
+            self.ids = np.concatenate((self.ids, ids))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
         word = np.array([self.known[w] for w in distinct], np.int64)[coded.indices.to_numpy()] if len(found) else np.empty(0, np.int64)
         counts = self.ends[word + 1] - self.ends[word]
         skip = self.ends[word] - (np.cumsum(counts) - counts)
@@ -104,13 +107,24 @@ def write_token_runs(docs: DataFrame, path: str, tokenizer: str, end_id: int, ke
     white space and drop it, as encoding word by word relies on it.
     end_id: appended to every document.  run_ids: about so many ids a row."""
     spark = docs.sparkSession
+    kept = worker_memory(spark)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def load() -> tuple[WordIds, int]:
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer)
-        ids_of = WordIds(lambda new: [np.array(x.ids, np.int64) for x in model.encode_batch_fast(new, add_special_tokens=False)])
-        width = 2 if max(model.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+
+        def ids_of(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            coded = [x.ids for x in model.encode_batch_fast(new, add_special_tokens=False)]
+            counts = np.array([len(x) for x in coded])
+            return np.fromiter(chain.from_iterable(coded), np.int64, int(counts.sum())), counts
+
+        return WordIds(ids_of), 2 if max(model.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not kept.value:
+            kept.value["ids"] = load()
+        ids_of, width = kept.value["ids"]
         place, before = None, 0
         for block in (b for batch in batches for b in blocks(batch, "text", run_ids * 4)):
             slices = block.column("slice").to_numpy()
