@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm import benchmark_leaks as leaks
-from txnwatch.llm import language, minhash, pieces, simhash, token_files
+from txnwatch.llm import language, minhash, pieces, recurrent_lm, simhash, token_files
 from txnwatch.session import work_dir
 
 
@@ -62,3 +62,11 @@ def sentence_pieces(spark: SparkSession, tables: str, model: str | None = None)
     """The SentencePiece ids of every document, decoded again as a check."""
     with open(model or tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         return pieces.encode_and_restore(read(spark, tables, "documents"), f.read())
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The recurrent language model's log10 probability of every document,
+    learned from six sevenths of them; held_out tells the rest."""
+    docs = read(spark, tables, "documents")
+    held_out = language.remainder("doc_id", 7) == 2
+    return recurrent_lm.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out)
