@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm import benchmark_leaks as leaks
-from txnwatch.llm import language, minhash, pieces, recurrent_lm, simhash, token_files
+from txnwatch.llm import language, main_text, minhash, pieces, recurrent_lm, simhash, site_quality, token_files
 from txnwatch.session import work_dir
 
 
@@ -70,3 +70,17 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents")
     held_out = language.remainder("doc_id", 7) == 2
     return recurrent_lm.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(read(spark, tables, "pages"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of every document, from its text and its source.  Good
+    documents are labelled of quality and not toxic.  A source is a site; its
+    documents in one language are a section."""
+    docs, good = read(spark, tables, "documents"), F.expr("quality = 1 and toxic = 0")
+    classifier = site_quality.train(docs, read(spark, tables, "labels"), good)
+    return site_quality.rate_documents(docs, classifier, F.col("source"), F.col("lang"))
