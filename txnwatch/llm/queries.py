@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm import benchmark_leaks as leaks
-from txnwatch.llm import language, main_text, minhash, pieces, recurrent_lm, simhash, site_quality, token_files
+from txnwatch.llm import language, main_text, minhash, personal_data, pieces, recurrent_lm, simhash, site_quality, token_files
 from txnwatch.session import work_dir
 
 
@@ -84,3 +84,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs, good = read(spark, tables, "documents"), F.expr("quality = 1 and toxic = 0")
     classifier = site_quality.train(docs, read(spark, tables, "labels"), good)
     return site_quality.rate_documents(docs, classifier, F.col("source"), F.col("lang"))
+
+
+def private_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document has personal data."""
+    return personal_data.find(read(spark, tables, "documents"))
