@@ -87,8 +87,8 @@ def discover(spans: DataFrame) -> DataFrame:
     """The identifiers (value) of unknown form that learned patterns point to.
 
     spans: _base and _other of all documents."""
-    one = lambda c, known: spans.select(F.explode(c).alias("s")).select("s.value", F.explode("s.patterns").alias("pattern"), F.lit(known).alias("known"))
-    # Only patterns with seeds can gain trust in the first place.
+    one = lambda c, known: spans.select(F.explode(c).alias("s")).select("s.value", F.explode("s.patterns").alias("pattern"), F.lit(known).alias("known")).where("pattern not like ' %'")
+    # A pattern needs a word before the identifier.
     graph = saved(one("_base", 1.0).union(one("_other", 0.0)).groupBy("value", "pattern").agg(F.max("known").alias("known")), "identifiers")
     scores = None
     for _ in range(ROUNDS):

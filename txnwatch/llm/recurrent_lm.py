@@ -33,7 +33,7 @@ ENDINGS = 60
 HELD_WORDS = 1 << 17
 TRAINING_WORDS = 600_000
 WINDOW, STREAMS, EPOCHS, RATE = 16, 64, 2, 0.05
-SCORED_AT_ONCE = 1 << 21
+SCORED_AT_ONCE = 1 << 20
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -209,7 +209,11 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    # How many words occur n times: few rows, as the numbers differ.
+    often = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fits = often["n"][often["count"].cumsum() <= HELD_WORDS]
+    least = int(fits.iloc[-1]) if len(fits) else 1 << 62
+    top = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent = min(FREQUENT_WORDS, len(top))
     rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in top["word"][:frequent]], "word string")), "word", "left_anti")
     data = F.col("word").cast("binary")

@@ -30,7 +30,9 @@ from txnwatch.llm.tables import partitions, with_slice, worker_memory
 from txnwatch.llm.texts import blocks, words
 
 RUN_SCHEMA = "slice int, before long, doc_ids array<long>, boundaries binary, ids binary, width int"
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 600_000
+# New words that are encoded at once, to bound the memory it takes.
+NEW_WORDS = 1 << 15
 
 
 class Boundaries:
@@ -80,7 +82,7 @@ class WordIds:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.int64), np.zeros(1, np.int64)
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def __call__(self, found: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and how many each word has."""
@@ -90,10 +92,10 @@ class WordIds:
             self.clear()
         new = [w for w in distinct if w not in self.known]
         if new:
-            ids, counts = self.encode(new)
+            parts = [self.encode(new[i : i + NEW_WORDS]) for i in range(0, len(new), NEW_WORDS)]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate((self.ids, ids))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
+            self.ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in parts)])
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate([counts for _, counts in parts]))))
         word = np.array([self.known[w] for w in distinct], np.int64)[coded.indices.to_numpy()] if len(found) else np.empty(0, np.int64)
         counts = self.ends[word + 1] - self.ends[word]
         skip = self.ends[word] - (np.cumsum(counts) - counts)
