@@ -46,7 +46,7 @@ def words(text):
 
 
 def first(value):
-    return (value is not None, value or 0)
+    return (value is not None, 0 if value is None else value)
 
 
 def simhash_of(text):
