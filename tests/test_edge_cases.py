@@ -71,25 +71,3 @@ def test_review_outcomes(spark, tmp_path):
     assert set(got) == {"1", "2"}
     assert got["1"].final_text == "Draft narrative for case 1." and got["1"].edited is False
     assert got["2"].final_text == "Edited text." and got["2"].edited is True
-
-
-def test_hot_key_salting_keeps_results(spark):
-    import random
-
-    from txnwatch.operators.scoring import customer_baselines, with_customer_mean
-
-    rnd = random.Random(3)
-    # One made-up customer holds about 60% of the rows.
-    rows = [(i, "HOT" if rnd.random() < 0.6 else f"C{rnd.randint(1, 30)}", float(rnd.randint(1, 1000))) for i in range(3000)]
-    rows += [(5000, None, 7.0), (5001, "NA", 8.0)]
-    df = spark.createDataFrame(rows, "id long, customer_id string, amount double")
-    base = customer_baselines(df, "customer_id")
-    got = {r.id: r.customer_mean for r in with_customer_mean(df, base, "customer_id", salts=16).collect()}
-    sums = {}
-    for _, c, a in rows:
-        if c not in (None, "NA"):
-            sums.setdefault(c, []).append(a)
-    for i, c, _ in rows:
-        want = None if c in (None, "NA") else sum(sums[c]) / len(sums[c])
-        assert (got[i] is None and want is None) or abs(got[i] - want) < 1e-9
-    assert len(got) == len(rows)

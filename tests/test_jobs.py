@@ -39,10 +39,10 @@ def test_batch_report_run_writes_cases_and_appends_log(spark, small, tmp_path):
 
 def test_restart_gives_each_case_once(spark, small, tmp_path):
     out, audit = str(tmp_path / "out"), str(tmp_path / "audit")
-    first = jobs.batch_report_restart(spark, small, run_id="r1", out_dir=out, audit_dir=audit, chunks=4, max_chunks=1, as_of=AS_OF)
+    first = jobs.batch_report_restart(spark, small, run_id="r1", out_dir=out, audit_dir=audit, seed_from_table=True, chunks=4, max_chunks=1, as_of=AS_OF)
     partial = first.count()
-    done = jobs.batch_report_restart(spark, small, run_id="r1", out_dir=out, audit_dir=audit, chunks=4, as_of=AS_OF)
-    again = jobs.batch_report_restart(spark, small, run_id="r1", out_dir=out, audit_dir=audit, chunks=4, as_of=AS_OF)
+    done = jobs.batch_report_restart(spark, small, run_id="r1", out_dir=out, audit_dir=audit, seed_from_table=True, chunks=4, as_of=AS_OF)
+    again = jobs.batch_report_restart(spark, small, run_id="r1", out_dir=out, audit_dir=audit, seed_from_table=True, chunks=4, as_of=AS_OF)
     expected = sorted(str(i) for i in _ids(alerts.risk_scoring(spark, small)))
     assert partial < len(expected)
     assert _ids(done) == expected and _ids(again) == expected

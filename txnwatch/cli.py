@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from txnwatch.plans import alerts, analytics, audit, drafts, feeds, jobs, models, reviews
+from txnwatch.plans import alerts, analytics, audit, drafts, feeds, jobs, models, patterns, reviews
 from txnwatch.streaming import jobs as streams
 
-MODULES = (alerts, analytics, audit, drafts, feeds, jobs, models, reviews, streams)
+MODULES = (alerts, analytics, audit, drafts, feeds, jobs, models, patterns, reviews, streams)
 
 
 def job_names() -> dict:
@@ -37,8 +37,11 @@ def job_names() -> dict:
 
 
 def _parse_param(text: str) -> tuple[str, object]:
-    """NAME=VALUE with VALUE read as an int, a float or left as text."""
+    """NAME=VALUE with VALUE read as an int, a float or left as text;
+    ids are a list of integers, comma between."""
     name, _, value = text.partition("=")
+    if name == "ids":
+        return name, [int(x) for x in value.split(",")]
     for kind in (int, float):
         try:
             return name, kind(value)

@@ -18,6 +18,7 @@ import json
 import re
 import subprocess
 import sys
+import threading
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -142,6 +143,25 @@ def _call_safely(fn: Callable[[str], str], prompt: str) -> tuple[str, str, str |
         return "failed", f"{CONNECTION_FAILED_PREFIX} {e}", type(e).__name__
 
 
+def _call_in_time(fn: Callable[[str], str], prompt: str, limit: float) -> tuple[str, str, str | None]:
+    """As _call_safely, but a call that takes longer than `limit` seconds fails.
+    A thread can't be ended, so a call that hangs is left behind."""
+    result: list[tuple[str, str, str | None]] = []
+    call = threading.Thread(target=lambda: result.append(_call_safely(fn, prompt)), daemon=True)
+    call.start()
+    call.join(limit)
+    return result[0] if result else ("failed", f"{CONNECTION_FAILED_PREFIX} timed out after {limit:g} seconds", "timeout")
+
+
+def _limit(backend: TextBackend) -> float:
+    return getattr(backend, "timeout", None) or DEFAULT_TIMEOUT_SECONDS
+
+
+def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """The rows over `partitions` tasks, by default one for each core."""
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
+
+
 def generate(
     df: DataFrame,
     prompt_col: str,
@@ -162,13 +182,13 @@ def generate(
         StructField(prefix + "error", StringType(), True),
     ]
     schema = StructType(list(df.schema.fields) + extra)
-    name = backend.name
+    name, limit = backend.name, _limit(backend)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fn = backend.create()
         for pdf in batches:
             results = [
-                _call_safely(fn, p) if p is not None else ("failed", f"{CONNECTION_FAILED_PREFIX} no prompt", "no prompt")
+                _call_in_time(fn, p, limit) if p is not None else ("failed", f"{CONNECTION_FAILED_PREFIX} no prompt", "no prompt")
                 for p in pdf[prompt_col]
             ]
             pdf = pdf.copy()
@@ -178,8 +198,7 @@ def generate(
             pdf[prefix + "error"] = [r[2] for r in results]
             yield pdf
 
-    source = df.repartition(partitions) if partitions else df
-    return source.mapInPandas(run, schema)
+    return _spread(df, partitions).mapInPandas(run, schema)
 
 
 def draft_and_check(
@@ -205,17 +224,17 @@ def draft_and_check(
         StructField("audit_note", StringType(), True),
     ]
     schema = StructType(list(df.schema.fields) + extra)
-    name = writer.name
+    name, limit, check_limit = writer.name, _limit(writer), _limit(auditor)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         write, check = writer.create(), auditor.create()
         for pdf in batches:
             out = []
             for prompt, facts in zip(pdf[writer_prompt_col], pdf[facts_json_col]):
-                status, text, error = _call_safely(write, prompt)
+                status, text, error = _call_in_time(write, prompt, limit)
                 note = None
                 if status == "ok":
-                    _, note, _ = _call_safely(check, template.format(facts=facts or "{}", narrative=text))
+                    _, note, _ = _call_in_time(check, template.format(facts=facts or "{}", narrative=text), check_limit)
                 out.append((status, text, error, note))
             pdf = pdf.copy()
             pdf["backend"] = name
@@ -225,5 +244,4 @@ def draft_and_check(
             pdf["audit_note"] = [r[3] for r in out]
             yield pdf
 
-    source = df.repartition(partitions) if partitions else df
-    return source.mapInPandas(run, schema)
+    return _spread(df, partitions).mapInPandas(run, schema)

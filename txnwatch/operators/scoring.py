@@ -39,39 +39,13 @@ def customer_baselines(df: DataFrame, key: str, amount: str = "amount") -> DataF
     )
 
 
-def with_customer_mean(
-    df: DataFrame, baselines: DataFrame, key: str, out: str = "customer_mean", salts: int | None = None
-) -> DataFrame:
+def with_customer_mean(df: DataFrame, baselines: DataFrame, key: str, out: str = "customer_mean") -> DataFrame:
     """Attach the customer's mean amount (null for missing or unknown keys).
 
-    By default a plain left join: adaptive execution broadcasts the means
-    when they are small and otherwise splits a hot key's partition from the
-    shuffle statistics, with no extra pass over the data.  With `salts` set
-    (for sessions without adaptive execution), hot keys are salted instead:
-    a key with more rows than an average partition (sum of txn_count /
-    salts; fewer than `salts` such keys exist, so their list is broadcast)
-    spreads its rows over `salts` join keys and its baseline row is repeated
-    once per salt; every other key joins as is.
-    """
-    if not salts:
-        means = baselines.select(F.col(key).alias("_key"), F.col("mean_amount").alias(out))
-        return df.withColumn("_key", present_key(F.col(key))).join(means, on="_key", how="left").drop("_key")
-    n = salts
-    total = baselines.select(F.sum("txn_count")).scalar()
-    hot = baselines.where(F.col("txn_count") * F.lit(n) > total).select(F.col(key).alias("_key"), F.lit(True).alias("_hot"))
-    means = (
-        baselines.select(F.col(key).alias("_key"), F.col("mean_amount").alias(out))
-        .join(F.broadcast(hot), "_key", "left")
-        .select(
-            "_key",
-            out,
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))).alias("_salt"),
-        )
-    )
-    keyed = df.withColumn("_key", present_key(F.col(key))).join(F.broadcast(hot), "_key", "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = keyed.withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(n))).otherwise(F.lit(0)).cast("int"))
-    return salted.join(means, on=["_key", "_salt"], how="left").drop("_key", "_salt", "_hot")
+    Adaptive execution broadcasts the means when they are small and otherwise
+    splits a hot key's partition."""
+    means = baselines.select(F.col(key).alias("_key"), F.col("mean_amount").alias(out))
+    return df.withColumn("_key", present_key(F.col(key))).join(means, on="_key", how="left").drop("_key")
 
 
 def base_points(z: Column, cfg: MonitorConfig = DEFAULT_CONFIG) -> Column:

@@ -124,7 +124,7 @@ def subject_history(spark: SparkSession, base_dir: str, threshold: float = 2.0)
     scored = with_zscore(kept_transfers(spark, base_dir), threshold=threshold)
     alerted = scored.where("is_suspicious").select(present_key(F.col("customer_id")).alias("customer_id")).where(
         F.col("customer_id").isNotNull()
-    )
+    ).distinct()
     return scored.join(alerted, on="customer_id", how="left_semi").select(
         "transaction_id", "customer_id", "amount", "received_at", "is_suspicious"
     )

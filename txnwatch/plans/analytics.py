@@ -271,8 +271,8 @@ def hot_customer_share(spark: SparkSession, base_dir: str, k: int = 10, threshol
         (F.col("pos") + 1).cast("int").alias("rank"),
         "x.customer_id",
         F.col("x.txn_count").cast("long").alias("txn_count"),
-        (F.col("x.txn_count") / total_rows).alias("row_share"),
-        (F.col("x._amount") / total_amount).alias("amount_share"),
+        F.try_divide(F.col("x.txn_count"), total_rows).alias("row_share"),
+        F.try_divide(F.col("x._amount"), total_amount).alias("amount_share"),
         F.col("x.alerts").cast("long").alias("alerts"),
     )
 

@@ -23,12 +23,13 @@ def kept_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
 def transaction_facts(
     spark: SparkSession,
     base_dir: str,
-    ids: DataFrame,
+    ids: DataFrame | None,
     kept_only: bool,
     earliest: bool = False,
     cfg=None,
 ) -> DataFrame:
-    """The transfers row that stands for each text id in `ids`, scored.
+    """The transfers row that stands for each text id in `ids` (every id if
+    None), scored.
 
     kept_only: choose among rows whose amount cleans (else among all rows,
     and an unclean amount is null).  earliest: the least received_at instead
@@ -42,10 +43,12 @@ def transaction_facts(
     if kept_only:
         t = kept_rows(t, "amount")
     else:
-        t = t.withColumn("amount", clean_amount(F.col("amount")))
+        t = t.withColumns({"raw_amount": F.col("amount"), "amount": clean_amount(F.col("amount"))})
     t = t.withColumn("transaction_id", F.col("transaction_id").cast("string"))
-    wanted = ids.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    chosen = latest_per_id(t.join(wanted, "transaction_id", "left_semi"), "transaction_id", "received_at", earliest)
+    if ids is not None:
+        wanted = ids.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+        t = t.join(wanted, "transaction_id", "left_semi")
+    chosen = latest_per_id(t, "transaction_id", "received_at", earliest)
     kept = kept_transfers(spark, base_dir)
-    scored = score_rows(chosen, kept, cfg, key="customer_id", restrict_history=True)
+    scored = score_rows(chosen, kept, cfg, key="customer_id", restrict_history=ids is not None)
     return scored.withColumn("value_date", parse_value_date(F.col("date")))

@@ -81,7 +81,7 @@ def _facts_json(facts: DataFrame) -> DataFrame:
         F.col("typology"),
         evidence_reason(F.col("deviation_score")).alias("reason"),
     )
-    return facts.withColumn("facts_json", F.to_json(payload))
+    return facts.withColumn("facts_json", F.to_json(payload, {"ignoreNullFields": "false"}))
 
 
 def auditor_prompts(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -89,11 +89,7 @@ def auditor_prompts(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEF
     transfers row of its id and its evidence values as one JSON line, beside
     the narrative."""
     drafts = _usable_drafts(spark, base_dir)
-    raw = read_table(spark, base_dir, "transfers").select(
-        F.col("transaction_id").cast("string").alias("transaction_id"), "received_at", F.col("amount").alias("raw_amount")
-    )
     facts = transaction_facts(spark, base_dir, drafts, kept_only=False, cfg=cfg)
-    facts = facts.join(raw, ["transaction_id", "received_at"], "left").dropDuplicates(["transaction_id"])
     facts = _facts_json(facts).select("transaction_id", "facts_json")
     joined = drafts.join(facts, "transaction_id", "left")
     return joined.select(

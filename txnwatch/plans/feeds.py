@@ -121,8 +121,14 @@ def latest_per_id(df: DataFrame, id_col: str, order_col: str, earliest: bool = F
 
 
 def dedupe_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per transfer id: its latest-received version, as delivered."""
-    return latest_per_id(read_table(spark, base_dir, "transfers"), "transaction_id", "received_at")
+    """One row per transfer id: its latest-received version, as delivered.
+
+    Few ids come more than once, so those are found by their number alone; only
+    their rows are compared, and all others pass unchanged."""
+    t = read_table(spark, base_dir, "transfers")
+    repeated = t.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
+    latest = latest_per_id(t.join(repeated, "transaction_id", "left_semi"), "transaction_id", "received_at")
+    return t.join(repeated, "transaction_id", "left_anti").select(*t.columns).unionByName(latest)
 
 
 def late_arrivals(spark: SparkSession, base_dir: str, days: int = 3) -> DataFrame:

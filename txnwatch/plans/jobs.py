@@ -50,7 +50,8 @@ def _with_prompts(alerts: DataFrame) -> DataFrame:
             F.col("risk_score"),
             F.col("typology"),
             reason.alias("reason"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     return alerts.withColumn(
         "_prompt", writer_prompt(tid, F.col("amount"), F.col("risk_score"), F.col("typology"), reason)
@@ -121,7 +122,8 @@ def batch_report_restart(
     as_of=None,
     chunks: int = 8,
     max_chunks: int | None = None,
-    seed_from_table: bool = True,
+    seed_from_table: bool | None = None,
+    partitions: int | None = None,
     cfg: MonitorConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """A batch report run that can stop at any point and resume.
@@ -136,27 +138,32 @@ def batch_report_restart(
     of the run; records already in the audit folder are never touched.
 
     max_chunks processes at most that many uncommitted chunks (to stop a run
-    early on purpose).  Returns the run's cases.
+    early on purpose).  The number of chunks is fixed at the run's first start.
+    seed_from_table starts the audit folder with the records of the audit_log
+    table; by default only a folder of the job's own is started so.  Returns
+    the run's cases.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     out = out_dir or work_dir(spark, "batch_report_restart")
     audit = audit_dir or os.path.join(out, "audit")
-    if seed_from_table and not path_exists(spark, os.path.join(audit, "seed", "_SUCCESS")):
+    if (audit_dir is None if seed_from_table is None else seed_from_table) and not path_exists(spark, os.path.join(audit, "seed", "_SUCCESS")):
         seed_audit_log(read_table(spark, base_dir, "audit_log"), audit)
-    as_of = as_of or _run_clock(spark, out, run_id)
+    started, chunks = _run_settings(spark, out, run_id, chunks)
+    as_of = as_of or started
 
     # Score once per run: the alerts, their prompts and chunk numbers are
     # written before any drafting, so a restart reuses the same statistics
     # and each chunk reads only its own partition.
     alerts_dir = os.path.join(out, "alerts", f"run_id={run_id}")
+    scored = _with_prompts(transfer_alerts(spark, base_dir, cfg)).withColumn(
+        "_chunk", F.pmod(F.xxhash64("transaction_id", "received_at"), F.lit(chunks)).cast("int")
+    )
     if not path_exists(spark, os.path.join(alerts_dir, "_SUCCESS")):
-        scored = _with_prompts(transfer_alerts(spark, base_dir, cfg)).withColumn(
-            "_chunk", F.pmod(F.xxhash64("transaction_id", "received_at"), F.lit(chunks)).cast("int")
-        )
         scored.write.mode("overwrite").partitionBy("_chunk").parquet(alerts_dir)
-    alerts = spark.read.parquet(alerts_dir)
+    alerts = spark.read.schema(scored.schema).parquet(alerts_dir)
     cases_root = os.path.join(out, "cases", f"run_id={run_id}")
     audit_root = os.path.join(audit, f"run_id={run_id}")
+    schema = _case_rows(_drafted(alerts.limit(0), TemplateWriter(), TemplateAuditor(), None)).schema
     done = 0
     for k in range(chunks):
         case_dir = os.path.join(cases_root, f"chunk={k}")
@@ -164,11 +171,11 @@ def batch_report_restart(
         if not path_exists(spark, os.path.join(case_dir, "_SUCCESS")):
             if max_chunks is not None and done >= max_chunks:
                 break
-            drafted = _drafted(alerts.where(F.col("_chunk") == k), writer or TemplateWriter(), auditor or TemplateAuditor(), None)
+            drafted = _drafted(alerts.where(F.col("_chunk") == k), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
             write_table(_case_rows(drafted), case_dir)
             done += 1
         if not path_exists(spark, os.path.join(audit_chunk, "_SUCCESS")):
-            committed = spark.read.parquet(case_dir)
+            committed = spark.read.schema(schema).parquet(case_dir)
             write_audit_batch(
                 committed.select(
                     *audit_record_columns(
@@ -177,22 +184,21 @@ def batch_report_restart(
                 ),
                 audit_chunk,
             )
-    schema = _case_rows(_drafted(alerts.limit(0), TemplateWriter(), TemplateAuditor(), None)).schema
     committed = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(cases_root) if path_exists(
         spark, cases_root
     ) else spark.createDataFrame([], schema)
     return committed.withColumn("run_id", F.lit(run_id))
 
 
-def _run_clock(spark: SparkSession, out: str, run_id: str):
-    """The run's single as_of time, fixed at its first start and read back on
-    restart."""
+def _run_settings(spark: SparkSession, out: str, run_id: str, chunks: int):
+    """The run's single as_of time and its number of chunks, fixed at its first
+    start and read back on restart."""
     import datetime as dt
 
     path = os.path.join(out, "runs", f"run_id={run_id}")
     if not path_exists(spark, os.path.join(path, "_SUCCESS")):
-        spark.createDataFrame([(dt.datetime.now(),)], "as_of timestamp_ntz").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).first()["as_of"]
+        spark.createDataFrame([(dt.datetime.now(), chunks)], "as_of timestamp_ntz, chunks int").write.mode("overwrite").parquet(path)
+    return tuple(spark.read.parquet(path).first())
 
 
 def investigate_cases(

@@ -127,7 +127,7 @@ def review_and_log(
         as_of_literal(as_of).alias("logged_at"),
     )
     out = audit_dir or work_dir(spark, "audit_log")
-    staged = write_table(rows, os.path.join(out + "_staging", "review_and_log"))
+    staged = write_table(rows, work_dir(spark, "review_and_log"))
     append_audit_records(staged.withColumnRenamed("logged_at", "timestamp"), out)
     return staged
 

@@ -3,8 +3,8 @@
 Jobs that write intermediate or output tables (cases, audit records,
 quarantine, stream checkpoints) place them under the cluster's checkpoint
 folder (`spark.checkpoint.dir`), which is shared storage on a cluster, unless
-the caller passes an explicit path; without one they use the session's
-warehouse folder.
+the caller passes an explicit path; without one a local session uses its
+warehouse folder, and a cluster session fails.
 """
 
 from __future__ import annotations
@@ -47,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share, or pass output paths")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "txnwatch-work")
     return root
 

@@ -2,7 +2,7 @@
 
 Types are inferred (any extra columns pass through), text tokens that
 spreadsheet and pandas users mean as "missing" are mapped to null after the
-scan, and every row gets `row_ord`, a sortable (not dense) position that
+scan, and every row gets `row_ord`, a sortable text (file, place in it, row) that
 follows the files and the order of rows inside each file, so "first" and
 chart positions stay meaningful after a shuffle.
 """
@@ -33,9 +33,14 @@ def read_transactions_csv(
         *[
             F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c) if c in string_cols else F.col(c)
             for c in df.columns
-        ]
+        ],
+        # Spark packs parts of files into partitions by size, so ids alone
+        # follow the rows only within one part of a file.
+        F.concat_ws(
+            "\n",
+            "_metadata.file_path",
+            F.format_string("%019d", "_metadata.file_block_start"),
+            F.format_string("%019d", F.monotonically_increasing_id()),
+        ).alias(order_col),
     )
-    # monotonically_increasing_id follows partition order, and Spark splits
-    # files into partitions in path order and by byte offset, so ids grow
-    # with the position of the row in the input.
-    return cleaned.withColumn(order_col, F.monotonically_increasing_id())
+    return cleaned
