@@ -17,9 +17,10 @@ empty table gives an empty one.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,10 @@ from txnwatch.llm.tables import partitions, with_slice, worker_memory
 from txnwatch.llm.texts import blocks, words
 
 RUN_SCHEMA = "slice int, before long, doc_ids array<long>, boundaries binary, ids binary, width int"
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 500_000
 # New words that are encoded at once, to bound the memory it takes.
 NEW_WORDS = 1 << 15
+MARK, LINE_WORDS = "\x01", 256
 
 
 class Boundaries:
@@ -72,15 +74,13 @@ class Boundaries:
 
 
 class WordIds:
-    """The ids of words, each encoded once and then remembered.
+    """The ids of words, remembered as far as there is room.  The first words
+    of a task hold the frequent ones, so few are ever encoded again.
 
     encode: gives the ids of a list of words, and how many each has."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self.clear()
-
-    def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
@@ -88,18 +88,35 @@ class WordIds:
         """The ids of all words in order, and how many each word has."""
         coded = found.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > MAX_CACHED_WORDS:
-            self.clear()
-        new = [w for w in distinct if w not in self.known]
-        if new:
+        number = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        all_ids, ends = self.ids, self.ends
+        if len(at := np.flatnonzero(number < 0)):
+            new = [distinct[i] for i in at.tolist()]
+            number[at] = np.arange(len(self.known), len(self.known) + len(new))
             parts = [self.encode(new[i : i + NEW_WORDS]) for i in range(0, len(new), NEW_WORDS)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in parts)])
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate([counts for _, counts in parts]))))
-        word = np.array([self.known[w] for w in distinct], np.int64)[coded.indices.to_numpy()] if len(found) else np.empty(0, np.int64)
-        counts = self.ends[word + 1] - self.ends[word]
-        skip = self.ends[word] - (np.cumsum(counts) - counts)
-        return self.ids[np.repeat(skip, counts) + np.arange(int(counts.sum()))], counts
+            all_ids = np.concatenate([all_ids, *(ids.astype(np.int32) for ids, _ in parts)])
+            ends = np.concatenate((ends, ends[-1] + np.cumsum(np.concatenate([counts for _, counts in parts]))))
+            if room := MAX_CACHED_WORDS - len(self.known):
+                self.known.update(zip(new[:room], range(len(self.known), len(self.known) + len(new))))
+                self.ends = ends[: len(self.known) + 1].copy()
+                self.ids = all_ids[: self.ends[-1]].copy()
+        word = number[coded.indices.to_numpy()] if len(found) else np.empty(0, np.int64)
+        counts = ends[word + 1] - ends[word]
+        skip = ends[word] - (np.cumsum(counts) - counts)
+        return all_ids[np.repeat(skip, counts) + np.arange(int(counts.sum()))], counts
+
+
+def encode_words(ids_of: Callable[[list[str]], list[np.ndarray]], new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has.  Words are encoded in long
+    lines, with a control character between them that shows where each ends."""
+    (mark,) = ids_of([MARK])
+    if len(mark) != 1 or any(MARK in w for w in new):
+        each = ids_of(new)
+        return np.concatenate(each), np.array([len(x) for x in each])
+    lines = [f" {MARK} ".join([*new[i : i + LINE_WORDS], ""]) for i in range(0, len(new), LINE_WORDS)]
+    ids = np.concatenate(ids_of(lines))
+    ends = np.flatnonzero(ids == mark[0])
+    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
 def write_token_runs(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", run_ids: int = 1 << 20) -> None:
@@ -112,16 +129,13 @@ def write_token_runs(docs: DataFrame, path: str, tokenizer: str, end_id: int, ke
     kept = worker_memory(spark)
 
     def load() -> tuple[WordIds, int]:
+        # Spark's tasks use all cores already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer)
-
-        def ids_of(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            coded = [x.ids for x in model.encode_batch_fast(new, add_special_tokens=False)]
-            counts = np.array([len(x) for x in coded])
-            return np.fromiter(chain.from_iterable(coded), np.int64, int(counts.sum())), counts
-
-        return WordIds(ids_of), 2 if max(model.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        ids_of = lambda texts: [np.array(x.ids, np.int64) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+        return WordIds(lambda new: encode_words(ids_of, new)), 2 if max(model.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not kept.value:
