@@ -52,8 +52,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Classifier:
     """Logistic regression on hashed words and shape."""
 
-    def __init__(self, texts: pa.Array, good: np.ndarray):
-        text, word, shape = features(texts)
+    def __init__(self, text: np.ndarray, word: np.ndarray, shape: np.ndarray, good: np.ndarray):
+        """The features of labelled texts, and whether each is good."""
         n = len(good)
         # Words whose share among good texts differs from that among others by more than chance.
         sides = [np.bincount(word[(good[text] > 0.5) == side], minlength=1 << HASH_BITS) for side in (True, False)]
@@ -92,8 +92,20 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, key: str = "doc_id",
     marked = labels.select(F.col(key).alias("key"), good.cast("double").alias("good")).where("key is not null and good is not null")
     share = min(1.0, sample / max(marked.count(), 1))
     chosen = marked.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key").orderBy("key").toArrow()
-    return Classifier(rows.column("text").combine_chunks(), rows.column("good").to_numpy())
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (b for batch in batches for b in blocks(batch, "text")):
+            owner, word, shape = features(block.column("text"))
+            words_ = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(block) + 1)), pa.int32()), pa.array(word, pa.int32()))
+            yield pa.RecordBatch.from_arrays([block.column("key"), block.column("good"), words_, pa.array(list(shape), pa.list_(pa.float64()))], names=["key", "good", "words", "shape"])
+
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(chosen, "key").select("key", "good", "text")
+    # At most about `sample` rows of features.
+    table = rows.mapInArrow(of, "key long, good double, words array<int>, shape array<double>").toArrow().sort_by("key").combine_chunks()
+    found = pa.concat_arrays(table.column("words").chunks) if len(table) else pa.array([], pa.list_(pa.int32()))
+    owner = np.repeat(np.arange(len(table)), found.value_lengths().to_numpy())
+    shape = np.array(table.column("shape").to_pylist(), float).reshape(-1, SHAPES)
+    return Classifier(owner, found.flatten().to_numpy().astype(np.int64), shape, table.column("good").to_numpy())
 
 
 def logit(rate: Column) -> Column:
