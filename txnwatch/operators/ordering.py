@@ -1,23 +1,23 @@
-"""Global 1-based positions without a single-partition window.
+"""Global positions and running totals without a single-partition window.
 
 A window with an ORDER BY and no PARTITION BY moves every row into one task.
-Here the rows are cut into buckets at approximate quantiles of the leading
-order key (the same bounded sample Spark's range partitioner takes: one
-number per bucket), numbered inside each bucket by a partitioned window, and
-shifted by the row counts of all earlier buckets.  Bucket assignment is a
-binary search on the JVM.  The count table has one row per bucket, so it is
-broadcast.  Every row with the same leading key lands in the same bucket, so
-the result equals row_number over the full order.
+Positions come from a range partitioning on all order columns instead, running
+totals from time buckets within each key.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 from pyspark.sql.window import Window
 
+from txnwatch.session import work_dir
+from txnwatch.sources.sinks import write_table
+
 EPOCH = "1970-01-01 00:00:00"
 INF = float("inf")
 
@@ -49,62 +49,27 @@ def _numeric_key(df: DataFrame, name: str, ascending: bool) -> Column:
     return F.coalesce(k, F.lit(-INF)) if ascending else F.coalesce(-k, F.lit(INF))
 
 
-def with_position(
-    df: DataFrame,
-    order: list[tuple[str, bool]],
-    out: str = "position",
-    buckets: int | None = None,
-    relative_error: float = 0.001,
-) -> DataFrame:
+def with_position(df: DataFrame, order: list[tuple[str, bool]], out: str = "position", buckets: int | None = None) -> DataFrame:
     """Add `out`, the 1-based row number of each row in `order`.
 
-    order: (column, ascending) pairs; the first one drives the bucketing and
-    must be numeric, date or timestamp.  Rows equal in every order column take
-    consecutive positions in an unspecified order.
+    order: (column, ascending) pairs.  Rows equal in every order column take
+    consecutive positions in an unspecified order.  The rows are dealt into
+    ranges of the whole order, so one leading value that fills much of the
+    table is spread too, and written once to the session's work folder; each
+    range then begins where the ones before it end.
     """
-    n = buckets or _bucket_count(df)
-    lead, lead_asc = order[0]
-    keyed = df.withColumn("_k", _numeric_key(df, lead, lead_asc))
-    if n > 1:
-        bounds = keyed.approxQuantile("_k", [i / n for i in range(1, n)], relative_error)
-        inner = sorted({b for b in bounds if b not in (INF, -INF) and b == b})
-    else:
-        inner = []
-    if inner:
-        splits = [-INF, *inner, INF]
-        bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b", handleInvalid="keep").transform(keyed)
-        bucketed = bucketed.withColumn("_bucket", F.col("_b").cast("int")).drop("_b", "_k")
-    else:
-        bucketed = keyed.withColumn("_bucket", F.lit(0)).drop("_k")
-
-    # Start offset of every bucket: prefix sums over at most n + 1 counts.
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    starts = (
-        counts.agg(F.array_sort(F.collect_list(F.struct("_bucket", "_n"))).alias("_c"))
-        .select(
-            F.explode(
-                F.transform(
-                    "_c",
-                    lambda x, i: F.struct(
-                        x["_bucket"].alias("_bucket"),
-                        F.aggregate(F.slice("_c", 1, i), F.lit(0).cast("long"), lambda acc, y: acc + y["_n"]).alias(
-                            "_start"
-                        ),
-                    ),
-                )
-            ).alias("_s")
-        )
-        .select("_s._bucket", "_s._start")
-    )
-
-    sort_cols: list[Column] = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort_cols))
-    return (
-        bucketed.withColumn("_local", local)
-        .join(F.broadcast(starts), on="_bucket", how="inner")
-        .withColumn(out, (F.col("_start") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_start")
+    columns: list[Column] = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    ranges = df.repartitionByRange(buckets or _bucket_count(df), *columns).sortWithinPartitions(*columns)
+    # The id counts rows up from the partition's number times 2^33.
+    numbered = ranges.withColumn("_row", F.monotonically_increasing_id())
+    rows = write_table(numbered, work_dir(df.sparkSession, "positions")).withColumn("_range", F.shiftright("_row", 33))
+    # The driver gets one number for each range.
+    counts = sorted(map(tuple, rows.groupBy("_range").count().collect()))
+    starts = rows.sparkSession.createDataFrame(
+        [(r, n) for (r, _), n in zip(counts, accumulate((n for _, n in counts), initial=0))], "_range long, _start long"
     )
+    position = F.col("_start") + F.col("_row") - F.shiftleft("_range", 33) + 1
+    return rows.join(F.broadcast(starts), "_range").withColumn(out, position).select(*[c for c in df.columns if c != out], out)
 
 
 def running_totals_before(
@@ -114,7 +79,6 @@ def running_totals_before(
     values: dict[str, str],
     carried: DataFrame | None = None,
     buckets: int | None = None,
-    relative_error: float = 0.001,
 ) -> DataFrame:
     """For every row, sums of `values` over the rows of the same `key` with a
     strictly smaller `order` (plus per-key starting totals from `carried`).
@@ -130,7 +94,7 @@ def running_totals_before(
     keyed = df.withColumn("_k", _numeric_key(df, order, True))
     inner: list[float] = []
     if n > 1:
-        bounds = keyed.approxQuantile("_k", [i / n for i in range(1, n)], relative_error)
+        bounds = keyed.approxQuantile("_k", [i / n for i in range(1, n)], 0.2 / n)
         inner = sorted({b for b in bounds if b not in (INF, -INF) and b == b})
     if inner:
         bucketed = Bucketizer(splits=[-INF, *inner, INF], inputCol="_k", outputCol="_b", handleInvalid="keep").transform(keyed)

@@ -61,6 +61,20 @@ def population(df: DataFrame, amount: str = "amount") -> Population:
     return Population(mean=stats.getField("mean"), std=stats.getField("std"))
 
 
+def merge_moments(a: tuple[int, float, float], b: tuple[int, float, float]) -> tuple[int, float, float]:
+    """Combine (count, mean, sum of squared deviations) of two disjoint sets
+    (the parallel update of Chan, Golub and LeVeque)."""
+    na, ma, m2a = a
+    nb, mb, m2b = b
+    if nb == 0:
+        return a
+    if na == 0:
+        return b
+    n = na + nb
+    delta = mb - ma
+    return n, ma + delta * nb / n, m2a + m2b + delta * delta * na * nb / n
+
+
 def zscore(amount: Column, pop: Population) -> Column:
     """(amount - mean) / std; 0 when std is 0; null when std is null."""
     return F.when(pop.std.isNull(), F.lit(None).cast("double")).when(

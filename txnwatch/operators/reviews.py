@@ -75,5 +75,21 @@ def approved_cases(drafts: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def reviewed_cases(cases: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Cases (transaction_id, narrative and more) with the decision in force:
+    decision is approved, rejected, undecided or, without any, pending.
+    final_text is the reviewer's edit of an approved case, else the narrative."""
+    force = decisions_in_force(decisions).select("transaction_id", "reviewer", "approved", "edited_text", F.lit(True).alias("_decided"))
+    approved = F.coalesce("approved", F.lit(False))
+    decision = (
+        F.when(F.col("_decided").isNull(), "pending").when(approved, "approved").when(F.col("approved").isNull(), "undecided").otherwise("rejected")
+    )
+    edited = approved & has_edit(F.col("edited_text"))
+    return cases.join(force, "transaction_id", "left").select(
+        *cases.columns, decision.alias("decision"), "reviewer", edited.alias("edited"),
+        F.when(edited, F.col("edited_text")).otherwise(F.col("narrative")).alias("final_text"),
+    )
+
+
 def failed(narrative: Column) -> Column:
     return F.coalesce(is_failure_message(narrative), F.lit(False))

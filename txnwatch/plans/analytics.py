@@ -3,9 +3,12 @@ tuning, incremental loads, and approximate summaries."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from txnwatch.config import (
     DEFAULT_CONFIG,
@@ -22,8 +25,9 @@ from txnwatch.operators.outliers import Population, flag, kept_rows, population,
 from txnwatch.operators.scoring import base_points, history_points, peer_points, typology
 from txnwatch.plans.common import kept_transfers
 from txnwatch.plans.feeds import canonical_frame
-from txnwatch.sources.feeds import read_table
-from txnwatch.sources.feeds import FEED_LAYOUTS, resolve_roles
+from txnwatch.session import work_dir
+from txnwatch.sources.feeds import FEED_LAYOUTS, read_table, resolve_roles
+from txnwatch.sources.sinks import write_table
 
 SEVERITY = {HIGH_VALUE_LABEL: 3, SIGNIFICANT_LABEL: 2, STANDARD_LABEL: 1}
 
@@ -224,6 +228,44 @@ def pooled_feed_alerts(spark: SparkSession, base_dir: str, cfg: MonitorConfig =
     )
 
 
+def rates_on(wanted: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rate in force for each wanted (currency, value_date): of the rates
+    published for that day or an earlier one, that of the latest day, and of
+    these the last published.  None is given before the first."""
+    usable = rates.where((F.col("usd_rate") > 0) & (F.col("usd_rate") < float("inf")))
+    daily = usable.groupBy("currency", "rate_date").agg(F.max(F.struct("published_at", "rate_id", "usd_rate"))["usd_rate"].alias("usd_rate"))
+    # At most two rows for each currency and day, whatever the number of payments.
+    days = daily.select("currency", F.col("rate_date").alias("value_date"), "usd_rate", F.lit(False).alias("_wanted")).unionByName(
+        wanted.select("currency", "value_date", F.lit(None).cast("double").alias("usd_rate"), F.lit(True).alias("_wanted")).distinct()
+    )
+    so_far = Window.partitionBy("currency").orderBy("value_date", "_wanted").rowsBetween(Window.unboundedPreceding, 0)
+    filled = days.withColumn("usd_rate", F.last("usd_rate", ignorenulls=True).over(so_far))
+    return filled.where("_wanted and usd_rate is not null").drop("_wanted")
+
+
+def single_currency_alerts(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, cfg: MonitorConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Flag and score wire payments and remittances as one population in US
+    dollars, each amount converted at the rate of its value date.
+
+    Rows that can't be converted count in no statistic; they are written to
+    `<out>/quarantine` with the reason."""
+    out = out_dir or work_dir(spark, "single_currency_alerts")
+    rows = canonical_frame(spark, base_dir).where("source != 'transfers'")
+    foreign = rows.where("currency != 'USD' and value_date is not null").select("currency", "value_date")
+    rated = rows.join(rates_on(foreign, read_table(spark, base_dir, "fx_rates")), ["currency", "value_date"], "left")
+    reason = F.expr("case when coalesce(currency, '') = '' then 'no_currency' when value_date is null then 'no_date' else 'no_rate' end")
+    converted = rated.withColumn("usd_rate", F.when(F.col("currency") == "USD", 1.0).otherwise(F.col("usd_rate")))
+    every = write_table(converted.withColumn("amount_usd", F.col("amount") * F.col("usd_rate")), os.path.join(out, "converted"))
+    every.where("usd_rate is null").withColumn("reason", reason).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    payer = F.when(F.col("source") == "wire_payments", present_key(F.col("subject")))
+    alerts = scored_alerts(every.where("usd_rate is not null").withColumn("_payer", payer), cfg, key="_payer", amount="amount_usd")
+    return alerts.select(
+        "source", "row_id", "subject", "currency", "amount", "usd_rate", "amount_usd", "deviation_score", "raw_score", "risk_score", "typology"
+    )
+
+
 def currency_segment_stats(spark: SparkSession, base_dir: str, threshold: float = 2.0) -> DataFrame:
     """Amount statistics per feed and currency, with the flags each segment
     receives when currencies are pooled."""

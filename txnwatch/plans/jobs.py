@@ -1,5 +1,5 @@
-"""End-to-end jobs: the batch report run (and its restartable form) and the
-investigation of chosen cases.
+"""End-to-end jobs: the batch report run (its restartable form, and the same
+for any transaction table), the investigation of chosen cases, and their review.
 
     kept transfers → z, flags → scores, typology → evidence → draft + check
       → cases written once → audit records appended from that copy
@@ -13,10 +13,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_CONFIG, MonitorConfig
+from txnwatch.functions.keys import present_key
 from txnwatch.operators.casestatus import path_exists
 from txnwatch.operators.evidence import (
     audit_record_columns,
@@ -25,26 +26,31 @@ from txnwatch.operators.evidence import (
     writer_prompt,
 )
 from txnwatch.operators.inference import TemplateAuditor, TemplateWriter, draft_and_check
+from txnwatch.operators.monitor import scored_alerts
+from txnwatch.operators.outliers import kept_rows
+from txnwatch.operators.reviews import reviewed_cases
 from txnwatch.operators.scoring import spike_pct, spike_sentence
 from txnwatch.plans.alerts import TRANSFER_COLUMNS, transfer_alerts
 from txnwatch.session import work_dir
-from txnwatch.sources.feeds import read_table
-from txnwatch.sources.sinks import append_audit_records, seed_audit_log, write_audit_batch, write_table
+from txnwatch.sources.feeds import read_table, resolve_roles
+from txnwatch.sources.sinks import append_audit_records, seed_audit_log, write_audit_batch, write_table, write_text_export
 
 # Columns a case carries into the drafting step (everything else stays on
 # the JVM side).
 DRAFT_INPUT_COLUMNS = set(TRANSFER_COLUMNS) | {
-    "deviation_score", "raw_score", "risk_score", "typology", "_prompt", "_facts", "_chunk", "spike_pct", "context",
+    "deviation_score", "raw_score", "risk_score", "typology", "_prompt", "_facts", "_chunk", "spike_pct", "context", "subject",
 }
 
 
-def _with_prompts(alerts: DataFrame) -> DataFrame:
-    """Evidence-based drafting prompt and the facts JSON for the check."""
+def _with_prompts(alerts: DataFrame, record: list[Column] | None = None) -> DataFrame:
+    """Evidence-based drafting prompt and the facts JSON for the check.
+
+    record: the row's own columns among the facts, by default a transfer's."""
     tid = F.col("transaction_id").cast("string")
     reason = evidence_reason(F.col("deviation_score"))
     facts = F.to_json(
         F.struct(
-            *[F.col(c) for c in TRANSFER_COLUMNS if c != "transaction_id"],
+            *(record or [F.col(c) for c in TRANSFER_COLUMNS if c != "transaction_id"]),
             tid.alias("transaction_id"),
             rounded_z(F.col("deviation_score")).alias("rounded_z"),
             F.col("risk_score"),
@@ -64,10 +70,10 @@ def _drafted(cases: DataFrame, writer, auditor, partitions: int | None) -> DataF
     return out.withColumn("audit_note", F.when(F.col("status") == "ok", F.col("audit_note")))
 
 
-def _case_rows(drafted: DataFrame, extra: list[str] = ()) -> DataFrame:
+def _case_rows(drafted: DataFrame, extra: list[str] = (), subject: str = "customer_id") -> DataFrame:
     return drafted.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
-        "customer_id",
+        subject,
         "amount",
         "deviation_score",
         "raw_score",
@@ -80,6 +86,17 @@ def _case_rows(drafted: DataFrame, extra: list[str] = ()) -> DataFrame:
     )
 
 
+def _write_and_log(cases: DataFrame, out: str, audit: str, as_of) -> DataFrame:
+    """Write the cases once and append an audit record for each from that copy."""
+    cases = write_table(cases, os.path.join(out, "cases"))
+    records = cases.select(
+        *audit_record_columns(F.col("transaction_id"), F.col("risk_score"), F.col("typology"), F.col("narrative"), as_of)
+    )
+    if not cases.isEmpty():
+        append_audit_records(records, audit)
+    return cases
+
+
 def batch_report_run(
     spark: SparkSession,
     base_dir: str,
@@ -102,13 +119,39 @@ def batch_report_run(
     audit = audit_dir or os.path.join(out, "audit")
     alerts = _with_prompts(transfer_alerts(spark, base_dir, cfg))
     drafted = _drafted(alerts, writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
-    cases = write_table(_case_rows(drafted), os.path.join(out, "cases"))
-    records = cases.select(
-        *audit_record_columns(F.col("transaction_id"), F.col("risk_score"), F.col("typology"), F.col("narrative"), as_of)
+    return _write_and_log(_case_rows(drafted), out, audit, as_of)
+
+
+def table_report_run(
+    df: DataFrame,
+    out_dir: str | None = None,
+    audit_dir: str | None = None,
+    amount_column: str | None = None,
+    writer=None,
+    auditor=None,
+    as_of=None,
+    partitions: int | None = None,
+    cfg: MonitorConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The batch report run for any transaction table, such as a CSV file.
+
+    Roles come from the column names (see sources.feeds.resolve_roles).
+    `subject` is the customer's text, null if it is missing; a table without
+    an id column gives cases with the id 'N/A'."""
+    roles = resolve_roles(df.columns, amount_override=amount_column)
+    out = out_dir or work_dir(df.sparkSession, "table_report_run")
+    scored = scored_alerts(kept_rows(df, roles.amount, out=roles.amount), cfg, key=roles.history_key, amount=roles.amount)
+    alerts = scored.select(
+        F.struct(*df.columns).alias("_record"),
+        (F.col(roles.id_column).cast("string") if roles.id_column else F.lit("N/A")).alias("transaction_id"),
+        (present_key(F.col(roles.subject).cast("string")) if roles.subject else F.lit(None).cast("string")).alias("subject"),
+        F.col(roles.amount).alias("amount"),
+        "deviation_score", "raw_score", "risk_score", "typology",
     )
-    if not cases.isEmpty():
-        append_audit_records(records, audit)
-    return cases
+    named = {"transaction_id", "amount", "rounded_z", "risk_score", "typology", "reason"}
+    record = [F.col("_record").getField(c).alias(c) for c in df.columns if c.lower() not in named]
+    drafted = _drafted(_with_prompts(alerts, [*record, F.col("amount")]), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
+    return _write_and_log(_case_rows(drafted, subject="subject"), out, audit_dir or os.path.join(out, "audit"), as_of)
 
 
 def batch_report_restart(
@@ -229,3 +272,42 @@ def investigate_cases(
     )
     drafted = _drafted(_with_prompts(with_context), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
     return _case_rows(drafted, extra=["spike_pct", "context"])
+
+
+def log_reviewed_cases(
+    cases: DataFrame, decisions: DataFrame, out_dir: str, audit_dir: str | None = None, as_of=None
+) -> DataFrame:
+    """Apply reviewers' decisions to the written cases of a run, one per id.
+
+    Approved cases, and no others, get an audit record with the risk and
+    typology the reviewer saw, and a plain-text file of their final text.
+    Earlier audit records stay.  Returns every case with its decision."""
+    reviewed = write_table(reviewed_cases(cases, decisions), os.path.join(out_dir, "reviewed"))
+    approved = reviewed.where("decision = 'approved'")
+    if not approved.isEmpty():
+        records = approved.select(
+            *audit_record_columns(F.col("transaction_id"), F.col("risk_score"), F.col("typology"), F.col("final_text"), as_of)
+        )
+        append_audit_records(records, audit_dir or os.path.join(out_dir, "audit"))
+        write_text_export(approved.select("transaction_id", F.col("final_text").alias("text")), os.path.join(out_dir, "texts"))
+    return reviewed
+
+
+def reviewed_case_run(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    audit_dir: str | None = None,
+    writer=None,
+    auditor=None,
+    as_of=None,
+    partitions: int | None = None,
+    cfg: MonitorConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Draft a case for every flagged transfer id, apply the decisions in force
+    to those very cases, and log and export the approved ones."""
+    out = out_dir or work_dir(spark, "reviewed_case_run")
+    drafted = investigate_cases(spark, base_dir, None, cfg.threshold, writer, auditor, partitions, cfg)
+    cases = write_table(drafted, os.path.join(out, "cases"))
+    reviewed = log_reviewed_cases(cases, read_table(spark, base_dir, "review_decisions"), out, audit_dir, as_of)
+    return reviewed.select("transaction_id", "amount", "risk_score", "typology", "spike_pct", "decision", "reviewer", "edited", "final_text")

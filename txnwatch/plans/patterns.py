@@ -1,6 +1,7 @@
-"""Patterns over time: split deposits, bursts of transactions, accounts that
-collect from many payers, alerts waiting for a decision, and alerts of feeds
-that arrive as CSV files."""
+"""Patterns over time and between parties: split deposits, bursts of
+transactions, accounts that collect from many payers, alerts that share a party,
+alerts as each day's run saw them, alerts waiting for a decision, and alerts of
+feeds that arrive as CSV files."""
 
 from __future__ import annotations
 
@@ -11,9 +12,11 @@ from pyspark.sql.window import Window
 from txnwatch.config import DEFAULT_CONFIG, MISSING_KEY_TOKENS, MonitorConfig
 from txnwatch.functions.dates import parse_value_date
 from txnwatch.functions.keys import normalize_label, present_key
+from txnwatch.operators.components import components
 from txnwatch.operators.monitor import scored_alerts
-from txnwatch.operators.outliers import kept_rows
-from txnwatch.plans.common import transaction_facts
+from txnwatch.operators.outliers import kept_rows, merge_moments
+from txnwatch.operators.scoring import with_scores
+from txnwatch.plans.common import kept_transfers, transaction_facts
 from txnwatch.plans.feeds import dedupe_transfers
 from txnwatch.plans.reviews import latest_decisions
 from txnwatch.session import work_dir
@@ -101,6 +104,53 @@ def receiver_fan_in(spark: SparkSession, base_dir: str, days: int = 7, min_payer
     return best.select("receiver_account", "b.payers", F.date_from_unix_date(-F.col("b._end")).alias("window_end"), "b.payments")
 
 
+def linked_alert_groups(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Groups of alerted transfer ids that share a customer or account, directly
+    or through other alerts: one row per id, with its group's smallest id, number
+    of ids and parties, and amount (exact repeats once)."""
+    found = scored_alerts(kept_rows(read_table(spark, base_dir, "transfers"), "amount"), cfg).dropDuplicates(["transaction_id", "received_at"])
+    parties = F.array_distinct(F.array_compact(F.array(*[trimmed_key(F.col(c)) for c in ("customer_id", "sender_account", "receiver_account")])))
+    alerts = write_table(found.select("transaction_id", "amount", parties.alias("parties")), work_dir(spark, "linked_alerts"))
+    # An id is linked to the smallest id of each of its parties, so a party of
+    # many alerts gives one link for each and not one for every pair.
+    named = alerts.select("transaction_id", F.explode("parties").alias("party")).distinct()
+    smallest = named.groupBy("party").agg(F.min("transaction_id").alias("first_id"))
+    links = named.join(smallest, "party").select(F.col("transaction_id").alias("a"), F.col("first_id").alias("b"))
+    groups = components(links).select(F.col("node").alias("transaction_id"), F.col("component").alias("_group"))
+    ids = alerts.groupBy("transaction_id").agg(F.sum("amount").alias("amount")).join(groups, "transaction_id", "left")
+    grouped = ids.withColumn("group_id", F.coalesce("_group", "transaction_id")).drop("_group")
+    size = grouped.groupBy("group_id").agg(F.count("*").alias("group_alerts"), F.sum("amount").alias("group_amount"))
+    # All ids of a party are in one group, so its smallest id tells which.
+    members = smallest.join(grouped, F.col("first_id") == F.col("transaction_id")).groupBy("group_id").agg(F.count("*").alias("group_parties"))
+    return grouped.join(size, "group_id").join(members, "group_id", "left").select(
+        "transaction_id", "group_id", "group_alerts", F.coalesce("group_parties", F.lit(0)).cast("long").alias("group_parties"), "group_amount"
+    )
+
+
+def daily_run_replay(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The alerts that one run per day of arrival would have raised: each day's
+    rows judged against all rows received up to its end, and no later ones."""
+    kept = kept_transfers(spark, base_dir).withColumn("run_date", F.to_date("received_at"))
+    # The driver gets one row for each calendar day.
+    days = kept.groupBy("run_date").agg(F.count("*").alias("n"), F.avg("amount").alias("mean"), F.var_pop("amount").alias("variance")).orderBy("run_date").collect()
+    runs, seen = [], (0, 0.0, 0.0)
+    for day in days:
+        seen = merge_moments(seen, (day.n, day.mean, day.variance * day.n))
+        n, mean, squares = seen
+        if n > 1 and squares > 0:
+            runs.append((day.run_date, mean, (squares / (n - 1)) ** 0.5))
+    statistics = F.broadcast(spark.createDataFrame(runs, "run_date date, _mean double, _std double"))
+    judged = kept.join(statistics, "run_date").withColumn("deviation_score", (F.col("amount") - F.col("_mean")) / F.col("_std"))
+    flagged = judged.where(F.col("deviation_score") > cfg.threshold).withColumn("_key", present_key(F.col("customer_id")))
+    # A customer has one row for each day, however many transfers.
+    daily = kept.groupBy(present_key(F.col("customer_id")).alias("_key"), "run_date").agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    so_far = Window.partitionBy("_key").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    means = daily.where("_key is not null").select("_key", "run_date", (F.sum("total").over(so_far) / F.sum("n").over(so_far)).alias("customer_mean"))
+    return with_scores(flagged.join(means, ["_key", "run_date"], "left"), F.col("_mean"), cfg).select(
+        "run_date", "transaction_id", "received_at", "customer_id", "amount", "deviation_score", "raw_score", "risk_score", "typology"
+    )
+
+
 def csv_transfer_alerts(spark: SparkSession, path: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """The alerts of a transfer feed that lies in CSV files, each with its
     place among all rows by file name and line.  A missing path is an error."""

@@ -21,14 +21,18 @@ MISSING_TOKENS = (
 
 
 def read_transactions_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, order_col: str = "row_ord"
+    spark: SparkSession, path: str, schema: StructType | None = None, order_col: str = "row_ord", as_text: bool = False
 ) -> DataFrame:
     """Read headed CSV files (UTF-8, '"' quotes) into a DataFrame with a
-    row-order column.  A missing path fails the read."""
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "false")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    row-order column.  A missing path fails the read.
+
+    as_text: keep every cell as the text it is, line breaks in quotes
+    included; only empty cells are null.  Such files are read whole, one task
+    for each, so a large feed should come in several."""
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", str(as_text).lower())
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", str(not as_text).lower())
     df = reader.csv(path)
-    string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and not as_text}
     cleaned = df.select(
         *[
             F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c) if c in string_cols else F.col(c)

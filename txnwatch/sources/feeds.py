@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -106,6 +107,16 @@ AUDIT_LOG_SCHEMA = StructType(
     ]
 )
 
+FX_RATES_SCHEMA = StructType(
+    [
+        StructField("rate_id", LongType(), True),
+        StructField("currency", StringType(), True),
+        StructField("rate_date", DateType(), True),
+        StructField("usd_rate", DoubleType(), True),
+        StructField("published_at", TimestampNTZType(), True),
+    ]
+)
+
 # Explicit schemas of every table this package reads; no inference.
 TABLE_SCHEMAS = {
     "transfers": TRANSFERS_SCHEMA,
@@ -114,6 +125,7 @@ TABLE_SCHEMAS = {
     "report_drafts": REPORT_DRAFTS_SCHEMA,
     "review_decisions": REVIEW_DECISIONS_SCHEMA,
     "audit_log": AUDIT_LOG_SCHEMA,
+    "fx_rates": FX_RATES_SCHEMA,
 }
 
 
