@@ -1,4 +1,4 @@
-"""Intermediate tables: cutting lineage, and slices in key order."""
+"""Intermediate tables, and slices in key order."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.session import checkpoint_root, work_dir
+from txnwatch.session import work_dir
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -19,14 +19,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows in the shared checkpoint folder, with no lineage."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
