@@ -239,6 +239,12 @@ def test_language_model_scores(spark, data_dir, odd, nothing):
     assert all(r.score <= 0 for r in recurrent_lm.score_documents(odd, nothing).collect())
 
 
+def test_language_model_learns_from_every_document(spark):
+    training = spark.createDataFrame([(12, "a b c d " * 160_000)], "doc_id long, text string")
+    row = recurrent_lm.score_documents(spark.createDataFrame([(1, "a b c d " * 50)], "doc_id long, text string"), training).first()
+    assert row.score > 0.2 * row.base_score
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <header><h1>Site name</h1></header><nav><a href="/">Home, sweet, home</a></nav><div class="cookie-notice">We use cookies, many of them.</div>
 <div id="page"><article><h1>Fish &amp;  chips</h1><p><b>A plain dish,<br>loved by many.<p>Short.</p><ul><li>Cod<li>Salt</ul></article>

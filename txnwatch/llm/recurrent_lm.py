@@ -5,8 +5,9 @@ class, then the word within the class.  Frequent words have learned weights
 within their class.  All others are classed by their last two bytes, and share
 the class's probability by how often they occur in the training documents.
 
-Word counts come from all training documents.  The weights are learned in
-numpy, by truncated backpropagation through time, on a bounded sample of them.
+Word counts and weights come from all training documents.  Tasks learn the
+weights in numpy, by truncated backpropagation through time, each from its part
+of the documents; after every pass the average of their weights goes on.
 Scoring carries the state from window to window, so a document is scored from
 its first word to its end.
 """
@@ -31,7 +32,11 @@ CLASS_WORDS = 45
 ENDINGS = 60
 # Words whose counts every worker holds; the rest are joined.
 HELD_WORDS = 1 << 17
-TRAINING_WORDS = 600_000
+# Words that one task learns from between two averages, and in one row at most.
+TASK_WORDS = 1 << 21
+ROW_WORDS = 1 << 16
+# Parts in which weights are averaged.
+WEIGHT_PARTS = 64
 WINDOW, STREAMS, EPOCHS, RATE = 16, 64, 2, 0.05
 SCORED_AT_ONCE = 1 << 20
 
@@ -52,6 +57,7 @@ class Vocabulary:
     frequent: int
     endings: np.ndarray  # of two bytes as a number, in ascending order
     weight: np.ndarray  # by ending and for all others: log10 of the class's total
+    rare: np.ndarray  # by ending and for all others: how often its words occur
 
     @property
     def blocks(self) -> int:
@@ -94,6 +100,8 @@ class Network:
             "word": draw(self.groups, STATE, CLASS_WORDS),
             "word_bias": np.log(inner + 1e-9).reshape(-1, CLASS_WORDS).astype(np.float32),
         }
+        # Sums of squared slopes, which slow down the learning of each weight.
+        self.squares = {k: np.full_like(x, 1e-6) for k, x in self.weights.items()}
 
     def step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         x, h = self.weights["input"][token], state @ self.weights["state"]
@@ -120,57 +128,91 @@ class Network:
             slope = scores @ w["class"].T
         order = np.argsort(kind, kind="stable")
         cuts = np.searchsorted(kind[order], np.arange(1, self.groups + 2))
-        for g in np.flatnonzero(np.diff(cuts)):
-            i = order[cuts[g] : cuts[g + 1]]
-            inside, place = states[i] @ w["word"][g] + w["word_bias"][g], token[i] - 1 - g * CLASS_WORDS
-            inside -= inside.max(axis=1, keepdims=True)
-            chosen = inside[np.arange(len(i)), place]
-            np.exp(inside, out=inside)
-            total = inside.sum(axis=1)
-            out[i] += chosen - np.log(total)
-            if grads is not None:
-                inside /= total[:, None]
-                inside[np.arange(len(i)), place] -= 1
-                grads["word"][g] += states[i].T @ inside
-                grads["word_bias"][g] += inside.sum(axis=0)
-                slope[i] += inside @ w["word"][g].T
+        i = order[cuts[0] : cuts[-1]]
+        if not len(i):
+            return out, slope
+        cuts -= cuts[0]
+        groups = [(g, slice(cuts[g], cuts[g + 1])) for g in np.flatnonzero(np.diff(cuts)).tolist()]
+        own, group, rows = states[i], kind[i] - 1, rows[: len(i)]
+        inside, place = w["word_bias"][group], token[i] - 1 - group * CLASS_WORDS
+        for g, x in groups:
+            inside[x] += own[x] @ w["word"][g]
+        inside -= inside.max(axis=1, keepdims=True)
+        chosen = inside[rows, place]
+        np.exp(inside, out=inside)
+        total = inside.sum(axis=1)
+        out[i] += chosen - np.log(total)
+        if grads is not None:
+            inside /= total[:, None]
+            inside[rows, place] -= 1
+            back = np.empty_like(own)
+            for g, x in groups:
+                grads["word"][g] += own[x].T @ inside[x]
+                back[x] = inside[x] @ w["word"][g].T
+            grads["word_bias"][[g for g, _ in groups]] += np.add.reduceat(inside, [x.start for _, x in groups])
+            slope[i] += back
         return out, slope
 
     def learn(self, tokens: np.ndarray) -> None:
-        """Learn from texts that follow each other, each with its end (0)."""
+        """Learn once from texts that follow each other, each with its end (0)."""
         streams = min(STREAMS, len(tokens) // (2 * WINDOW))
         if not streams:
             return
-        lines = tokens[: len(tokens) // streams * streams].reshape(streams, -1).T
+        # The last stream is filled up with ends.
+        lines = np.pad(tokens, (0, -len(tokens) % streams)).reshape(streams, -1).T
         before = np.concatenate((np.zeros((1, streams), lines.dtype), lines[:-1]))
-        seen = {k: np.full_like(x, 1e-6) for k, x in self.weights.items()}
-        for _ in range(EPOCHS):
-            state = np.zeros((streams, STATE), np.float32)
-            for at in range(0, len(lines), WINDOW):
-                grads = {k: np.zeros_like(x) for k, x in self.weights.items()}
-                steps, states = [], []
-                for token in before[at : at + WINDOW]:
-                    state, kept = self.step(token, np.where(token[:, None] == 0, np.float32(0), state))
-                    steps.append(kept)
-                    states.append(state)
-                _, slope = self.predict(np.concatenate(states), lines[at : at + WINDOW].ravel(), grads)
-                self.back(steps, slope.reshape(len(steps), streams, STATE), grads)
-                for k, x in self.weights.items():
-                    g = grads[k] / streams
-                    seen[k] += g * g
-                    x -= RATE * g / np.sqrt(seen[k])
-
-    def back(self, steps: list[tuple], slopes: np.ndarray, grads: dict) -> None:
-        """Carry slopes back through the steps of one window."""
-        later = np.zeros_like(slopes[0])
-        for (token, state, h, reset, keep, new), slope in zip(reversed(steps), slopes[::-1]):
-            slope = slope + later
-            inner = slope * (1 - keep) * (1 - new * new)
-            gates = np.concatenate((inner * h[:, 2 * STATE :] * reset * (1 - reset), slope * (state - new) * keep * (1 - keep)), axis=1)
-            np.add.at(grads["input"], token, np.concatenate((gates, inner), axis=1))
-            back = np.concatenate((gates, inner * reset), axis=1)
-            grads["state"] += state.T @ back
-            later = np.where(token[:, None] == 0, np.float32(0), slope * keep + back @ self.weights["state"].T)
+        state = np.zeros((streams, STATE), np.float32)
+        for at in range(0, len(lines), WINDOW):
+            grads = {k: np.zeros_like(x) for k, x in self.weights.items() if k != "input"}
+            steps, states = [], []
+            for token in before[at : at + WINDOW]:
+                state, kept = self.step(token, np.where(token[:, None] == 0, np.float32(0), state))
+                steps.append(kept)
+                states.append(state)
+            _, slope = self.predict(np.concatenate(states), lines[at : at + WINDOW].ravel(), grads)
+            read, grads["input"] = self.back(steps, slope.reshape(len(steps), streams, STATE), grads)
+            for k, g in grads.items():
+                # Of the input weights, those of the words just read change.
+                rows = read if k == "input" else slice(None)
+                g /= streams
+                self.squares[k][rows] += g * g
+                self.weights[k][rows] -= RATE * g / np.sqrt(self.squares[k][rows])
+
+    def back(self, steps: list[tuple], slopes: np.ndarray, grads: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Carry slopes back through the steps of one window.  Returns the
+        tokens read and the slopes by their input weights."""
+        token, state, h, reset, keep, new = (np.stack(x) for x in zip(*steps))
+        by_new = (1 - keep) * (1 - new * new)
+        by_reset = h[:, :, 2 * STATE :] * reset * (1 - reset)
+        by_keep = (state - new) * keep * (1 - keep)
+        going = (token != 0).astype(np.float32)[:, :, None]
+        inputs, backs = np.empty_like(h), np.empty_like(h)
+        later, weights = np.zeros_like(slopes[0]), self.weights["state"].T
+        for t in range(len(steps) - 1, -1, -1):
+            slope = slopes[t] + later
+            inner = slope * by_new[t]
+            inputs[t, :, 2 * STATE :] = inner
+            backs[t, :, :STATE] = inner * by_reset[t]
+            backs[t, :, STATE : 2 * STATE] = slope * by_keep[t]
+            backs[t, :, 2 * STATE :] = inner * reset[t]
+            later = (slope * keep[t] + backs[t] @ weights) * going[t]
+        inputs[:, :, : 2 * STATE] = backs[:, :, : 2 * STATE]
+        grads["state"] += state.reshape(-1, STATE).T @ backs.reshape(-1, 3 * STATE)
+        token = token.ravel()
+        order = np.argsort(token, kind="stable")
+        read, first = np.unique(token[order], return_index=True)
+        return read, np.add.reduceat(inputs.reshape(-1, 3 * STATE)[order], first)
+
+    def packed(self) -> np.ndarray:
+        """All that learning changes, as one array."""
+        return np.concatenate([x.ravel() for part in (self.weights, self.squares) for x in part.values()])
+
+    def unpack(self, values: np.ndarray) -> None:
+        at = 0
+        for part in (self.weights, self.squares):
+            for k, x in part.items():
+                part[k] = values[at : at + x.size].reshape(x.shape).astype(np.float32)
+                at += x.size
 
     def score(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The log10 probability of every text (for rare words, of their class).
@@ -222,7 +264,34 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     every = by_ending.toPandas().sort_values(["n", "ending"], ascending=[False, True])
     chosen, rest = every[:ENDINGS].sort_values("ending"), every[ENDINGS:]
     totals = [*(chosen["n"] + chosen["words"]), rest["n"].sum() + rest["words"].sum()]
-    return Vocabulary(pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64), frequent, chosen["ending"].to_numpy(np.int64), np.log10(np.array(totals, float) + 1))
+    return Vocabulary(pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64), frequent, chosen["ending"].to_numpy(np.int64), np.log10(np.array(totals, float) + 1), np.array([*chosen["n"], rest["n"].sum()], float))
+
+
+def learn_weights(network: Network, lines: DataFrame, words: int) -> None:
+    """Learn from all rows of `lines` (tokens as 16-bit numbers), `words` in
+    all, EPOCHS times.  The driver gets one set of weights a pass."""
+    tasks = -(-words // TASK_WORDS)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sorted, as rows arrive in any order.
+        rows = sorted(x for batch in batches for x in batch.column("tokens").to_pylist())
+        if not rows:
+            return
+        tokens = np.frombuffer(b"".join(rows), np.int16).astype(np.int64)
+        network.learn(tokens)
+        parts = [x.tobytes() for x in np.array_split(network.packed(), WEIGHT_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([len(tokens)] * WEIGHT_PARTS, pa.int64()), pa.array(parts, pa.binary())], names=["part", "n", "weights"])
+
+    def average(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("n", "ascending"), ("weights", "ascending")])
+        n = rows["n"].to_numpy().astype(float)
+        total = sum(k * np.frombuffer(x.as_py(), np.float32) for k, x in zip(n, rows["weights"]))
+        return pa.table({"part": rows["part"][:1], "weights": pa.array([(total / n.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+    for _ in range(EPOCHS if tasks else 0):
+        learned = lines.repartition(tasks).mapInArrow(learn, "part int, n long, weights binary")
+        parts = learned.groupBy("part").applyInArrow(average, "part int, weights binary").collect()
+        network.unpack(np.frombuffer(b"".join(r["weights"] for r in sorted(parts, key=lambda r: r["part"])), np.float32))
 
 
 def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -250,18 +319,14 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (b for batch in batches for b in blocks(batch, "text")):
             _, first, _, token = token_ids(block.column("text"))
-            line = np.insert(token, first[1:], 0).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([line.tobytes()], pa.binary())], names=["tokens"])
-
-    # A bounded sample of whole texts: about TRAINING_WORDS words.
-    share = min(1.0, TRAINING_WORDS / max(total, 1))
-    by_hash = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = training.where(by_hash).select(F.col(text).alias("text")).mapInArrow(encode, "tokens binary")
-    lines = [np.frombuffer(r["tokens"], np.int32) for r in sample.collect()]
-    tokens = np.concatenate([np.zeros(0, np.int32), *sorted(lines, key=lambda x: (len(x), x.tobytes()))]).astype(np.int64)
-    shares = np.bincount(tokens, minlength=vocabulary.size) + 0.1
+            line = np.insert(token, first[1:], 0).astype(np.int16)
+            rows = [line[at : at + ROW_WORDS].tobytes() for at in range(0, len(line), ROW_WORDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["tokens"])
+
+    lines = saved(training.select(F.col(text).alias("text")).mapInArrow(encode, "tokens binary"), "training-tokens")
+    shares = np.concatenate(([ends], vocabulary.counts[: vocabulary.frequent], vocabulary.rare)) + 0.1
     network = Network(vocabulary, shares / shares.sum())
-    network.learn(tokens)
+    learn_weights(network, lines, total)
     end = np.log10(ends + 1)
     held_logs = np.log10(np.concatenate((vocabulary.counts, [0])) + 1)
 
