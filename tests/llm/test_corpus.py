@@ -257,6 +257,20 @@ def test_main_text(spark):
     assert got == {1: "Fish & chips\nA plain dish, loved by many.\nShort.\nCod\nSalt", 2: "", 3: "", 4: "deep", 5: "a < b", 6: ""}
 
 
+SIX = "".join(f"<p>Paragraph {i}, with a comma.</p>" for i in range(6))
+SIX_LINES = [f"Paragraph {i}, with a comma." for i in range(6)]
+
+
+@pytest.mark.parametrize("page", [
+    "<article><p>Lead</p><div>%s</div><h2>More</h2><ul><li>Item</ul><section>Short</section>Bare <b>text</b></article>",
+    "<article><p>Lead</p><div><div>%s</div></div><h2>More</h2><ul><li>Item</ul><section>Short</section>Bare <b>text</b></article>",
+    "<div><p>Lead</p><div>%s</div><h2>More</h2><ul><li>Item</ul><section>Short</section>Bare <b>text</b></div>",
+])
+def test_text_beside_the_best_element_is_kept(page):
+    links = "<ul><li><a href='/'>Elsewhere</a></ul>"
+    assert main_text.main_text(f"<body>{links}{page % (SIX + '</div>' + links + '<div>')}</body>").split("\n") == ["Lead", *SIX_LINES, "More", "Item", "Short", "Bare text"]
+
+
 def test_quality_on_held_out_labels(spark, data_dir, odd):
     from pyspark.sql import functions as F
 

@@ -2,7 +2,8 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer the more of it is links.  The element with the most points
-holds the article; neighbours that score well beside it are kept too.
+holds the article.  Text beside it belongs to the article unless it is mostly
+links; outside an article or main element, only what scores well does.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ APART_NAMES = frozenset(
 )
 NEIGHBOUR_SHARE = 0.2
 NEIGHBOUR_POINTS = 10
+MOST_LINKED = 0.5
 
 
 class Element:
@@ -139,7 +141,7 @@ def main_text(html: str | None) -> str:
     for block, line, linked in lines_of(tree.root):
         free = 1 - min(linked / len(line), 1)
         points = (1 + line.count(",") + min(len(line) / 100, 3)) * free
-        holder = block if block.tag in CONTAINERS else block.parent or block
+        holder: Element | None = block
         share = 1.0
         while holder:
             if holder.tag in CONTAINERS:
@@ -155,11 +157,26 @@ def main_text(html: str | None) -> str:
     best = max(scored.values(), key=worth)
     if not worth(best):
         return ""
-    kept = [best]
-    if best.parent:
+    # The outermost article or main element around the best, if there is one.
+    own, at = None, best
+    while at:
+        own = at if at.tag in ("article", "main") else own
+        at = at.parent
+    top, around = best, set()
+    while top is not own and top.parent:
+        alone = top.parent.size == top.size
+        for x in top.parent.parts:
+            if isinstance(x, Element) and x is not top and x.linked > MOST_LINKED * x.size:
+                x.apart = True
+        top = top.parent
+        around.add(id(top))
+        if not own and not alone:
+            break
+    kept = [top]
+    if own and own.parent:
         least = max(NEIGHBOUR_POINTS, worth(best) * NEIGHBOUR_SHARE)
-        kept = [x for x in best.parent.parts if isinstance(x, Element) and not x.apart and (x is best or x.tag == "h1" or (x.tag in CONTAINERS and worth(x) >= least))]
-    return "\n".join(line for x in kept for _, line, _ in lines_of(x))
+        kept = [x for x in own.parent.parts if isinstance(x, Element) and not x.apart and (x is own or x.tag == "h1" or (x.tag in CONTAINERS and worth(x) >= least))]
+    return "\n".join(line for x in kept for block, line, linked in lines_of(x) if id(block) not in around or linked <= MOST_LINKED * len(line))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
