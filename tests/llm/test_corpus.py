@@ -271,6 +271,17 @@ def test_text_beside_the_best_element_is_kept(page):
     assert main_text.main_text(f"<body>{links}{page % (SIX + '</div>' + links + '<div>')}</body>").split("\n") == ["Lead", *SIX_LINES, "More", "Item", "Short", "Bare text"]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article>%s</article><div class="sidebar">Other, things</div></div>',
+    '<div class="elementor-widget-theme-post-content">%s</div><div class="comments"><p>First, comment</p></div>',
+    '<form><div><main>%s</main></div><div class="menu">Home</div></form>',
+    '<form id="page"><div>%s</div></form><form>Name <input></form>',
+    '<article>%s</article><div class="comments"><article class="comment"><p>A, much, longer, comment, with, so, many, commas, in, it, that, it, has, more, points</p></article></div>',
+])
+def test_wrappers_named_like_notices_keep_their_article(page):
+    assert main_text.main_text(f"<body>{page % SIX}</body>").split("\n") == SIX_LINES
+
+
 def test_quality_on_held_out_labels(spark, data_dir, odd):
     from pyspark.sql import functions as F
 

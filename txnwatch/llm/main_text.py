@@ -21,8 +21,9 @@ CONTAINERS = frozenset("html body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre blockquote figure figcaption address details summary hr header footer nav aside form fieldset".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never part of an article.
-APART = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split())
-# Words in an element's class, id or role that tell the same.
+APART = frozenset("head title script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
+# Words in an element's class, id or role that tell the same, as a form does,
+# unless the element is wrapped around the article.
 APART_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related replies respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
@@ -32,10 +33,10 @@ MOST_LINKED = 0.5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "apart", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "parts", "apart", "named", "points", "size", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, apart: bool):
-        self.tag, self.parent, self.apart = tag, parent, apart
+    def __init__(self, tag: str, parent: Element | None, apart: bool, named: bool = False):
+        self.tag, self.parent, self.apart, self.named = tag, parent, apart, named
         self.parts: list[Element | str] = []
         self.points, self.size, self.linked = 0.0, 0, 0
 
@@ -46,6 +47,7 @@ class Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None, False)
+        self.doubtful: list[Element] = []  # apart by name or as a form
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -57,9 +59,10 @@ class Tree(HTMLParser):
             return
         names = {x for k, v in attrs if k in ("class", "id", "role") and v for x in re.split(r"[\s_-]+", v.lower())}
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        apart = self.open.apart or tag in APART or hidden or (tag not in ("html", "body", "article", "main") and bool(names & APART_NAMES))
-        apart = apart or (tag == "header" and not self.inside("article", "main"))
-        new = Element(tag, self.open, apart)
+        apart = self.open.apart or tag in APART or hidden or (tag == "header" and not self.inside("article", "main"))
+        new = Element(tag, self.open, apart, bool(names & APART_NAMES))
+        if not apart and (tag == "form" or (new.named and tag not in ("html", "body", "article", "main"))):
+            self.doubtful.append(new)
         self.open.parts.append(new)
         self.open = new
 
@@ -86,7 +89,7 @@ class Tree(HTMLParser):
             self.open = at.parent
 
     def handle_endtag(self, tag: str) -> None:
-        self.leave(tag, () if tag in CONTAINERS or tag in APART else CONTAINERS | APART)
+        self.leave(tag, () if tag in CONTAINERS or tag in APART or tag == "form" else CONTAINERS | APART | {"form"})
 
     def handle_data(self, data: str) -> None:
         if not self.open.apart:
@@ -129,6 +132,39 @@ def lines_of(top: Element) -> Iterator[tuple[Element, str, int]]:
         yield top, line, linked
 
 
+def line_points(line: str, linked: int) -> float:
+    return (1 + line.count(",") + min(len(line) / 100, 3)) * (1 - min(linked / len(line), 1))
+
+
+def drop_doubtful(tree: Tree) -> None:
+    """Set elements apart by their name or as forms, but for those around the
+    page's article: its chief article or main element, if no more text stands
+    free of such elements, or without one, most of the page's points."""
+    doubtful = {id(x) for x in tree.doubtful}
+    held: dict[int, float] = {}
+    articles: dict[int, Element] = {}
+    free = total = 0.0
+    for block, line, linked in lines_of(tree.root):
+        points, inside = line_points(line, linked), False
+        at: Element | None = block
+        while at:
+            held[id(at)] = held.get(id(at), 0.0) + points
+            inside = inside or id(at) in doubtful
+            if at.tag in ("article", "main") and not at.named:
+                articles[id(at)] = at
+            at = at.parent
+        total += points
+        free += 0 if inside else points
+    around = set()
+    at = max(articles.values(), key=lambda x: held[id(x)], default=None)
+    if at and held[id(at)] >= free:
+        while at:
+            around.add(id(at))
+            at = at.parent
+    for x in tree.doubtful:
+        x.apart = id(x) not in around and (bool(articles) or held.get(id(x), 0.0) <= total / 2)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, a line for each block, without menus, headers,
     footers, notices, adverts, forms and comments.  Empty if it has none."""
@@ -137,10 +173,11 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html)
     tree.finish()
+    if tree.doubtful:
+        drop_doubtful(tree)
     scored: dict[int, Element] = {}
     for block, line, linked in lines_of(tree.root):
-        free = 1 - min(linked / len(line), 1)
-        points = (1 + line.count(",") + min(len(line) / 100, 3)) * free
+        points = line_points(line, linked)
         holder: Element | None = block
         share = 1.0
         while holder:
