@@ -211,6 +211,14 @@ def test_edited_benchmark_items_are_found(spark, odd, nothing):
     assert benchmark_leaks.find_leaks(odd, items).count() == 0 and benchmark_leaks.find_leaks(docs, nothing.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_items_with_a_single_seed_are_found(spark):
+    places = [f"place{i}" for i in range(20)]
+    items = spark.createDataFrame([*((x, f"What is the capital of {x}?") for x in places), ("short", "Name three rivers")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "Quiz: what is the capital of place7? Think."), (2, "Now name three rivers."), (3, "What is the capital of nowhere?")], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.share) for r in benchmark_leaks.find_leaks(docs, items).collect()}
+    assert got == {(1, "place7", 1.0), (2, "short", 1.0)}
+
+
 def test_alignment_equals_the_full_table():
     random = np.random.default_rng(5)
     for _ in range(30):

@@ -96,13 +96,15 @@ def item_words(items: DataFrame, key: str, text: str, seed_words: int, common_sh
 
 def passages(docs: DataFrame, items: DataFrame, key: str, text: str, seed_words: int, min_seeds: int) -> DataFrame:
     """The passages of documents that may repeat an item: doc_id, start (index
-    of the first word), words and seeds.  A filter of 2 MB, whatever the
-    number of items, tells which n-grams can be seeds."""
+    of the first word), words and seeds.  Two filters of 2 MB, whatever the
+    number of items, tell which n-grams can be seeds, and which can be those of
+    an item with fewer than min_seeds."""
     bucket = F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int")
-    seeds = items.select(F.explode("seeds").alias("seed")).select(bucket.alias("b")).distinct()
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[seeds.toPandas()["b"].to_numpy(np.int64)] = True
-    wanted = np.packbits(wanted)
+    seeds = items.select(F.explode("seeds").alias("seed"), (F.size("seeds") < min_seeds).alias("few")).groupBy(bucket.alias("b")).agg(F.max("few").alias("few")).toPandas()
+    wanted, enough = np.zeros((2, 1 << FILTER_BITS), bool)
+    wanted[seeds["b"].to_numpy(np.int64)] = True
+    enough[seeds["b"].to_numpy(np.int64)] = seeds["few"].to_numpy(bool)
+    wanted, enough = np.packbits(wanted), np.packbits(enough)
     longest = int(items.agg(F.max(F.size("words"))).first()[0] or 0)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +117,15 @@ def passages(docs: DataFrame, items: DataFrame, key: str, text: str, seed_words:
             doc = np.searchsorted(first, at, side="right") - 1
             inside = at + seed_words <= first[doc + 1]
             at, doc = at[inside], doc[inside]
+            place = seed[at] >> np.uint64(64 - FILTER_BITS)
+            alone = (enough[place >> np.uint64(3)] >> (7 - (place & np.uint64(7)).astype(np.uint8))) & 1
             if not len(at):
                 continue
             # Seeds further apart than an item is long are in different passages.
             cuts = np.concatenate(([0], np.flatnonzero((np.diff(doc) > 0) | (np.diff(at) > longest)) + 1, [len(at)]))
             rows = []
             for a, b in zip(cuts[:-1], cuts[1:]):
-                if b - a >= min_seeds:
+                if b - a >= min_seeds or alone[a:b].any():
                     start = max(at[a] - longest, first[doc[a]])
                     end = min(at[b - 1] + longest, first[doc[a] + 1])
                     rows.append((int(doc[a]), int(start - first[doc[a]]), word[start:end].view(np.int64), np.unique(seed[at[a:b]]).view(np.int64)))
@@ -138,12 +142,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     Returns doc_id, item_id, share (alignment score per word of the item, 1 for
     an exact copy; at least min_share), and the first and last repeated word's
     index in the document (start, end).  Null and empty texts repeat nothing.
-    Items of fewer than seed_words words aren't searched for.  Repeated rows
-    give one result."""
+    A document must have min_seeds of an item's seeds, or all if the item has
+    fewer.  Items of fewer than seed_words words aren't searched for.  Repeated
+    rows give one result."""
     items = item_words(benchmark, item_key, item_text, seed_words, common_share)
     found = saved(passages(docs, items, key, text, seed_words, min_seeds).withColumn("passage", F.xxhash64("doc_id", "start", "words")), "passages")
-    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
-    pairs = found.select("passage", F.explode("seeds").alias("seed")).distinct().join(seeds, "seed").groupBy("passage", "item_id").count().where(F.col("count") >= min_seeds)
+    seeds = items.select("item_id", F.least(F.size("seeds"), F.lit(min_seeds)).alias("least"), F.explode("seeds").alias("seed"))
+    shared = found.select("passage", F.explode("seeds").alias("seed")).distinct().join(seeds, "seed")
+    pairs = shared.groupBy("passage", "item_id").agg(F.count("*").alias("count"), F.min("least").alias("least")).where("count >= least").select("passage", "item_id")
     both = pairs.join(found.drop("seeds").distinct(), "passage").join(items.select("item_id", F.col("words").alias("item")).distinct(), "item_id")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
