@@ -80,6 +80,30 @@ def test_rows_of_csv_files_keep_their_place(spark, data_dir, tmp_path):
         patterns.csv_transfer_alerts(spark, str(tmp_path / "missing"))
 
 
+def test_csv_feed_keeps_customer_text(spark, tmp_path):
+    rows = [transfer(i, "A", 5 + i % 3, i) for i in range(20)] + [transfer(30, "None", 900, 3), transfer(31, " nan ", 900, 3), transfer(32, "NA", 900, 3)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["transfers"]).coalesce(1).write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "feed"))
+    assert {(r.transaction_id, r.customer_id) for r in patterns.csv_transfer_alerts(spark, str(tmp_path / "feed")).collect()} == {(30, "None"), (31, " nan "), (32, None)}
+
+
+def test_drafts_and_logs_use_the_latest_kept_version(spark, tmp_path):
+    # Made up: id 900 has two usable versions, 901 a later one without a usable amount, 902 only such a one.
+    rows = [transfer(i, f"C{i}", 100 + i, i) for i in range(40)]
+    rows += [transfer(900, "X", 101, 1), transfer(900, "X", 9000, 1, version=5), transfer(901, "Y", 7000, 2), transfer(901, "Y", "(8)", 2, version=5), transfer(902, "Z", "(9)", 3)]
+    texts = [(i, str(i), "b", f"Report on {i}", None, START) for i in (900, 901, 902)]
+    approved = [(i, str(i), "r", True, None, START) for i in (900, 901, 902)]
+    folder = write_feed(spark, tmp_path, rows, report_drafts=texts, review_decisions=approved)
+    want = {str(r.transaction_id): (round(r.risk_score, 6), r.typology) for r in risk_scoring(spark, folder).collect()}
+    assert want.keys() == {"900", "901"}
+    want["902"] = (0.0, "N/A")
+    logged = {r.transaction_id: (round(r.risk_level, 6), r.typology) for r in reviews.review_and_log(spark, folder).collect()}
+    streamed = {r.transaction_id: (round(r.risk_level, 6), r.typology) for r in streams.stream_audit_sink(spark, folder).collect()}
+    assert logged == streamed == want
+    prompts = {r.transaction_id: r.prompt for r in drafts.auditor_prompts(spark, folder).collect()}
+    assert '"amount":9000.0' in prompts["900"] and '"amount":7000.0' in prompts["901"] and "{}" in prompts["902"]
+    assert '"receiver_account":"R1"' in prompts["901"]
+
+
 class Slow:
     """A backend whose every other call hangs."""
 

@@ -19,6 +19,11 @@ def present_key(c: Column) -> Column:
     return F.when(~is_missing_key(c), c)
 
 
+def trimmed_key(c: Column) -> Column:
+    """The key without outer white space, or null when it is missing."""
+    return present_key(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
 def normalize_label(c: Column) -> Column:
     """Outer white space trimmed, then lower-cased by Unicode rules, so
     'TÜRKIYE ' and 'Türkiye' agree.  Null stays null."""

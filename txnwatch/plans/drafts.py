@@ -69,13 +69,10 @@ def _usable_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _facts_json(facts: DataFrame) -> DataFrame:
-    """Facts row -> one JSON object: every delivered transfers column plus
-    the evidence values."""
-    raw_cols = [c for c in TRANSFER_COLUMNS if c != "amount"]
+    """Facts row -> one JSON object: every transfers column (the amount as a
+    number) plus the evidence values."""
     payload = F.struct(
-        *[F.col(c) for c in raw_cols],
-        F.col("raw_amount").alias("amount_text"),
-        F.col("amount").alias("amount"),
+        *[F.col(c) for c in TRANSFER_COLUMNS],
         rounded_z(F.col("deviation_score")).alias("deviation_score"),
         F.col("risk_score"),
         F.col("typology"),
@@ -85,11 +82,11 @@ def _facts_json(facts: DataFrame) -> DataFrame:
 
 
 def auditor_prompts(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The second-pass check request of every usable draft: the latest
+    """The second-pass check request of every usable draft: the latest kept
     transfers row of its id and its evidence values as one JSON line, beside
     the narrative."""
     drafts = _usable_drafts(spark, base_dir)
-    facts = transaction_facts(spark, base_dir, drafts, kept_only=False, cfg=cfg)
+    facts = transaction_facts(spark, base_dir, drafts, kept_only=True, cfg=cfg)
     facts = _facts_json(facts).select("transaction_id", "facts_json")
     joined = drafts.join(facts, "transaction_id", "left")
     return joined.select(

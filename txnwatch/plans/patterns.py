@@ -5,13 +5,13 @@ feeds that arrive as CSV files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txnwatch.config import DEFAULT_CONFIG, MISSING_KEY_TOKENS, MonitorConfig
 from txnwatch.functions.dates import parse_value_date
-from txnwatch.functions.keys import normalize_label, present_key
+from txnwatch.functions.keys import normalize_label, present_key, trimmed_key
 from txnwatch.operators.components import components
 from txnwatch.operators.monitor import scored_alerts
 from txnwatch.operators.outliers import kept_rows, merge_moments
@@ -25,10 +25,6 @@ from txnwatch.sources.feeds import TRANSFERS_SCHEMA, read_table
 from txnwatch.sources.sinks import write_table
 
 
-def trimmed_key(c: Column) -> Column:
-    return present_key(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
 def dated_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each transfer id once, with a clean amount, a trimmed customer and a
     value date; rows that lack one of these are left out."""
@@ -154,7 +150,7 @@ def daily_run_replay(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DE
 def csv_transfer_alerts(spark: SparkSession, path: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """The alerts of a transfer feed that lies in CSV files, each with its
     place among all rows by file name and line.  A missing path is an error."""
-    scanned = read_transactions_csv(spark, path, TRANSFERS_SCHEMA)
+    scanned = read_transactions_csv(spark, path, TRANSFERS_SCHEMA, missing=())
     rows = write_table(scanned.withColumn("_part", F.substring_index("row_ord", "\n", 2)).withColumn("_row", F.substring_index("row_ord", "\n", -1).cast("long")), work_dir(spark, "csv_transfers"))
     # One row for each part of a file that a task has read; its rows are numbered without gaps.
     parts = rows.groupBy("_part").agg(F.count("*").alias("n"), F.min("_row").alias("_first"))

@@ -114,7 +114,7 @@ def review_and_log(
     drafts = read_table(spark, base_dir, "report_drafts")
     decisions = read_table(spark, base_dir, "review_decisions")
     approved = approved_cases(drafts, decisions)
-    facts = transaction_facts(spark, base_dir, approved, kept_only=True, earliest=True, cfg=cfg).select(
+    facts = transaction_facts(spark, base_dir, approved, kept_only=True, cfg=cfg).select(
         "transaction_id", "risk_score", "typology"
     )
     rows = approved.join(facts, "transaction_id", "left").select(

@@ -21,10 +21,12 @@ MISSING_TOKENS = (
 
 
 def read_transactions_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, order_col: str = "row_ord", as_text: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, order_col: str = "row_ord", as_text: bool = False,
+    missing: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
     """Read headed CSV files (UTF-8, '"' quotes) into a DataFrame with a
-    row-order column.  A missing path fails the read.
+    row-order column.  A missing path fails the read.  missing: the texts that
+    become null, besides empty cells.
 
     as_text: keep every cell as the text it is, line breaks in quotes
     included; only empty cells are null.  Such files are read whole, one task
@@ -32,10 +34,10 @@ def read_transactions_csv(
     reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", str(as_text).lower())
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", str(not as_text).lower())
     df = reader.csv(path)
-    string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and not as_text}
+    string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and missing and not as_text}
     cleaned = df.select(
         *[
-            F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c) if c in string_cols else F.col(c)
+            F.when(F.col(c).isin(*missing), F.lit(None)).otherwise(F.col(c)).alias(c) if c in string_cols else F.col(c)
             for c in df.columns
         ],
         # Spark packs parts of files into partitions by size, so ids alone

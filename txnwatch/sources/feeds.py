@@ -117,6 +117,18 @@ FX_RATES_SCHEMA = StructType(
     ]
 )
 
+ACCOUNT_PAYMENTS_SCHEMA = StructType(
+    [
+        StructField("payment_id", LongType(), True),
+        StructField("payer_account", StringType(), True),
+        StructField("payer_customer", StringType(), True),
+        StructField("payee_account", StringType(), True),
+        StructField("payee_customer", StringType(), True),
+        StructField("amount_cents", LongType(), True),
+        StructField("booked_at", TimestampNTZType(), True),
+    ]
+)
+
 # Explicit schemas of every table this package reads; no inference.
 TABLE_SCHEMAS = {
     "transfers": TRANSFERS_SCHEMA,
@@ -126,6 +138,7 @@ TABLE_SCHEMAS = {
     "review_decisions": REVIEW_DECISIONS_SCHEMA,
     "audit_log": AUDIT_LOG_SCHEMA,
     "fx_rates": FX_RATES_SCHEMA,
+    "account_payments": ACCOUNT_PAYMENTS_SCHEMA,
 }
 
 

@@ -27,13 +27,14 @@ WRITING_JOBS = {
         feeds.ingest_remittances, reviews.review_and_log, reviews.report_text_export, reviews.case_status_upsert,
         jobs.batch_report_run, jobs.batch_report_restart,
     )
-} | {n for n in vars(streams) if n.startswith("stream_")} | {"audit_log_compaction", "draft_narratives"}
+} | {n for n in vars(streams) if n.startswith("stream_")} | {"audit_log_compaction", "draft_narratives", "daily_amount_sketches"}
 
 
 # Jobs that run Spark actions while their DataFrame is being built.
 EAGER_JOBS = {
     "approval_model", "draft_verdict_model", "learned_anomaly_scores", "iterative_outlier_trim",
-    "flagged_ids", "risk_distribution", "repeat_alert_customers",
+    "flagged_ids", "risk_distribution", "repeat_alert_customers", "round_trip_flows", "account_risk_spread",
+    "dense_payment_rings", "customer_name_matches", "alert_attribute_sets",
 }
 
 
