@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm import benchmark_leaks as leaks
-from txnwatch.llm import language, main_text, minhash, personal_data, pieces, recurrent_lm, simhash, site_quality, token_files
+from txnwatch.llm import clusters, divergence, language, licenses, main_text, minhash, personal_data, pieces, recurrent_lm, simhash, site_quality, token_files
 from txnwatch.session import work_dir
 
 
@@ -89,3 +89,18 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def private_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document has personal data."""
     return personal_data.find(read(spark, tables, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding of 64 finite components."""
+    return clusters.cluster(read(spark, tables, "embeddings"))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The license notices of every document."""
+    return licenses.summarize(licenses.find_notices(read(spark, tables, "documents")))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return divergence.divergence(read(spark, tables, "documents"))
