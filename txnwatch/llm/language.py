@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,6 +22,8 @@ from txnwatch.llm.texts import blocks, utf8
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
 MAX_ORDER = 3
+# Bytes or letters that are worked on at once.
+PART = 1 << 20
 MAX_TRAINING_DOCUMENTS = 2000
 # Texts of the languages learned score 0.35 or more; random letters about 0.1.
 MIN_SCORE = 0.2
@@ -31,30 +34,47 @@ def letter_codes() -> np.ndarray:
     """A code per character of the basic plane: the lower-case letter, or 0
     for what isn't a letter."""
     lower = [chr(c).lower() for c in range(0x10000)]
-    return np.array([ord(x[0]) if chr(c).isalpha() and ord(x[0]) < 0x10000 else 0 for c, x in enumerate(lower)], np.uint64)
+    return np.array([ord(x[0]) if chr(c).isalpha() and ord(x[0]) < 0x10000 else 0 for c, x in enumerate(lower)], np.uint16)
 
 
 def letters(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The letter codes of all texts, with one 0 for what is between words and
-    around the text, and the index at which each text begins."""
-    data, ends = utf8(texts)
-    begins = (data & 0xC0) != 0x80
-    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), "<u4")
-    if len(points) != int(begins.sum()):
-        raise ValueError("a text isn't valid UTF-8")
-    at = np.concatenate(([0], np.cumsum(begins)))[ends]
-    # Letters beyond the basic plane share its last codes.
-    found = codes[np.where(points < 0x10000, points, 0)]
-    far = np.flatnonzero(points >= 0x10000)
-    if len(far):
-        found[far] = [0xF000 + ord(c) % 0xFFF if (c := chr(p)).isalpha() else 0 for p in points[far]]
+    around the text, and the index at which each text begins.  The bytes are read
+    in parts, so that a very long text needs little more than its codes."""
+    data, _ = utf8(texts)
+    at = np.concatenate(([0], np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)))
+    found, n, low = np.empty(at[-1], np.uint16), 0, 0
+    while low < len(data):
+        high = min(low + PART, len(data))
+        while high < len(data) and data[high] & 0xC0 == 0x80:
+            high += 1
+        points = np.frombuffer(data[low:high].tobytes().decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+        if n + len(points) > len(found):
+            raise ValueError("a text isn't valid UTF-8")
+        # Letters beyond the basic plane share its last codes.
+        part = codes[np.where(points < 0x10000, points, 0)]
+        far = np.flatnonzero(points >= 0x10000)
+        if len(far):
+            part[far] = [0xF000 + ord(c) % 0xFFF if (c := chr(p)).isalpha() else 0 for p in points[far]]
+        found[n : n + len(part)] = part
+        n, low = n + len(part), high
     found = np.insert(found, at[:-1], 0)
     at = at + np.arange(len(at))
     gap = found == 0
     kept = ~gap
     kept[1:] |= gap[1:] & ~gap[:-1]
     kept[at[:-1]] = True
-    return found[kept], np.concatenate(([0], np.cumsum(kept)))[at]
+    sizes = np.add.reduceat(kept, at[:-1], dtype=np.int64) if len(texts) else []
+    return found[kept], np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+
+def counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and how often each occurs (or its counts' sum)."""
+    order = None if counts is None else np.argsort(keys, kind="stable")
+    keys = np.sort(keys) if order is None else keys[order]
+    cuts = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    sums = np.diff(np.concatenate((cuts, [len(keys)]))) if order is None else np.add.reduceat(counts[order], cuts) if len(cuts) else counts
+    return keys[cuts], sums
 
 
 def top_grams(texts: pa.Array, codes: np.ndarray, size: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,27 +83,29 @@ def top_grams(texts: pa.Array, codes: np.ndarray, size: int | None) -> tuple[np.
     Grams of 1 to 3 letters or word edges; those of equal count rank by gram.
     size: how many of each text, all if None."""
     found, at = letters(texts, codes)
-    text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(at)) << np.uint64(48)
-    grams, key = [], text | found
-    grams.append(key[found > 0])
-    for n in range(1, MAX_ORDER):
-        inside = text[n:] == text[:-n]
-        key = ((key[:-1] & np.uint64(0xFFFFFFFFFFFF)) << np.uint64(16) & np.uint64(0xFFFFFFFFFFFF) | found[n:]) | text[n:]
-        grams.append(key[inside])
-    every = np.sort(np.concatenate(grams))
-    if not len(every):
+    low48, parts = np.uint64(0xFFFFFFFFFFFF), []
+    for begin in range(0, len(found), PART):
+        # The grams that begin in this part may end in the next.
+        letter = found[begin : begin + PART + MAX_ORDER - 1].astype(np.uint64)
+        text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(np.clip(at, begin, begin + len(letter)))) << np.uint64(48)
+        key = text | letter
+        grams = [key[:PART][letter[:PART] > 0]]
+        for n in range(1, min(MAX_ORDER, len(letter))):
+            key = ((key[:-1] & low48) << np.uint64(16) & low48 | letter[n:]) | text[n:]
+            grams.append(key[:PART][(text[n:] == text[:-n])[:PART]])
+        parts.append(counted(np.concatenate(grams)))
+    if not parts:
         return (np.empty(0, np.int64),) * 4
-    cuts = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1])))
-    counts = np.diff(np.concatenate((cuts, [len(every)])))
-    which = (every[cuts] >> np.uint64(48)).astype(np.int64)
+    every, counts = parts[0] if len(parts) == 1 else counted(*map(np.concatenate, zip(*parts)))
+    which = (every >> np.uint64(48)).astype(np.int64)
     if size is not None:
         # Of each text, only grams that reach the count of its size-th can rank.
         several = counts > 1
         rich = np.bincount(which[several], minlength=len(texts)) >= size
         kept = np.flatnonzero(several | ~rich[which])
-        cuts, counts, which = cuts[kept], counts[kept], which[kept]
+        every, counts, which = every[kept], counts[kept], which[kept]
     order = np.argsort((which << 32) - counts, kind="stable")
-    which, counts, gram = which[order], counts[order], (every[cuts] & np.uint64(0xFFFFFFFFFFFF)).astype(np.int64)[order]
+    which, counts, gram = which[order], counts[order], (every & low48).astype(np.int64)[order]
     rank = np.arange(len(which)) - np.searchsorted(which, which)
     kept = slice(None) if size is None else rank < size
     return which[kept], gram[kept], counts[kept], rank[kept]
@@ -100,7 +122,7 @@ def train(labelled: DataFrame, lang: str = "lang", text: str = "text", key: str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = letter_codes()
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", PART)):
             names = block.column("lang").dictionary_encode()
             which, gram, counts, _ = top_grams(block.column("text"), codes, None)
             yield pa.RecordBatch.from_arrays([names.take(pa.array(which)).cast(pa.string()), pa.array(gram), pa.array(counts)], names=["lang", "gram", "n"])
@@ -144,11 +166,12 @@ def identify(docs: DataFrame, profiles: DataFrame, key: str = "doc_id", text: st
     score: 1 minus the distance's share of the largest possible, so 1 for a
     text whose n-grams rank as in the language and 0 for one that has none of
     them.  A null text, or one without a letter, is `und` with score 0.  Of
-    equally near languages the first by name is taken."""
+    equally near languages the first by name is taken.  Repeated rows give
+    repeated rows, an empty table an empty one; without profiles all is `und`."""
     recognize = recognizer(profiles, size)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", PART)):
             lang, score = recognize(block.column("text"))
             yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(lang, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
@@ -161,7 +184,7 @@ def in_known_languages(docs: DataFrame, profiles: DataFrame, text: str = "text",
     recognize = recognizer(profiles, size)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, text)):
+        for block in (b for batch in batches for b in blocks(batch, text, PART)):
             lang, score = recognize(block.column(text))
             yield block.filter(pa.array((lang != UNDETERMINED) & (score >= min_score)))
 
