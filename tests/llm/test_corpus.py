@@ -70,6 +70,17 @@ def test_simhash_groups_equal_brute_force(spark, odd):
     assert simhash.near_duplicates(odd).count() == len(ODD)
 
 
+def test_one_row_of_each_group_stays(spark, odd, nothing):
+    text = " ".join(f"w{k}" for k in range(300))
+    other = " ".join(f"v{k}" for k in range(300))
+    rows = [(3, text), (1, text + " x"), (1, text + " x"), (1, other), (2, other), (4, None), (5, ""), (None, "alone in the world"), (None, "alone in the world")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((first(r.doc_id), r.text) for r in kept if r.text and r.doc_id) in ([((True, 1), other)], [((True, 1), text + " x")], [((True, 1), other), ((True, 1), text + " x")])
+    assert len([r for r in kept if r.doc_id == 4]) == 1 and not [r for r in kept if r.doc_id in (2, 3, 5)] and len([r for r in kept if r.doc_id is None]) == 1
+    assert simhash.one_of_each(odd).columns == odd.columns
+    assert simhash.near_duplicates(nothing).count() == simhash.one_of_each(nothing).count() == 0
+
+
 def test_grid_finds_every_pair_of_three_bits():
     random = np.random.default_rng(1)
     one = random.integers(0, 1 << 63, 300, np.uint64)
@@ -164,6 +175,16 @@ def test_languages_are_told_apart(spark, data_dir, odd, nothing):
     assert language.in_known_languages(odd, profiles).columns == odd.columns
 
 
+def test_long_texts_are_read_in_parts(monkeypatch):
+    texts = pa.array(["Été 日本語 😀 a1b  c " * 40, None, "", "ab cd, ef " * 90, "9"])
+    codes = language.letter_codes()
+    for size in (None, 20):
+        whole = language.top_grams(texts, codes, size)
+        with monkeypatch.context() as m:
+            m.setattr(language, "PART", 7)
+            assert all((a == b).all() for a, b in zip(whole, language.top_grams(texts, codes, size)))
+
+
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}", "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
 
 
@@ -197,6 +218,23 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert got[len(cards)] == "id:22:33" and got[len(cards) + 1] == ""
 
 
+def test_labels_reveal_keys(spark):
+    # Invented keys: those in a labelled place are found, of any shape, a checksum elsewhere isn't.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]
+    texts = [f'word{i} Token = "{k}" and word{i * 7}' for i, k in enumerate(keys)] + ['see token: "Zq-48-11-90-2x" now', f"file x{keys[0][::-1]} or {keys[1][::-1]} is whole"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.spans for r in personal_data.find(docs).orderBy("doc_id").collect()]
+    assert got[:12] == [f"id:{t.index(k)}:{t.index(k) + 40}" for t, k in zip(texts, keys)]
+    assert got[12:] == [f"id:{texts[12].index('Zq')}:{texts[12].index('Zq') + 14}", ""]
+    assert personal_data.masked(docs).where("doc_id = 0").first().text == 'word0 Token = "<id>" and word0'
+
+
+def test_many_matches_are_placed(spark):
+    text = "+4930123456, " * 3000
+    (r,) = personal_data.find(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert r.spans == plain_spans(text) and r.n_phone == 3000
+
+
 def test_edited_benchmark_items_are_found(spark, odd, nothing):
     item = [f"term{k}" for k in range(40)]
     items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, ""), (4, " ".join(f"other{k}" for k in range(20)))], "item_id long, text string")
@@ -253,6 +291,16 @@ def test_language_model_learns_from_every_document(spark):
     assert row.score > 0.2 * row.base_score
 
 
+def test_weights_are_averaged_in_levels(spark, monkeypatch):
+    words_ = ["a", "b", "c", "d"]
+    docs = spark.createDataFrame([(i, " ".join(words_[(i + k) % 4] for k in range(400))) for i in range(50)], "doc_id long, text string")
+    monkeypatch.setattr(recurrent_lm, "TASK_WORDS", 4000)
+    once = [r.score for r in recurrent_lm.score_documents(docs, docs).orderBy("doc_id").collect()]
+    monkeypatch.setattr(recurrent_lm, "AVERAGED_AT_ONCE", 2)
+    levels = [r.score for r in recurrent_lm.score_documents(docs, docs).orderBy("doc_id").collect()]
+    assert np.allclose(once, levels, rtol=0.02)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <header><h1>Site name</h1></header><nav><a href="/">Home, sweet, home</a></nav><div class="cookie-notice">We use cookies, many of them.</div>
 <div id="page"><article><h1>Fish &amp;  chips</h1><p><b>A plain dish,<br>loved by many.<p>Short.</p><ul><li>Cod<li>Salt</ul></article>

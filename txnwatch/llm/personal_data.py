@@ -1,7 +1,7 @@
 """Personal data in texts, by fixed forms and by learned contexts.
 
-Addresses, card and phone numbers are found by their form.  They are the seeds
-of a search for identifiers of unknown form.  The words around seeds are
+Addresses, card and phone numbers are found by their form.  They and long
+hexadecimal keys are the seeds of a search for identifiers of unknown form.  The words around seeds are
 patterns; a pattern is trusted as far as what stands in it is known to be
 personal data.  Identifiers in trusted patterns become known in turn, and lend
 trust to the other patterns they stand in, for a few rounds.
@@ -32,6 +32,9 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 # Words of letters, digits and joining marks with six digits or more.
 IDENTIFIER = r"(?<![A-Za-z0-9._/-])(?=(?:[A-Za-z._/-]*+[0-9]){6})[A-Za-z0-9._/-]++"
 DISCOVERED = "id"
+# Long hexadecimal words are keys more often than not.  They are seeds too, but
+# count as found only in a trusted pattern, as a file's checksum looks the same.
+KEY_SEED = "^[0-9A-Fa-f]{32,}$"
 
 ROUNDS = 3
 # A pattern needs so many known identifiers, and such a part of all in it.
@@ -49,21 +52,34 @@ VALID = {
     DISCOVERED: "true",
 }
 
+NO_SPANS = "cast(array() as array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>)"
+# Matches that are placed at once; the spans of a text are joined from such
+# groups, since an array that grows one by one is copied each time.
+PLACED_AT_ONCE = 512
 # Where the matches lie: each follows the text before it, which `split` gives.
-SPANS = """
-aggregate(
-    transform(found_{kind}, (value, i) -> named_struct('value', value, 'before', gaps_{kind}[i], 'after', gaps_{kind}[i + 1])),
-    named_struct('at', 0, 'spans', cast(array() as array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>)),
-    (acc, x) -> named_struct(
-        'at', acc.at + length(x.before) + length(x.value),
-        'spans', concat(acc.spans, array(named_struct(
-            'kind', '{kind}', 'start', acc.at + length(x.before), 'end', acc.at + length(x.before) + length(x.value), 'value', x.value,
-            'patterns', array(
-                concat(regexp_extract(lower(right(x.before, 80)), '([^ ]+ +[^ ]+) *$', 1), ' _'),
-                concat(regexp_extract(lower(right(x.before, 80)), '([^ ]+) *$', 1), ' _ ', regexp_extract(lower(left(x.after, 80)), '^ *([^ ]+)', 1))
-            ))))),
-    acc -> acc.spans
-)
+# Only whole words make a pattern: the last two before the match, those on both
+# sides, and a label before = or a colon.
+SPANS = f"""
+flatten(aggregate(
+    sequence(0, size(found_{{kind}}) - 1, {PLACED_AT_ONCE}),
+    named_struct('at', 0, 'spans', cast(array() as array<array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>>)),
+    (all, first) -> transform(array(aggregate(
+        transform(slice(found_{{kind}}, first + 1, {PLACED_AT_ONCE}), (value, i) -> named_struct(
+            'value', value, 'gap', length(gaps_{{kind}}[first + i]),
+            'before', right(concat(' ', lower(right(gaps_{{kind}}[first + i], 81))), 81), 'after', left(concat(lower(left(gaps_{{kind}}[first + i + 1], 81)), ' '), 81))),
+        named_struct('at', all.at, 'spans', {NO_SPANS}),
+        (acc, x) -> named_struct(
+            'at', acc.at + x.gap + length(x.value),
+            'spans', concat(acc.spans, array(named_struct(
+                'kind', '{{kind}}', 'start', acc.at + x.gap, 'end', acc.at + x.gap + length(x.value), 'value', x.value,
+                'patterns', array(
+                    concat(regexp_extract(x.before, ' ([^ ]+ +[^ ]+) *$', 1), ' _'),
+                    concat(regexp_extract(x.before, ' ([^ ]+) *$', 1), ' _ ', regexp_extract(x.after, '^ *([^ ]+) ', 1)),
+                    concat(regexp_extract(x.before, ' [^ ]*?([a-z][a-z_-]*)["\\\']? *[=:] *["\\\']?$', 1), ' = _')
+                )))))
+        )), group -> named_struct('at', group.at, 'spans', concat(all.spans, array(group.spans))))[0],
+    all -> all.spans
+))
 """
 
 
@@ -76,9 +92,8 @@ def with_spans(docs: DataFrame, text: str) -> DataFrame:
     found = {f"found_{k}": F.when(F.contains(content, F.lit(NEEDS.get(k, ""))), F.regexp_extract_all(content, F.lit(form), F.lit(0))).otherwise(none) for k, form in forms.items()}
     gaps = {f"gaps_{k}": F.when(F.size(f"found_{k}") > 0, F.split(content, form, -1)).otherwise(none) for k, form in forms.items()}
     spans = {f"spans_{k}": F.expr(f"if(size(found_{k}) = 0, null, filter({SPANS.format(kind=k)}, s -> {VALID[k]}))") for k in forms}
-    empty = "cast(array() as array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>)"
-    base = F.expr("concat(" + ", ".join(f"coalesce(spans_{k}, {empty})" for k in FORMS) + ")")
-    other = F.expr(f"filter(coalesce(spans_{DISCOVERED}, {empty}), s -> not exists(_base, b -> b.start < s.end and s.start < b.end))")
+    base = F.expr("concat(" + ", ".join(f"coalesce(spans_{k}, {NO_SPANS})" for k in FORMS) + ")")
+    other = F.expr(f"filter(coalesce(spans_{DISCOVERED}, {NO_SPANS}), s -> not exists(_base, b -> b.start < s.end and s.start < b.end))")
     rows = docs.withColumns(found).withColumns(gaps).withColumns(spans).withColumn("_base", base).withColumn("_other", other)
     return rows.drop(*found, *gaps, *spans)
 
@@ -87,15 +102,17 @@ def discover(spans: DataFrame) -> DataFrame:
     """The identifiers (value) of unknown form that learned patterns point to.
 
     spans: _base and _other of all documents."""
-    one = lambda c, known: spans.select(F.explode(c).alias("s")).select("s.value", F.explode("s.patterns").alias("pattern"), F.lit(known).alias("known")).where("pattern not like ' %'")
+    own = lambda c, fixed: spans.select(F.explode(c).alias("s")).select("s.value", F.explode("s.patterns").alias("pattern"), F.lit(fixed).alias("fixed"))
     # A pattern needs a word before the identifier.
-    graph = saved(one("_base", 1.0).union(one("_other", 0.0)).groupBy("value", "pattern").agg(F.max("known").alias("known")), "identifiers")
+    pairs = own("_base", True).union(own("_other", False)).where("pattern not like ' %'").groupBy("value", "pattern").agg(F.max("fixed").alias("fixed"))
+    known = (F.col("fixed") | F.col("value").rlike(KEY_SEED)).cast("double")
+    graph = saved(pairs.withColumn("known", known), "identifiers")
     scores = None
     for _ in range(ROUNDS):
         scored = graph if scores is None else graph.join(scores, "value", "left").withColumn("known", F.greatest("known", F.coalesce("score", F.lit(0.0)))).drop("score")
         patterns = scored.groupBy("pattern").agg(F.sum("known").alias("sum"), F.count("*").alias("n")).where(F.col("sum") >= MIN_KNOWN)
         trusted = patterns.select("pattern", (F.col("sum") / (F.col("n") + 1)).alias("trust")).where(F.col("trust") >= MIN_TRUST)
-        scores = graph.where("known = 0").join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("score"))
+        scores = graph.where("not fixed").join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("score"))
     return scores.select("value")
 
 

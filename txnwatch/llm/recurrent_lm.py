@@ -20,13 +20,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.tables import saved
 from txnwatch.llm.texts import blocks, utf8, words
 
-STATE = 32
+STATE, EMBEDDING = 32, 16
+# A larger score counts as this one, so that its exponential is finite.
+LARGEST_SCORE = 60
 FREQUENT_WORDS = 2025  # 45 classes of 45
 CLASS_WORDS = 45
 ENDINGS = 60
@@ -35,9 +38,9 @@ HELD_WORDS = 1 << 17
 # Words that one task learns from between two averages, and in one row at most.
 TASK_WORDS = 1 << 21
 ROW_WORDS = 1 << 16
-# Parts in which weights are averaged.
-WEIGHT_PARTS = 64
-WINDOW, STREAMS, EPOCHS, RATE = 16, 64, 2, 0.05
+# Parts in which weights are averaged, and tasks whose weights meet in one group.
+WEIGHT_PARTS, AVERAGED_AT_ONCE = 64, 256
+WINDOW, STREAMS, EPOCHS, RATE = 16, 256, 1, 0.1
 SCORED_AT_ONCE = 1 << 20
 
 
@@ -81,7 +84,10 @@ class Vocabulary:
 
 
 class Network:
-    """Gated recurrent units with a class-factored softmax."""
+    """Gated recurrent units with a class-factored softmax.
+
+    A token's own weights are few (its embedding).  Biases are the weights of a
+    last input that is always 1."""
 
     def __init__(self, vocabulary: Vocabulary, shares: np.ndarray):
         """shares: each token's part of all training tokens."""
@@ -89,69 +95,71 @@ class Network:
         self.frequent, self.groups = v.frequent, v.blocks
         self.kinds = v.classes(np.arange(v.size))
         by_class = np.bincount(self.kinds, shares, self.groups + 2 + len(v.endings))
-        draw = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
+        draw = lambda scale, *shape: (random.standard_normal(shape) * scale).astype(np.float32)
         inner = np.full(self.groups * CLASS_WORDS, 1e-9)
         inner[: v.frequent] = shares[1 : v.frequent + 1]
         self.weights = {
-            "input": draw(v.size, 3 * STATE),
-            "state": draw(STATE, 3 * STATE),
-            "class": draw(STATE, len(by_class)),
-            "class_bias": np.log(by_class + 1e-9).astype(np.float32),
-            "word": draw(self.groups, STATE, CLASS_WORDS),
-            "word_bias": np.log(inner + 1e-9).reshape(-1, CLASS_WORDS).astype(np.float32),
+            "embedding": draw(0.3, v.size, EMBEDDING),
+            "input": draw(0.3, EMBEDDING, 3 * STATE),
+            "state": draw(0.1, STATE, 3 * STATE),
+            "class": np.vstack((draw(0.1, STATE, len(by_class)), np.log(by_class + 1e-9)[None])).astype(np.float32),
+            "word": np.concatenate((draw(0.1, self.groups, STATE, CLASS_WORDS), np.log(inner + 1e-9).reshape(-1, 1, CLASS_WORDS)), axis=1).astype(np.float32),
         }
         # Sums of squared slopes, which slow down the learning of each weight.
         self.squares = {k: np.full_like(x, 1e-6) for k, x in self.weights.items()}
 
-    def step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        x, h = self.weights["input"][token], state @ self.weights["state"]
-        gates = sigmoid(x[:, : 2 * STATE] + h[:, : 2 * STATE])
+    def step(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The states after one more token.  read: its part of all gates."""
+        h = state @ self.weights["state"]
+        gates = sigmoid(read[:, : 2 * STATE] + h[:, : 2 * STATE])
         reset, keep = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(x[:, 2 * STATE :] + reset * h[:, 2 * STATE :])
-        return new + keep * (state - new), (token, state, h, reset, keep, new)
+        new = np.tanh(read[:, 2 * STATE :] + reset * h[:, 2 * STATE :])
+        return new + keep * (state - new), (state, h[:, 2 * STATE :], gates, new)
 
     def predict(self, states: np.ndarray, token: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """The natural log of the probability of each next token (of its class,
-        if it is rare), and with grads the loss's slope by the states."""
-        w, kind, rows = self.weights, self.kinds[token], np.arange(len(token))
-        scores = states @ w["class"] + w["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
+        if it is rare), and with grads the loss's slope by the states.
+        states: with a last column of ones."""
+        w, kind = self.weights, self.kinds[token]
+        # In order of class, so that each class's words are one slice.
+        order = np.argsort(kind, kind="stable")
+        states, token, kind, rows = states[order], token[order], kind[order], np.arange(len(token))
+        scores = states @ w["class"]
         chosen = scores[rows, kind]
-        np.exp(scores, out=scores)
+        np.exp(np.minimum(scores, LARGEST_SCORE, out=scores), out=scores)
         total = scores.sum(axis=1)
-        out, slope = chosen - np.log(total), None
+        logs, slope = chosen - np.log(total), None
         if grads is not None:
-            scores /= total[:, None]
+            scores *= (1 / total)[:, None]
             scores[rows, kind] -= 1
             grads["class"] += states.T @ scores
-            grads["class_bias"] += scores.sum(axis=0)
-            slope = scores @ w["class"].T
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(1, self.groups + 2))
-        i = order[cuts[0] : cuts[-1]]
-        if not len(i):
-            return out, slope
-        cuts -= cuts[0]
-        groups = [(g, slice(cuts[g], cuts[g + 1])) for g in np.flatnonzero(np.diff(cuts)).tolist()]
-        own, group, rows = states[i], kind[i] - 1, rows[: len(i)]
-        inside, place = w["word_bias"][group], token[i] - 1 - group * CLASS_WORDS
-        for g, x in groups:
-            inside[x] += own[x] @ w["word"][g]
-        inside -= inside.max(axis=1, keepdims=True)
-        chosen = inside[rows, place]
-        np.exp(inside, out=inside)
-        total = inside.sum(axis=1)
-        out[i] += chosen - np.log(total)
-        if grads is not None:
-            inside /= total[:, None]
-            inside[rows, place] -= 1
-            back = np.empty_like(own)
-            for g, x in groups:
-                grads["word"][g] += own[x].T @ inside[x]
-                back[x] = inside[x] @ w["word"][g].T
-            grads["word_bias"][[g for g, _ in groups]] += np.add.reduceat(inside, [x.start for _, x in groups])
-            slope[i] += back
-        return out, slope
+            slope = scores @ w["class"][:-1].T
+        cuts = np.searchsorted(kind, np.arange(1, self.groups + 2)).tolist()
+        low, high = cuts[0], cuts[-1]
+        if high > low:
+            inside = np.empty((high - low, CLASS_WORDS), np.float32)
+            groups = [(g, a, b) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            for g, a, b in groups:
+                np.matmul(states[a:b], w["word"][g], out=inside[a - low : b - low])
+            rows, place = rows[: high - low], token[low:high] - 1 - (kind[low:high] - 1) * CLASS_WORDS
+            chosen = inside[rows, place]
+            np.exp(np.minimum(inside, LARGEST_SCORE, out=inside), out=inside)
+            total = inside.sum(axis=1)
+            logs[low:high] += chosen - np.log(total)
+            if grads is not None:
+                inside *= (1 / total)[:, None]
+                inside[rows, place] -= 1
+                for g, a, b in groups:
+                    part = inside[a - low : b - low]
+                    grads["word"][g] += states[a:b].T @ part
+                    slope[a:b] += part @ w["word"][g, :-1].T
+        out = np.empty_like(logs)
+        out[order] = logs
+        if grads is None:
+            return out, None
+        back = np.empty_like(slope)
+        back[order] = slope
+        return out, back
 
     def learn(self, tokens: np.ndarray) -> None:
         """Learn once from texts that follow each other, each with its end (0)."""
@@ -161,47 +169,54 @@ class Network:
         # The last stream is filled up with ends.
         lines = np.pad(tokens, (0, -len(tokens) % streams)).reshape(streams, -1).T
         before = np.concatenate((np.zeros((1, streams), lines.dtype), lines[:-1]))
-        state = np.zeros((streams, STATE), np.float32)
+        state, w = np.zeros((streams, STATE), np.float32), self.weights
         for at in range(0, len(lines), WINDOW):
-            grads = {k: np.zeros_like(x) for k, x in self.weights.items() if k != "input"}
-            steps, states = [], []
-            for token in before[at : at + WINDOW]:
-                state, kept = self.step(token, np.where(token[:, None] == 0, np.float32(0), state))
+            grads = {k: np.zeros_like(w[k]) for k in ("class", "word")}
+            token = before[at : at + WINDOW]
+            embedded = w["embedding"][token.ravel()]
+            read = (embedded @ w["input"]).reshape(*token.shape, 3 * STATE)
+            going = (token != 0).astype(np.float32)[:, :, None]
+            steps, states = [], np.ones((*token.shape, STATE + 1), np.float32)
+            for t in range(len(token)):
+                state, kept = self.step(read[t], state * going[t])
                 steps.append(kept)
-                states.append(state)
-            _, slope = self.predict(np.concatenate(states), lines[at : at + WINDOW].ravel(), grads)
-            read, grads["input"] = self.back(steps, slope.reshape(len(steps), streams, STATE), grads)
+                states[t, :, :-1] = state
+            _, slope = self.predict(states.reshape(-1, STATE + 1), lines[at : at + WINDOW].ravel(), grads)
+            seen = self.back(steps, going, slope.reshape(*token.shape, STATE), token.ravel(), embedded, grads)
             for k, g in grads.items():
-                # Of the input weights, those of the words just read change.
-                rows = read if k == "input" else slice(None)
+                # Of the embeddings, those of the words just read change.
+                rows = seen if k == "embedding" else slice(None)
                 g /= streams
-                self.squares[k][rows] += g * g
-                self.weights[k][rows] -= RATE * g / np.sqrt(self.squares[k][rows])
+                squares = self.squares[k][rows] + g * g
+                self.squares[k][rows] = squares
+                w[k][rows] -= RATE * g / np.sqrt(squares)
 
-    def back(self, steps: list[tuple], slopes: np.ndarray, grads: dict) -> tuple[np.ndarray, np.ndarray]:
+    def back(self, steps: list[tuple], going: np.ndarray, slopes: np.ndarray, token: np.ndarray, embedded: np.ndarray, grads: dict) -> np.ndarray:
         """Carry slopes back through the steps of one window.  Returns the
-        tokens read and the slopes by their input weights."""
-        token, state, h, reset, keep, new = (np.stack(x) for x in zip(*steps))
-        by_new = (1 - keep) * (1 - new * new)
-        by_reset = h[:, :, 2 * STATE :] * reset * (1 - reset)
-        by_keep = (state - new) * keep * (1 - keep)
-        going = (token != 0).astype(np.float32)[:, :, None]
-        inputs, backs = np.empty_like(h), np.empty_like(h)
+        tokens read, whose embeddings' slopes are in grads."""
+        inputs, backs = (np.empty((*slopes.shape[:2], 3 * STATE), np.float32) for _ in range(2))
         later, weights = np.zeros_like(slopes[0]), self.weights["state"].T
         for t in range(len(steps) - 1, -1, -1):
+            state, h, gates, new = steps[t]
+            reset, keep = gates[:, :STATE], gates[:, STATE:]
             slope = slopes[t] + later
-            inner = slope * by_new[t]
+            inner = slope * (1 - keep) * (1 - new * new)
             inputs[t, :, 2 * STATE :] = inner
-            backs[t, :, :STATE] = inner * by_reset[t]
-            backs[t, :, STATE : 2 * STATE] = slope * by_keep[t]
-            backs[t, :, 2 * STATE :] = inner * reset[t]
-            later = (slope * keep[t] + backs[t] @ weights) * going[t]
+            both = backs[t, :, : 2 * STATE]
+            both[:, :STATE], both[:, STATE:] = inner * h, slope * (state - new)
+            both *= gates * (1 - gates)
+            backs[t, :, 2 * STATE :] = inner * reset
+            later = (slope * keep + backs[t] @ weights) * going[t]
         inputs[:, :, : 2 * STATE] = backs[:, :, : 2 * STATE]
-        grads["state"] += state.reshape(-1, STATE).T @ backs.reshape(-1, 3 * STATE)
-        token = token.ravel()
+        inputs = inputs.reshape(-1, 3 * STATE)
+        grads["state"] = np.concatenate([x[0] for x in steps]).T @ backs.reshape(-1, 3 * STATE)
+        grads["input"] = embedded.T @ inputs
+        by_token = inputs @ self.weights["input"].T
         order = np.argsort(token, kind="stable")
-        read, first = np.unique(token[order], return_index=True)
-        return read, np.add.reduceat(inputs.reshape(-1, 3 * STATE)[order], first)
+        token = token[order]
+        first = np.flatnonzero(np.diff(token, prepend=-1))
+        grads["embedding"] = np.add.reduceat(by_token[order], first)
+        return token[first]
 
     def packed(self) -> np.ndarray:
         """All that learning changes, as one array."""
@@ -221,16 +236,19 @@ class Network:
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = first[:-1][order], lengths[order]
         out, state = np.zeros(len(order)), np.zeros((len(order), STATE), np.float32)
+        read = self.weights["embedding"] @ self.weights["input"]
         token = np.zeros(len(order), np.int64)
         held, size = [], 0
         active = len(order) - np.searchsorted(lengths[::-1], np.arange(int(lengths.max(initial=0))), side="right")
         for t, n in enumerate(active.tolist()):
-            state, _ = self.step(token[:n], state[:n])
+            state, _ = self.step(read[token[:n]], state[:n])
             token = tokens[starts[:n] + t]
             held.append((state, token))
             size += n
             if size >= 1 << 13 or t == len(active) - 1:
-                states, next_ = (np.concatenate(x) for x in zip(*held))
+                next_ = np.concatenate([x for _, x in held])
+                states = np.ones((size, STATE + 1), np.float32)
+                np.concatenate([x for x, _ in held], out=states[:, :-1])
                 rows = np.concatenate([np.arange(len(x)) for _, x in held])
                 out += np.bincount(rows, self.predict(states, next_)[0], len(out))
                 held, size = [], 0
@@ -269,7 +287,8 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
 
 def learn_weights(network: Network, lines: DataFrame, words: int) -> None:
     """Learn from all rows of `lines` (tokens as 16-bit numbers), `words` in
-    all, EPOCHS times.  The driver gets one set of weights a pass."""
+    all, EPOCHS times.  Weights are averaged in levels, AVERAGED_AT_ONCE at a
+    time; the driver gets one set of weights a pass."""
     tasks = -(-words // TASK_WORDS)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,17 +299,25 @@ def learn_weights(network: Network, lines: DataFrame, words: int) -> None:
         tokens = np.frombuffer(b"".join(rows), np.int16).astype(np.int64)
         network.learn(tokens)
         parts = [x.tobytes() for x in np.array_split(network.packed(), WEIGHT_PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([len(tokens)] * WEIGHT_PARTS, pa.int64()), pa.array(parts, pa.binary())], names=["part", "n", "weights"])
+        task = [TaskContext.get().partitionId()] * WEIGHT_PARTS
+        yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array(task, pa.int64()), pa.array([len(tokens)] * WEIGHT_PARTS, pa.int64()), pa.array(parts, pa.binary())], names=["part", "task", "n", "weights"])
 
     def average(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("n", "ascending"), ("weights", "ascending")])
+        rows = rows.sort_by("task")
         n = rows["n"].to_numpy().astype(float)
         total = sum(k * np.frombuffer(x.as_py(), np.float32) for k, x in zip(n, rows["weights"]))
-        return pa.table({"part": rows["part"][:1], "weights": pa.array([(total / n.sum()).astype(np.float32).tobytes()], pa.binary())})
+        one = {"part": rows["part"][:1], "task": pa.array([rows["task"][0].as_py() // AVERAGED_AT_ONCE]), "n": pa.array([int(n.sum())])}
+        return pa.table(one | {"weights": pa.array([(total / n.sum()).astype(np.float32).tobytes()], pa.binary())})
 
+    schema = "part int, task long, n long, weights binary"
     for _ in range(EPOCHS if tasks else 0):
-        learned = lines.repartition(tasks).mapInArrow(learn, "part int, n long, weights binary")
-        parts = learned.groupBy("part").applyInArrow(average, "part int, weights binary").collect()
+        learned, left = lines.repartition(tasks).mapInArrow(learn, schema), tasks
+        while True:
+            learned = learned.groupBy("part", F.floor(F.col("task") / AVERAGED_AT_ONCE)).applyInArrow(average, schema)
+            left = -(-left // AVERAGED_AT_ONCE)
+            if left == 1:
+                break
+        parts = learned.select("part", "weights").collect()
         network.unpack(np.frombuffer(b"".join(r["weights"] for r in sorted(parts, key=lambda r: r["part"])), np.float32))
 
 

@@ -62,13 +62,16 @@ def text_fingerprints(texts: pa.Array, length: int = SHINGLE_WORDS) -> np.ndarra
 
 
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a signed integer) of every document."""
+    """doc_id, hash (of the text) and fingerprint (its 64 bits as a signed
+    integer) of every document."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (b for batch in batches for b in blocks(batch, "text")):
-            yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(text_fingerprints(block.column("text"), length).view(np.int64))], names=["doc_id", "fingerprint"])
+            found = pa.array(text_fingerprints(block.column("text"), length).view(np.int64))
+            yield pa.RecordBatch.from_arrays([block.column("key"), block.column("hash"), found], names=["doc_id", "hash", "fingerprint"])
 
-    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(of, "doc_id long, fingerprint long")
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    return rows.mapInArrow(of, "doc_id long, hash long, fingerprint long")
 
 
 def grid_cells(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,24 +167,44 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.repartition("cell", "chunks").sortWithinPartitions("cell", "chunks").mapInArrow(compare, "a long, b long")
 
 
+def grouped(docs: DataFrame, key: str, text: str, length: int, max_bits: int) -> DataFrame:
+    """doc_id, hash, fingerprint and component_id of every document."""
+    each = saved(fingerprints(docs, key, text, length), "simhash")
+    distinct = saved(each.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")), "simhash-distinct")
+    groups = components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    linked = groups.join(distinct, "fingerprint")
+    named = linked.join(linked.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("fingerprint", "component_id")
+    joined = distinct.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "least").alias("component_id"), "copies")
+    # A fingerprint of over a thousandth of all rows, of which there can't be a thousand, is looked up where its rows are.
+    every = distinct.select(F.sum("copies")).scalar()
+    often = F.col("copies") * 1000 > every
+    known = saved(joined, "simhash-groups")
+    common = F.broadcast(known.where(often).select("fingerprint", "component_id"))
+    rest = each.join(common, "fingerprint", "left_anti").join(known.where(~often).drop("copies"), "fingerprint")
+    return each.join(common, "fingerprint").unionByName(rest)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints differ in at most max_bits bits, or
     are joined by a chain of such.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id of the group.  Texts without words (and null ones) have the
-    fingerprint zero and are linked like any other.  Repeated rows stay."""
-    each = saved(fingerprints(docs, key, text, length), "simhash")
-    distinct = saved(each.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash-distinct")
-    groups = components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = groups.join(distinct, "fingerprint")
-    named = grouped.join(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("fingerprint", "component_id")
-    joined = distinct.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "least").alias("component_id"))
-    return each.join(joined, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    fingerprint zero and are linked like any other.  Repeated rows stay; an empty
+    table gives an empty one."""
+    found = grouped(docs, key, text, length, max_bits)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near-duplicates: of each group, the rows of its
-    smallest id stay."""
-    chosen = near_duplicates(docs, key, text).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(chosen, docs[key].eqNullSafe(F.col("_chosen")), "left_semi")
+    """The documents without near-duplicates: of each group one row stays, with
+    the group's smallest id.  If rows repeat that id, it is one of them."""
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    own = grouped(docs, key, text, SHINGLE_WORDS, MAX_BITS).where(first).groupBy("component_id", "hash").agg(F.count("*").alias("n"))
+    chosen = own.groupBy(F.col("component_id").alias("_id")).agg(F.min(F.struct("hash", "n")).alias("c")).select("_id", F.col("c.hash").alias("_hash"), F.col("c.n").alias("_n"))
+    chosen = saved(chosen, "chosen")
+    rows = docs.withColumns({"_own": F.col(key).cast("long"), "_text": F.xxhash64(text)})
+    same = F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+    single = rows.join(chosen.where("_n = 1"), same, "left_semi")
+    repeated = rows.join(chosen.where("_n > 1"), same, "left_semi").dropDuplicates(["_own", "_text"])
+    return single.union(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
