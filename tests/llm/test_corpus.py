@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -338,6 +339,35 @@ def test_wrappers_named_like_notices_keep_their_article(page):
     assert main_text.main_text(f"<body>{page % SIX}</body>").split("\n") == SIX_LINES
 
 
+@pytest.mark.parametrize("page,more", [
+    ('<article>%s<h2 id="social-impact">Impact</h2><h2 id="related-work">Work</h2></article>', ["Impact", "Work"]),
+    ('<article>%s<div class="related-work"><p>Earlier work, at length.</p></div><p class="social">Social matters.</p></article>', ["Earlier work, at length.", "Social matters."]),
+    ('<article>%s<div class="related"><a href="/">More, of, this</a></div><div class="ad-slot">Buy, now</div><div id="comments"><p>First!</p></div></article>', []),
+    ("<article>%s</article><article>A short one.</article>", ["A short one."]),
+    ("<article>%s</article><article><a href='/'>A teaser, for another page</a></article>", []),
+])
+def test_names_within_an_article(page, more):
+    assert main_text.main_text(f"<body>{page % SIX}</body>").split("\n") == [*SIX_LINES, *more]
+
+
+def test_article_of_one_link():
+    assert main_text.main_text("<body><nav>Home</nav><article><p><a href='/x'>Read it there</a></p></article></body>") == "Read it there"
+
+
+def test_deep_pages_take_linear_time():
+    start = time.perf_counter()
+    assert main_text.main_text("<div>x" * 8000).count("\n") == 7999
+    main_text.main_text("<div>x" * 8000 + "</section>" * 8000)
+    assert time.perf_counter() - start < 2
+
+
+def test_odd_page_tables(spark):
+    rows = [(1, "u", PAGE, "t"), (1, "u", PAGE, "t"), (None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert sorted(r.n_chars for r in main_text.extract(pages).collect())[0] == 0 and main_text.extract(pages).count() == 3
+    assert main_text.extract(pages.limit(0)).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, data_dir, odd):
     from pyspark.sql import functions as F
 

@@ -9,6 +9,7 @@ links; outside an article or main element, only what scores well does.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,11 +23,16 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table the
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never part of an article.
 APART = frozenset("head title script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
-# Words in an element's class, id or role that tell the same, as a form does,
-# unless the element is wrapped around the article.
+# Names in an element's class, id or role that tell the same, as a form does,
+# unless the element is wrapped around the article.  Those of the second list
+# also stand for ordinary words, so within an article they need links to count.
 APART_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related replies respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts comment comments complementary contentinfo cookie cookies consent disqus modal newsletter popup promo promotion replies respond signup sponsor sponsored subscribe".split()
 )
+DOUBTFUL_NAMES = frozenset("banner breadcrumb breadcrumbs footer masthead menu nav navbar navigation notice related share sharing sidebar skip social toolbar widget".split())
+# What such names are combined with; `related-work` or `ad-hoc` are no such names.
+NAME_PARTS = frozenset("area articles bar block bottom box button buttons container content form inner item items left link links list main page post posts reader right section site slot thread to top unit user wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NEIGHBOUR_SHARE = 0.2
 NEIGHBOUR_POINTS = 10
 MOST_LINKED = 0.5
@@ -35,12 +41,25 @@ MOST_LINKED = 0.5
 class Element:
     __slots__ = ("tag", "parent", "parts", "apart", "named", "points", "size", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, apart: bool, named: bool = False):
+    def __init__(self, tag: str, parent: Element | None, apart: bool, named: str = ""):
         self.tag, self.parent, self.apart, self.named = tag, parent, apart, named
         self.parts: list[Element | str] = []
         self.points, self.size, self.linked = 0.0, 0, 0
 
 
+def telling_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """`apart` or `doubtful` if a class, id or role says that an element isn't
+    part of an article, else nothing.  Headings often carry their text as id."""
+    found = ""
+    for name in () if tag in HEADINGS else (x for k, v in attrs if k in ("class", "id", "role") and v for x in v.lower().split()):
+        parts = set(re.split("[_-]+", name)) - {""}
+        if parts <= APART_NAMES | DOUBTFUL_NAMES | NAME_PARTS:
+            if parts & APART_NAMES:
+                return "apart"
+            found = "doubtful" if parts & DOUBTFUL_NAMES else found
+    return found
+
+
 class Tree(HTMLParser):
     """Elements of a page; text and elements that stand apart are left out."""
 
@@ -48,6 +67,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None, False)
         self.doubtful: list[Element] = []  # apart by name or as a form
+        self.opened: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -57,20 +77,14 @@ class Tree(HTMLParser):
         if tag in VOID:
             self.open.parts.append(Element(tag, self.open, False))
             return
-        names = {x for k, v in attrs if k in ("class", "id", "role") and v for x in re.split(r"[\s_-]+", v.lower())}
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        apart = self.open.apart or tag in APART or hidden or (tag == "header" and not self.inside("article", "main"))
-        new = Element(tag, self.open, apart, bool(names & APART_NAMES))
+        apart = self.open.apart or tag in APART or hidden or (tag == "header" and not self.opened["article"] + self.opened["main"])
+        new = Element(tag, self.open, apart, telling_name(tag, attrs))
         if not apart and (tag == "form" or (new.named and tag not in ("html", "body", "article", "main"))):
             self.doubtful.append(new)
         self.open.parts.append(new)
         self.open = new
-
-    def inside(self, *tags: str) -> bool:
-        at: Element | None = self.open
-        while at and at.tag not in tags:
-            at = at.parent
-        return at is not None
+        self.opened[tag] += 1
 
     def end_paragraph(self) -> None:
         self.leave("p", CONTAINERS)
@@ -80,13 +94,16 @@ class Tree(HTMLParser):
 
     def leave(self, tag: str, within: tuple[str, ...] | frozenset[str] = ()) -> None:
         """Close the innermost open `tag`, and all in it, unless one of `within` is nearer."""
-        at: Element | None = self.open
+        at: Element | None = self.open if self.opened[tag] else None
         while at and at.tag != tag:
             if at.tag in within:
                 return
             at = at.parent
-        if at and at.parent:
-            self.open = at.parent
+        while at and at.parent:
+            self.opened[self.open.tag] -= 1
+            self.open, last = self.open.parent, self.open
+            if last is at:
+                return
 
     def handle_endtag(self, tag: str) -> None:
         self.leave(tag, () if tag in CONTAINERS or tag in APART or tag == "form" else CONTAINERS | APART | {"form"})
@@ -136,33 +153,53 @@ def line_points(line: str, linked: int) -> float:
     return (1 + line.count(",") + min(len(line) / 100, 3)) * (1 - min(linked / len(line), 1))
 
 
+def measure(root: Element, share: float) -> list[Element]:
+    """Sum up the points, characters and linked characters of all elements.
+    Each container passes `share` of its points on.  Returns the elements, each
+    after the one around it."""
+    order = [root]
+    for x in order:
+        x.points, x.size, x.linked = 0.0, 0, 0
+        order.extend(part for part in x.parts if isinstance(part, Element) and not part.apart)
+    for block, line, linked in lines_of(root):
+        block.points += line_points(line, linked)
+        block.size += len(line)
+        block.linked += linked
+    for x in reversed(order[1:]):
+        x.parent.points += x.points * (share if x.tag in CONTAINERS else 1)
+        x.parent.size += x.size
+        x.parent.linked += x.linked
+    return order
+
+
 def drop_doubtful(tree: Tree) -> None:
     """Set elements apart by their name or as forms, but for those around the
     page's article: its chief article or main element, if no more text stands
-    free of such elements, or without one, most of the page's points."""
+    free of such elements, or without one, most of the page's points.  In the
+    chief article a doubtful name counts only for what is mostly links."""
+    order = measure(tree.root, 1)
     doubtful = {id(x) for x in tree.doubtful}
-    held: dict[int, float] = {}
-    articles: dict[int, Element] = {}
-    free = total = 0.0
-    for block, line, linked in lines_of(tree.root):
-        points, inside = line_points(line, linked), False
-        at: Element | None = block
-        while at:
-            held[id(at)] = held.get(id(at), 0.0) + points
-            inside = inside or id(at) in doubtful
-            if at.tag in ("article", "main") and not at.named:
-                articles[id(at)] = at
-            at = at.parent
-        total += points
-        free += 0 if inside else points
-    around = set()
-    at = max(articles.values(), key=lambda x: held[id(x)], default=None)
-    if at and held[id(at)] >= free:
+    articles = [x for x in order if x.tag in ("article", "main") and not x.named and x.size]
+    # Points outside all doubtful elements: those of the outermost ones are taken off.
+    under, free = set(), tree.root.points
+    for x in order:
+        if id(x.parent) in under or id(x) in doubtful:
+            free -= 0 if id(x.parent) in under else x.points
+            under.add(id(x))
+    around, within = set(), set()
+    chief = at = max(articles, key=lambda x: x.points, default=None)
+    if chief and chief.points >= free:
         while at:
             around.add(id(at))
             at = at.parent
+        for x in order:
+            if x is chief or id(x.parent) in within:
+                within.add(id(x))
     for x in tree.doubtful:
-        x.apart = id(x) not in around and (bool(articles) or held.get(id(x), 0.0) <= total / 2)
+        if id(x) in within and x.named == "doubtful" and x.tag != "form":
+            x.apart = x.linked > MOST_LINKED * x.size
+        else:
+            x.apart = id(x) not in around and (bool(articles) or x.points <= tree.root.points / 2)
 
 
 def main_text(html: str | None) -> str:
@@ -175,25 +212,15 @@ def main_text(html: str | None) -> str:
     tree.finish()
     if tree.doubtful:
         drop_doubtful(tree)
-    scored: dict[int, Element] = {}
-    for block, line, linked in lines_of(tree.root):
-        points = line_points(line, linked)
-        holder: Element | None = block
-        share = 1.0
-        while holder:
-            if holder.tag in CONTAINERS:
-                holder.points += points * share
-                scored[id(holder)] = holder
-                share /= 2
-            holder.size += len(line)
-            holder.linked += linked
-            holder = holder.parent
-    if not scored:
-        return ""
+    order = measure(tree.root, 0.5)
+    scored = [x for x in order if x.tag in CONTAINERS and x.size]
     worth = lambda x: x.points * (1 - min(x.linked / max(x.size, 1), 1))
-    best = max(scored.values(), key=worth)
-    if not worth(best):
-        return ""
+    best = max(scored, key=worth, default=None)
+    if not best or not worth(best):
+        # An article may be all links.
+        best = max((x for x in scored if x.tag in ("article", "main") and not x.named), key=lambda x: x.size, default=None)
+        if not best:
+            return ""
     # The outermost article or main element around the best, if there is one.
     own, at = None, best
     while at:
@@ -212,13 +239,14 @@ def main_text(html: str | None) -> str:
     kept = [top]
     if own and own.parent:
         least = max(NEIGHBOUR_POINTS, worth(best) * NEIGHBOUR_SHARE)
-        kept = [x for x in own.parent.parts if isinstance(x, Element) and not x.apart and (x is own or x.tag == "h1" or (x.tag in CONTAINERS and worth(x) >= least))]
+        other = lambda x: x.tag == own.tag and not x.named and x.linked <= MOST_LINKED * x.size
+        kept = [x for x in own.parent.parts if isinstance(x, Element) and not x.apart and (x is own or x.tag == "h1" or (x.tag in CONTAINERS and worth(x) >= least) or other(x))]
     return "\n".join(line for x in kept for block, line, linked in lines_of(x) if id(block) not in around or linked <= MOST_LINKED * len(line))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page.  A null page
-    has an empty text; repeated rows stay."""
+    has an empty text; repeated rows stay, and an empty table gives an empty one."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
