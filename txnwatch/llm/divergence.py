@@ -122,7 +122,10 @@ def divergence(docs: DataFrame, group: str = "lang", part: str = "source", text:
     Repeated rows all count.  A group of one part has no pairs."""
     counts = saved(term_counts(docs, text, group, part), "term-counts")
     by_term = counts.groupBy("group", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("group_n")).where(F.col("docs") >= min_docs).drop("docs")
-    by_term = saved(by_term, "kept-terms")
+    by_term = saved(by_term.withColumn("band", F.floor(F.log2("group_n")).cast("int")), "kept-terms")
+    # Terms of like frequency share a block, which then has few levels.
+    bands = by_term.groupBy("group", "band").agg(F.ceil(F.count("*") / BLOCK_TERMS).alias("blocks"))
+    by_term = by_term.join(bands, ["group", "band"]).withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks"))).drop("blocks")
     kept = saved(counts.drop("docs").join(by_term, ["group", "term"]), "kept-counts")
     sizes = by_term.groupBy("group").agg(F.count("*").alias("terms"), F.sum("group_n").alias("group_total"))
     parts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((group, "group"), (part, "part"))]).distinct()
@@ -130,12 +133,8 @@ def divergence(docs: DataFrame, group: str = "lang", part: str = "source", text:
     smooth = PRIOR * F.coalesce("terms", F.lit(0))
     parts = saved(parts.select("group", "part", (F.coalesce("n", F.lit(0)) + smooth).alias("total"), (F.coalesce("group_total", F.lit(0)) + smooth).alias("group_total"), F.coalesce("terms", F.lit(0)).alias("terms")), "parts")
 
-    # Terms of like frequency share a block, which then has few levels.
-    band = F.floor(F.log2("group_n")).cast("int")
-    bands = by_term.groupBy("group", band.alias("band")).agg(F.ceil(F.count("*") / BLOCK_TERMS).alias("blocks"))
-    numbered = kept.withColumn("band", band).join(bands, ["group", "band"]).withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks")))
     every = bands.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).join(parts, "group")
-    cells = numbered.select("group", "band", "block", "part", "term", "n", F.lit(0).cast("long").alias("total"))
+    cells = kept.select("group", "band", "block", "part", "term", "n", F.lit(0).cast("long").alias("total"))
     cells = cells.union(every.select("group", "band", "block", "part", F.lit(None).cast("string"), F.lit(0).cast("long"), "total"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
