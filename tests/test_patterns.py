@@ -9,7 +9,7 @@ import time
 import pytest
 
 from txnwatch.operators.inference import generate
-from txnwatch.plans import drafts, jobs, patterns, reviews
+from txnwatch.plans import drafts, jobs, networks, patterns, reviews
 from txnwatch.plans.alerts import risk_scoring
 from txnwatch.session import checkpoint_root
 from txnwatch.sources.csv import read_transactions_csv
@@ -104,6 +104,21 @@ def test_drafts_and_logs_use_the_latest_kept_version(spark, tmp_path):
     assert '"receiver_account":"R1"' in prompts["901"]
 
 
+def test_large_payments_after_months_of_silence(spark, tmp_path):
+    rows = [transfer(i, "C", 100 + i, 150, receiver=f"busy{i}")[:4] + (f"s{i}",) + transfer(i, "C", 1, 150, receiver=f"busy{i}")[5:] for i in range(30)]
+    rows += [transfer(100, "C", 5, 0, receiver="A "), transfer(101, "C", 9000, 90, receiver="A"), transfer(101, "C", 9000, 90, receiver="A"), transfer(102, "C", 9000, 91, receiver="A")]
+    wires = [(f"W{i}", "n", "2025-03-01", "5", "USD", "Oslo") for i in range(20)] + [("W99", "n", "10/08/2025", "900", "USD", "Oslo")]
+    booked = [(i, f"p{i}", None, f"q{i}", None, 500, START) for i in range(20)] + [(99, "A", None, "q1", None, 90000, START + dt.timedelta(days=200, hours=3)), (98, "new", None, "NA", None, 90000, START)]
+    folder = write_feed(spark, tmp_path, rows, wire_payments=wires, remittances=[], account_payments=booked)
+    links = [(1, "W0", "B"), (2, "W99", "X"), (3, "W99", "B")]
+    spark.createDataFrame(links, "instruction_id long, payment_id string, receiver_account string").write.parquet(f"{folder}/payment_receivers.parquet")
+    got = {(r.account, r.source, r.payment_id, r.direction, r.amount, (r.value_date - START.date()).days, r.idle_days) for r in networks.dormant_account_alerts(spark, folder).collect()}
+    assert got == {
+        ("A", "transfers", "101", "received", 9000.0, 90, 90), ("B", "wire_payments", "W99", "received", 900.0, 162, 162),
+        ("S1", "transfers", "101", "paid", 9000.0, 90, 90), ("A", "account_payments", "99", "paid", 900.0, 200, 109), ("q1", "account_payments", "99", "received", 900.0, 200, 200),
+    }
+
+
 class Slow:
     """A backend whose every other call hangs."""
 

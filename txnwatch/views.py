@@ -34,7 +34,7 @@ WRITING_JOBS = {
 EAGER_JOBS = {
     "approval_model", "draft_verdict_model", "learned_anomaly_scores", "iterative_outlier_trim",
     "flagged_ids", "risk_distribution", "repeat_alert_customers", "round_trip_flows", "account_risk_spread",
-    "dense_payment_rings", "customer_name_matches", "alert_attribute_sets",
+    "dense_payment_rings", "customer_name_matches", "alert_attribute_sets", "dormant_account_alerts",
 }
 
 
