@@ -27,29 +27,40 @@ def nearest_names(names: DataFrame, others: DataFrame, percent: int = 20) -> Dat
     the names by their substrings that can be such a part: those moved no
     further than the edits before or after them allow.  Lengths and the part's
     number belong to the join key, which keeps groups small, and only pairs that
-    share a part are compared.  Equal names need no such search."""
+    share a part are compared.  Parts carry a hash in place of their name, and are
+    made only for lengths that the other side has, since a name of hundreds of
+    characters has thousands.  Equal names need no such search."""
     equal = names.join(others, "name", "left_semi").select("name", F.col("name").alias("other"), F.lit(0).alias("distance"))
     rest = names.join(others, "name", "left_anti").withColumn("n", F.length("name").cast("long"))
     edits = f"floor(greatest(n, m) * {percent} / 100)"
     # Lengths m that the edits can reach from a length n.
     lengths = F.expr(f"filter(sequence(cast(floor(n * (100 - {percent}) / 100) as long), cast(ceil(n * 100 / (100 - {percent})) as long)), m -> m > 0 and abs(n - m) <= {edits} and {edits} > 0)")
-    pairs = lambda df: df.withColumn("m", F.explode(lengths)).withColumn("k", F.expr(edits))
+    sized = others.withColumn("n", F.length("name").cast("long"))
+
+    def pairs(df: DataFrame, other: DataFrame) -> DataFrame:
+        """Each name once for every length m that the other side has within reach."""
+        # At most as many rows as the longest name has characters.
+        there = F.broadcast(other.select(F.col("n").alias("m")).distinct())
+        return df.withColumn("m", F.explode(lengths)).join(there, "m", "left_semi").withColumn("k", F.expr(edits))
+
     part = lambda length, i: f"cast(floor({i} * {length} / (k + 1)) as int)"
     key = lambda n, m: F.xxhash64(n, m, "i", "part")
 
-    cut = pairs(others.withColumn("n", F.length("name").cast("long"))).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
+    cut = pairs(sized, rest).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
     cut = cut.withColumn("part", F.expr(f"substring(name, {part('n', 'i')} + 1, {part('n', '(i + 1)')} - {part('n', 'i')})"))
-    cut = cut.select(F.col("name").alias("other"), key("m", "n").alias("key"))
+    cut = cut.select(F.xxhash64("name").alias("other_id"), key("m", "n").alias("key"))
 
-    tried = pairs(rest).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
+    tried = pairs(rest, sized).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
     tried = tried.withColumns({"at": F.expr(part("m", "i")), "size": F.expr(f"{part('m', '(i + 1)')} - {part('m', 'i')}")})
     # Edits before the part number at least i, those after it k - i.
     first = F.expr("greatest(0, at - i, at + (n - m) - (k - i))")
     last = F.expr("least(n - size, at + i, at + (n - m) + (k - i))")
     tried = tried.where(first <= last).withColumn("from", F.explode(F.sequence(first, last)))
-    tried = tried.withColumn("part", F.expr("substring(name, cast(from as int) + 1, size)")).select("name", key("n", "m").alias("key"))
+    tried = tried.withColumn("part", F.expr("substring(name, cast(from as int) + 1, size)")).select(F.xxhash64("name").alias("id"), key("n", "m").alias("key"))
 
-    near = tried.distinct().join(cut.distinct(), "key").select("name", "other").distinct()
+    # Names that share a hash are all compared.
+    near = tried.distinct().join(cut.distinct(), "key").select("id", "other_id").distinct()
+    near = near.join(rest.select(F.xxhash64("name").alias("id"), "name"), "id").join(others.select(F.xxhash64("name").alias("other_id"), F.col("name").alias("other")), "other_id").select("name", "other")
     distance = F.levenshtein("name", "other")
     close = near.withColumn("distance", distance).where(F.col("distance") * 100 <= F.greatest(F.length("name"), F.length("other")) * percent)
     best = equal.union(close).groupBy("name", "distance").agg(F.min("other").alias("other"), F.count("*").alias("candidates"))
