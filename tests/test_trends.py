@@ -60,6 +60,11 @@ def test_level_shifts_equal_a_plain_loop(spark, tmp_path):
     assert all(math.isclose(a, b, rel_tol=1e-9) for x, y in zip(got, sorted(want)) for a, b in zip(x[3:], y[3:]))
 
 
+def test_steady_customers_raise_no_alarm(spark, tmp_path):
+    rows = [transfer(i * 40 + day, f"C{i}", 100 + day % 3, day) for i in range(3) for day in range(40)]
+    assert trends.customer_change_points(spark, write_feed(spark, tmp_path, rows)).collect() == []
+
+
 def test_months_from_daily_summaries(spark, tmp_path):
     r = random.Random(5)
     rows = [transfer(i, r.choice([f"C{r.randrange(900)}", "NA", None]), round(r.lognormvariate(5, 2), 2), r.randrange(90)) for i in range(8000)]

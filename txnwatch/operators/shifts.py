@@ -60,6 +60,8 @@ def level_shifts(days: DataFrame, key: str, day: str, value: str, baseline: int
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = find_shifts(list(batch["values"]), baseline, slack, limit)
+            if found.empty:
+                continue
             at = found["series"].to_numpy(int)
             pick = lambda column: [batch["days"].iloc[k][t] for k, t in zip(at, found[column])]
             yield pd.DataFrame({"key": batch["key"].to_numpy()[at], "alarm": pick("alarm"), "change": pick("change"), "usual": found["usual"], "new": found["new"]})
