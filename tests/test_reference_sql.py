@@ -28,10 +28,11 @@ JOBS = {
         "validate_transfers", "ingest_transfers", "ingest_wire_payments", "ingest_remittances"]},
     **{n: getattr(reviews, n) for n in [
         "latest_decisions", "apply_reviews", "unreviewed_cases", "reviewer_activity", "decision_conflicts",
-        "approval_by_typology", "case_status_upsert", "alert_case_coverage"]},
+        "approval_by_typology", "case_status_upsert", "alert_case_coverage", "threshold_backtest"]},
     **{n: getattr(drafts, n) for n in ["draft_failures", "narrative_audit", "draft_history", "fact_check_drafts"]},
     **{n: getattr(audit, n) for n in [
-        "audit_log_history", "audit_log_compaction", "audit_log_reconcile", "audit_monthly_summary"]},
+        "audit_log_history", "audit_log_compaction", "audit_log_reconcile", "audit_monthly_summary",
+        "logged_case_recheck"]},
 }
 
 TABLES = ["transfers", "wire_payments", "remittances", "report_drafts", "review_decisions", "audit_log", "events"]

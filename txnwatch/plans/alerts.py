@@ -35,6 +35,9 @@ TRANSFER_COLUMNS = [
     "received_at",
 ]
 
+# The thresholds that investigators can choose: 1.0, 1.5, ..., 5.0.
+SWEEP_THRESHOLDS = [1.0 + 0.5 * i for i in range(9)]
+
 
 def events_monitoring(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flag and score the shared events table read as transactions: event_id
@@ -136,7 +139,7 @@ def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     One pass: rows count per threshold; a customer counts at t when its
     largest deviation exceeds t, so customers reduce to one max per key first.
     """
-    thresholds = [1.0 + 0.5 * i for i in range(9)]
+    thresholds = SWEEP_THRESHOLDS
     scored = with_zscore(kept_transfers(spark, base_dir), threshold=thresholds[0]).where("is_suspicious")
     z = F.col("deviation_score")
     # Per customer (missing keys pooled in one null group): rows above each

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnwatch.config import DEFAULT_CONFIG, MonitorConfig
 from txnwatch.operators.reviews import failed
+from txnwatch.plans.common import transaction_facts
 from txnwatch.plans.reviews import latest_decisions
 from txnwatch.session import work_dir
 from txnwatch.sources.feeds import read_table
@@ -80,3 +82,25 @@ def audit_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("risk_level") == F.lit(78.45)).cast("long").alias("floored"),
         F.count_if(failed(F.col("summary"))).cast("long").alias("failures"),
     )
+
+
+def logged_case_recheck(spark: SparkSession, base_dir: str, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every logged case scored again with today's transfers: what was logged
+    last, what would be logged now, and the first difference that applies.
+    Nothing is written to the audit trail."""
+    log = read_table(spark, base_dir, "audit_log")
+    logged = log.groupBy("transaction_id").agg(F.max(F.struct("timestamp", "risk_level", "typology")).alias("last"))
+    facts = transaction_facts(spark, base_dir, logged, kept_only=True, cfg=cfg)
+    current = facts.select("transaction_id", F.col("risk_score").alias("current_risk"), F.col("typology").alias("current_typology"), "is_suspicious")
+    both = logged.join(current, "transaction_id", "left").withColumns({"logged_risk": F.col("last.risk_level"), "logged_typology": F.col("last.typology")})
+    moved = F.abs(F.col("current_risk") - F.col("logged_risk")) >= 0.01
+    state = (
+        F.when(F.col("is_suspicious").isNull(), "unknown")
+        .when(~F.col("is_suspicious"), "no_alert")
+        .when(~F.col("current_typology").eqNullSafe(F.col("logged_typology")), "typology_changed")
+        .when(F.coalesce(moved, F.lit(True)), "risk_changed")
+        .otherwise("same")
+    )
+    return both.select(
+        "transaction_id", F.col("last.timestamp").alias("logged_at"), "logged_risk", "logged_typology", "current_risk", "current_typology", state.alias("state")
+    )

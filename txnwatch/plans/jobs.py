@@ -42,7 +42,7 @@ DRAFT_INPUT_COLUMNS = set(TRANSFER_COLUMNS) | {
 }
 
 
-def _with_prompts(alerts: DataFrame, record: list[Column] | None = None) -> DataFrame:
+def with_prompts(alerts: DataFrame, record: list[Column] | None = None) -> DataFrame:
     """Evidence-based drafting prompt and the facts JSON for the check.
 
     record: the row's own columns among the facts, by default a transfer's."""
@@ -64,7 +64,7 @@ def _with_prompts(alerts: DataFrame, record: list[Column] | None = None) -> Data
     ).withColumn("_facts", facts)
 
 
-def _drafted(cases: DataFrame, writer, auditor, partitions: int | None) -> DataFrame:
+def drafted_cases(cases: DataFrame, writer, auditor, partitions: int | None) -> DataFrame:
     narrow = cases.select(*[c for c in cases.columns if c in DRAFT_INPUT_COLUMNS])
     out = draft_and_check(narrow, "_prompt", "_facts", writer, auditor, partitions)
     return out.withColumn("audit_note", F.when(F.col("status") == "ok", F.col("audit_note")))
@@ -117,8 +117,8 @@ def batch_report_run(
     """
     out = out_dir or work_dir(spark, "batch_report_run")
     audit = audit_dir or os.path.join(out, "audit")
-    alerts = _with_prompts(transfer_alerts(spark, base_dir, cfg))
-    drafted = _drafted(alerts, writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
+    alerts = with_prompts(transfer_alerts(spark, base_dir, cfg))
+    drafted = drafted_cases(alerts, writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
     return _write_and_log(_case_rows(drafted), out, audit, as_of)
 
 
@@ -150,7 +150,7 @@ def table_report_run(
     )
     named = {"transaction_id", "amount", "rounded_z", "risk_score", "typology", "reason"}
     record = [F.col("_record").getField(c).alias(c) for c in df.columns if c.lower() not in named]
-    drafted = _drafted(_with_prompts(alerts, [*record, F.col("amount")]), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
+    drafted = drafted_cases(with_prompts(alerts, [*record, F.col("amount")]), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
     return _write_and_log(_case_rows(drafted, subject="subject"), out, audit_dir or os.path.join(out, "audit"), as_of)
 
 
@@ -198,7 +198,7 @@ def batch_report_restart(
     # written before any drafting, so a restart reuses the same statistics
     # and each chunk reads only its own partition.
     alerts_dir = os.path.join(out, "alerts", f"run_id={run_id}")
-    scored = _with_prompts(transfer_alerts(spark, base_dir, cfg)).withColumn(
+    scored = with_prompts(transfer_alerts(spark, base_dir, cfg)).withColumn(
         "_chunk", F.pmod(F.xxhash64("transaction_id", "received_at"), F.lit(chunks)).cast("int")
     )
     if not path_exists(spark, os.path.join(alerts_dir, "_SUCCESS")):
@@ -206,7 +206,7 @@ def batch_report_restart(
     alerts = spark.read.schema(scored.schema).parquet(alerts_dir)
     cases_root = os.path.join(out, "cases", f"run_id={run_id}")
     audit_root = os.path.join(audit, f"run_id={run_id}")
-    schema = _case_rows(_drafted(alerts.limit(0), TemplateWriter(), TemplateAuditor(), None)).schema
+    schema = _case_rows(drafted_cases(alerts.limit(0), TemplateWriter(), TemplateAuditor(), None)).schema
     done = 0
     for k in range(chunks):
         case_dir = os.path.join(cases_root, f"chunk={k}")
@@ -214,7 +214,7 @@ def batch_report_restart(
         if not path_exists(spark, os.path.join(case_dir, "_SUCCESS")):
             if max_chunks is not None and done >= max_chunks:
                 break
-            drafted = _drafted(alerts.where(F.col("_chunk") == k), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
+            drafted = drafted_cases(alerts.where(F.col("_chunk") == k), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
             write_table(_case_rows(drafted), case_dir)
             done += 1
         if not path_exists(spark, os.path.join(audit_chunk, "_SUCCESS")):
@@ -270,7 +270,7 @@ def investigate_cases(
     with_context = first.withColumn("spike_pct", spike_pct(F.col("amount"), F.col("customer_mean"))).withColumn(
         "context", spike_sentence(F.col("spike_pct"))
     )
-    drafted = _drafted(_with_prompts(with_context), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
+    drafted = drafted_cases(with_prompts(with_context), writer or TemplateWriter(), auditor or TemplateAuditor(), partitions)
     return _case_rows(drafted, extra=["spike_pct", "context"])
 
 

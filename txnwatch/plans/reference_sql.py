@@ -469,6 +469,32 @@ SELECT draft_id, transaction_id, id_ok, amount_ok, unsupported,
 FROM m"""
 
 # Every statement above, by the name of the job it restates.
+THRESHOLD_BACKTEST_SQL = f"""WITH {TRANSFERS_SCORED}, ld AS ({LATEST_DECISIONS_SQL}),
+t AS (SELECT 1.0 + 0.5 * i AS threshold FROM range(9) r(i)),
+known AS (SELECT DISTINCT CAST(transaction_id AS VARCHAR) AS tid FROM zf),
+r AS (SELECT DISTINCT threshold, CAST(transaction_id AS VARCHAR) AS tid FROM zf JOIN t ON deviation_score > threshold),
+d AS (SELECT threshold, ld.approved, EXISTS (SELECT 1 FROM r WHERE r.threshold = t.threshold AND r.tid = ld.transaction_id) AS hit
+      FROM t CROSS JOIN ld WHERE ld.approved IS NOT NULL AND ld.transaction_id IN (SELECT tid FROM known)),
+c AS (SELECT threshold, count(*) FILTER (WHERE approved AND hit) AS approved_raised, count(*) FILTER (WHERE approved AND NOT hit) AS approved_missed,
+             count(*) FILTER (WHERE NOT approved AND hit) AS rejected_raised, count(*) FILTER (WHERE NOT approved AND NOT hit) AS rejected_spared
+      FROM d GROUP BY 1)
+SELECT CAST(t.threshold AS DOUBLE) AS threshold, (SELECT count(*) FROM r WHERE r.threshold = t.threshold) AS raised,
+       coalesce(approved_raised, 0) AS approved_raised, coalesce(approved_missed, 0) AS approved_missed,
+       coalesce(rejected_raised, 0) AS rejected_raised, coalesce(rejected_spared, 0) AS rejected_spared,
+       CASE WHEN approved_raised + rejected_raised > 0 THEN approved_raised / (approved_raised + rejected_raised) END AS precision
+FROM t LEFT JOIN c ON c.threshold = t.threshold"""
+
+LOGGED_CASE_RECHECK_SQL = f"""WITH {TRANSFERS_SCORED},
+l AS (SELECT DISTINCT ON (transaction_id) * FROM audit_log ORDER BY transaction_id, timestamp DESC),
+f AS (SELECT DISTINCT ON (transaction_id) CAST(transaction_id AS VARCHAR) AS tid, risk_score, typology, is_suspicious
+      FROM scored ORDER BY transaction_id, received_at DESC)
+SELECT l.transaction_id, l.timestamp AS logged_at, l.risk_level AS logged_risk, l.typology AS logged_typology,
+       f.risk_score AS current_risk, f.typology AS current_typology,
+       CASE WHEN f.tid IS NULL THEN 'unknown' WHEN NOT f.is_suspicious THEN 'no_alert'
+            WHEN l.typology IS DISTINCT FROM f.typology THEN 'typology_changed'
+            WHEN l.risk_level IS NULL OR abs(f.risk_score - l.risk_level) >= 0.01 THEN 'risk_changed' ELSE 'same' END AS state
+FROM l LEFT JOIN f ON l.transaction_id = f.tid"""
+
 REFERENCE_SQL = {
     "events_monitoring": EVENTS_MONITORING_SQL,
     "parse_amounts": PARSE_AMOUNTS_SQL,
@@ -528,4 +554,6 @@ REFERENCE_SQL = {
     "alert_case_coverage": ALERT_CASE_COVERAGE_SQL,
     "feed_alert_summary": FEED_ALERT_SUMMARY_SQL,
     "fact_check_drafts": FACT_CHECK_DRAFTS_SQL,
+    "threshold_backtest": THRESHOLD_BACKTEST_SQL,
+    "logged_case_recheck": LOGGED_CASE_RECHECK_SQL,
 }

@@ -20,9 +20,10 @@ from txnwatch.operators.reviews import (
     has_edit,
     latest_drafts,
 )
+from txnwatch.operators.outliers import with_zscore
 from txnwatch.operators.reviews import failed
-from txnwatch.plans.alerts import transfer_alerts
-from txnwatch.plans.common import transaction_facts
+from txnwatch.plans.alerts import SWEEP_THRESHOLDS, transfer_alerts
+from txnwatch.plans.common import kept_transfers, transaction_facts
 from txnwatch.session import work_dir
 from txnwatch.sources.feeds import read_table
 from txnwatch.sources.sinks import append_audit_records, write_table
@@ -204,3 +205,35 @@ def alert_case_coverage(spark: SparkSession, base_dir: str, cfg: MonitorConfig =
         decision.alias("decision"),
         F.col("_records").isNotNull().alias("logged"),
     )
+
+
+def threshold_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reviewers' decisions replayed at every alert threshold: how many
+    approved cases it would raise or miss, and how many rejected ones it would
+    raise or spare.
+
+    An id is raised if any of its kept rows deviates by more than the
+    threshold, so its greatest deviation tells for all of them.  Decisions on
+    ids without a kept row, and those neither approved nor rejected, count
+    nowhere."""
+    largest = with_zscore(kept_transfers(spark, base_dir)).groupBy(F.col("transaction_id").cast("string").alias("transaction_id")).agg(
+        F.max("deviation_score").alias("z")
+    )
+    judged = largest.join(latest_decisions(spark, base_dir).select("transaction_id", "approved"), "transaction_id", "left")
+    approved, rejected = F.col("approved") == F.lit(True), F.col("approved") == F.lit(False)
+    counts = {"raised": F.lit(True), "approved_raised": approved, "rejected_raised": rejected}
+    totals = judged.agg(
+        F.count_if(approved).alias("approved"),
+        F.count_if(rejected).alias("rejected"),
+        *[F.count_if(which & (F.col("z") > t)).alias(f"{name}_{i}") for i, t in enumerate(SWEEP_THRESHOLDS) for name, which in counts.items()],
+    )
+    rows = [F.struct(F.lit(t).alias("threshold"), *[F.col(f"{name}_{i}").alias(name) for name in counts]) for i, t in enumerate(SWEEP_THRESHOLDS)]
+    return totals.select("approved", "rejected", F.inline(F.array(*rows))).select(
+        "threshold",
+        "raised",
+        "approved_raised",
+        (F.col("approved") - F.col("approved_raised")).alias("approved_missed"),
+        "rejected_raised",
+        (F.col("rejected") - F.col("rejected_raised")).alias("rejected_spared"),
+        F.try_divide("approved_raised", F.col("approved_raised") + F.col("rejected_raised")).alias("precision"),
+    )
