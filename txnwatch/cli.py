@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from txnwatch.plans import alerts, analytics, audit, drafts, feeds, jobs, models, networks, patterns, reviews, trends
-from txnwatch.streaming import jobs as streams
+from txnwatch.plans import alerts, analytics, audit, customers, drafts, feeds, jobs, models, networks, patterns, reviews, trends
+from txnwatch.streaming import cases, jobs as streams
 
-MODULES = (alerts, analytics, audit, drafts, feeds, jobs, models, networks, patterns, reviews, trends, streams)
+MODULES = (alerts, analytics, audit, cases, customers, drafts, feeds, jobs, models, networks, patterns, reviews, trends, streams)
 
 
 def job_names() -> dict:

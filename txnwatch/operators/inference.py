@@ -131,6 +131,46 @@ class TemplateAuditor:
         return call
 
 
+class FindingsWriter:
+    """Deterministic offline drafting of a customer's report: repeats the
+    request's lines of the form `name: value`.  For tests and dry runs."""
+
+    name = "template"
+
+    def create(self) -> Callable[[str], str]:
+        def call(prompt: str) -> str:
+            (_, customer), *findings = re.findall(r"^([A-Z][a-z ]+): (.*)$", prompt, re.MULTILINE)
+            return "\n".join(
+                [
+                    "Suspicious activity report (draft)",
+                    f"Automated monitoring found the following about customer {customer}.",
+                    *[f"{name}: {value}." for name, value in findings],
+                    "The case is referred for review by a compliance officer.",
+                ]
+            )
+
+        return call
+
+
+class FindingsAuditor:
+    """Deterministic offline second pass over a customer's report: verifies
+    that the draft names the customer and has every figure of the facts line."""
+
+    name = "template"
+
+    def create(self) -> Callable[[str], str]:
+        def call(prompt: str) -> str:
+            record, _, draft = prompt.partition("FACTS: ")[2].partition("\nDRAFT:")
+            facts = json.loads(record)
+            wanted = [f"{v:.2f}" if isinstance(v, float) else str(v) for v in facts.values() if v is not None]
+            missing = [w for w in wanted if re.search(rf"(?<!\w){re.escape(w)}(?!\w)", draft) is None]
+            if missing:
+                return f"DISCREPANCY: The draft lacks {', '.join(missing)}."
+            return f"VERIFIED: The draft has all findings about customer {facts['customer_id']}."
+
+        return call
+
+
 def _call_safely(fn: Callable[[str], str], prompt: str) -> tuple[str, str, str | None]:
     """(status, text, error) for one prompt; never raises."""
     try:
