@@ -164,6 +164,35 @@ def test_fingerprints_estimate_jaccard():
     assert minhash.likeness(a[None], c[None])[0] < 0.05
 
 
+def test_near_copies_equal_all_pairs(spark, odd, nothing):
+    """Edited copies of 40 texts, some in chains, and texts that share only a passage."""
+    random = np.random.default_rng(5)
+    texts = []
+    for g in range(40):
+        base = [f"g{g}w{i}" for i in range(120)]
+        for _ in range(1 + g % 9):
+            words_ = list(base)
+            for at in random.integers(0, 120, g % 4):
+                words_[at] = f"new{random.integers(1 << 30)}"
+            texts.append(" ".join(words_))
+            base = words_ if g % 5 == 0 else base
+    shared = " ".join(f"s{i}" for i in range(60))
+    texts += [f"{shared} {' '.join(f'own{g}x{i}' for i in range(60))}" for g in range(60)] + texts[:3]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, j in pairs:
+            group[i] = group[j] = min(group[i], group[j])
+    got = dict(minhash.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert sum(got[i] == got[j] for i, j in pairs) >= 0.99 * len(pairs) and len(pairs) > 200
+    assert all(group[i] == group[near] for i, near in got.items())
+
+    found = sorted(((first(r.doc_id), r.near_id) for r in minhash.near_copies(odd).collect()), key=str)
+    assert len(found) == len(ODD) and {n for (_, i), n in found if i in (1, 2, 3)} == {1} and {n for (_, i), n in found if i in (5, 6)} == {5}
+    assert minhash.near_copies(nothing).count() == 0
+
+
 def test_languages_are_told_apart(spark, data_dir, odd, nothing):
     docs = queries.read(spark, f"{data_dir}/sf0.01", "documents")
     found = queries.document_languages(spark, f"{data_dir}/sf0.01").where("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
