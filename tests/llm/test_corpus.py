@@ -145,7 +145,7 @@ def test_pieces_equal_the_library(spark, odd, nothing):
 
 
 def test_edited_fingerprints(odd, nothing):
-    got = minhash.edited_fingerprints(odd).collect()
+    got = minhash.in_hex(minhash.edited_fingerprints(odd)).collect()
     rows = sorted(ODD, key=lambda r: (first(r[0]), r[1] is not None, r[1] or ""))
     texts = [t or "" for _, t in rows]
     want = []

@@ -45,7 +45,7 @@ def edited_document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     near_id, the smallest id among the document's near copies and itself."""
     docs = read(spark, tables, "documents")
     near = saved(minhash.near_copies(docs).groupBy("doc_id").agg(F.min("near_id").alias("near_id")), "near-copies")
-    return minhash.edited_fingerprints(docs).join(near, "doc_id", "left")
+    return minhash.in_hex(minhash.edited_fingerprints(docs).join(near, "doc_id", "left"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
