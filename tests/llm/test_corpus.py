@@ -417,3 +417,11 @@ def test_sparse_sections_lean_on_their_site(spark):
     groups = spark.createDataFrame([(1, 1.0), (1000, 100.0), (1000, 900.0)], "n long, good double")
     rates = [r.rate for r in site_quality.shrunk(groups, F.lit(0.5)).orderBy("n", "good").collect()]
     assert 0.5 < rates[0] < 0.9 and abs(rates[1] - 0.1) < 0.02 and abs(rates[2] - 0.9) < 0.02
+
+
+def test_links_between_middle_texts_of_a_band_are_found(spark, monkeypatch):
+    """Pairs of near copies that all share every band with texts unlike them."""
+    monkeypatch.setattr(minhash, "band_keys", lambda found: np.tile(np.arange(minhash.BANDS), (len(found), 1)))
+    texts = [" ".join(f"g{g}w{i}" for i in range(60)) + end for g in range(6) for end in ("", " more")]
+    got = dict(minhash.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert got == {i: i - i % 2 for i in range(12)}

@@ -25,8 +25,9 @@ from txnwatch.operators.components import components
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
-# Two texts of similarity 0.8 agree in a whole band with a probability of 99.1 %.
-BANDS, BAND_ROWS = 12, 5
+# Two texts of similarity 0.8 share no whole band once in 20,000 times, those of
+# 0.9 never in practice.
+BANDS, BAND_ROWS = 25, 5
 # Of 64 bits each.
 FILTER_WORDS = 1 << 19
 # Shingles that are permuted at once, so that they stay in the CPU's cache.
@@ -171,10 +172,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     Returns doc_id and near_id, the smallest id of the group, for every row.
     Candidates share a whole band of their signatures, and every link is verified
     on the full shingle sets.  Of the different texts that share a band, each is
-    compared with the two of smallest and greatest hash, not with all others, so
-    work grows with the number of texts; a link between two others is found
-    through another band or a third text.  Texts without words, null ones
-    included, are alike.  Repeated rows stay; an empty table gives an empty one."""
+    first compared with the two of smallest and greatest hash, which joins most
+    copies of one text.  Then all texts of a band that are still in different
+    groups are compared with one another, so no link between groups is lost, while
+    a large group of near copies isn't expanded into all its pairs.  Texts without
+    words, null ones included, are alike.  Repeated rows stay; an empty table gives
+    an empty one."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (b for batch in batches for b in blocks(batch, "text")):
@@ -191,21 +194,35 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     texts = saved(each.groupBy("hash").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands")), "minhash-texts")
     bands = texts.select("hash", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    met = bands.join(ends, "band").select(F.col("hash").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
+    shared = saved(bands.join(ends, "band"), "minhash-bands")
+    met = shared.select(F.col("hash").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "minhash-pairs")
 
-    # Of equal texts, only the row of the smallest id is split into shingles.  An
-    # inner join, as Spark would move a semi-join to before the filter.
-    linked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    wanted = saved(texts.join(linked, "hash", "left_semi").select(F.col("hash").alias("_hash"), "least"), "minhash-wanted")
-    chosen = possibly_in(rows, wanted, "_hash").join(wanted, (F.col("hash") == F.col("_hash")) & F.col("key").eqNullSafe(F.col("least")))
-    sets = saved(chosen.select("hash", "text").mapInArrow(split, "hash long, shingles array<int>").dropDuplicates(["hash"]), "minhash-sets")
-    both = pairs.join(sets.select(F.col("hash").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("hash").alias("b"), F.col("shingles").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    every = F.size("x") + F.size("y") - common
-    links = both.where((common >= least * every - 1e-9)).select("a", "b")
-
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar enough."""
+        # Of equal texts, only the row of the smallest id is split into shingles.  An
+        # inner join, as Spark would move a semi-join to before the filter.
+        linked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+        wanted = saved(texts.join(linked, "hash", "left_semi").select(F.col("hash").alias("_hash"), "least"), "minhash-wanted")
+        chosen = possibly_in(rows, wanted, "_hash").join(wanted, (F.col("hash") == F.col("_hash")) & F.col("key").eqNullSafe(F.col("least")))
+        sets = saved(chosen.select("hash", "text").mapInArrow(split, "hash long, shingles array<int>").dropDuplicates(["hash"]), "minhash-sets")
+        both = pairs.join(sets.select(F.col("hash").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("hash").alias("b"), F.col("shingles").alias("y")), "b")
+        common = F.size(F.array_intersect("x", "y"))
+        every = F.size("x") + F.size("y") - common
+        return saved(both.where(common >= least * every - 1e-9).select("a", "b"), "minhash-links")
+
+    links = verified(pairs)
     groups = components(links).withColumnRenamed("node", "hash")
+    # The texts of bands that hold several groups.
+    members = shared.select("band", "hash").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    members = saved(members, "minhash-members")
+    split_bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2").select("band")
+    open_ = members.join(split_bands, "band", "left_semi")
+    other = open_.select("band", F.col("hash").alias("b"), F.col("component").alias("other"))
+    apart = open_.withColumnRenamed("hash", "a").join(other, "band").where("a < b and component != other").select("a", "b").distinct()
+    more = saved(apart.join(pairs, ["a", "b"], "left_anti"), "minhash-pairs")
+    if not more.isEmpty():
+        groups = components(links.union(verified(more))).withColumnRenamed("node", "hash")
     known = texts.select("hash", "least").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     named = known.join(known.groupBy("component").agg(F.min("least").alias("near_id")), "component").select("hash", "near_id")
     return each.select("doc_id", "hash").join(named, "hash").select("doc_id", "near_id")
