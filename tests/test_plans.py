@@ -56,3 +56,13 @@ def test_backend_sees_only_alert_prompts(spark, base):
     below = "\n".join(lines[at[0] + 1:])
     # The flag filter runs before any row crosses into Python.
     assert "Filter" in below and "PythonUDF" not in below
+
+
+def test_rows_that_come_once_are_not_moved_to_be_deduplicated(spark, base):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(feeds.dedupe_transfers(spark, base))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan

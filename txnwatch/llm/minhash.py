@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from txnwatch.llm.tables import partitions, saved, with_slice
 from txnwatch.llm.texts import blocks, word_hashes, words
 from txnwatch.operators.components import components
+from txnwatch.operators.membership import with_possible
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 # Two texts of similarity 0.8 share no whole band once in 20,000 times, those of
 # 0.9 never in practice.
 BANDS, BAND_ROWS = 25, 5
-# Of 64 bits each.
-FILTER_WORDS = 1 << 19
 # Shingles that are permuted at once, so that they stay in the CPU's cache.
 CHUNK = 1 << 15
 
@@ -154,17 +153,6 @@ def shingle_sets(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(kept.astype(np.uint32).view(np.int32)))
 
 
-def possibly_in(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-    """The rows whose `hash` may be among `wanted`, so that few others travel to
-    the join that decides.  The broadcast table of bits has at most FILTER_WORDS
-    rows; with very many wanted hashes more rows pass, and none is ever lost."""
-    word = lambda c: F.pmod(c, F.lit(FILTER_WORDS))
-    bit = lambda c: F.expr(f"shiftleft(1L, cast(pmod(shiftright({c}, 32), 64) as int))")
-    bits = wanted.groupBy(word(F.col(name)).alias("_word")).agg(F.bit_or(bit(name)).alias("_bits"))
-    met = rows.join(F.broadcast(bits), word(F.col("hash")) == F.col("_word")).where(F.col("_bits").bitwiseAND(bit("hash")) != 0)
-    return met.drop("_word", "_bits")
-
-
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of `least`
     or more, or are joined by a chain of such.
@@ -204,7 +192,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
         # inner join, as Spark would move a semi-join to before the filter.
         linked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
         wanted = saved(texts.join(linked, "hash", "left_semi").select(F.col("hash").alias("_hash"), "least"), "minhash-wanted")
-        chosen = possibly_in(rows, wanted, "_hash").join(wanted, (F.col("hash") == F.col("_hash")) & F.col("key").eqNullSafe(F.col("least")))
+        chosen = with_possible(rows, F.col("hash"), wanted.select(F.col("_hash").alias("hash"))).where("possible").drop("possible").join(wanted, (F.col("hash") == F.col("_hash")) & F.col("key").eqNullSafe(F.col("least")))
         sets = saved(chosen.select("hash", "text").mapInArrow(split, "hash long, shingles array<int>").dropDuplicates(["hash"]), "minhash-sets")
         both = pairs.join(sets.select(F.col("hash").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("hash").alias("b"), F.col("shingles").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))

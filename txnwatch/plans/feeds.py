@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from txnwatch.functions.amounts import amount_failure_reason, clean_amount
 from txnwatch.functions.dates import parse_value_date
 from txnwatch.functions.keys import is_missing_key, normalize_label, present_key
+from txnwatch.operators.membership import with_possible
 from txnwatch.operators.outliers import kept_rows, population_stats as stats_of
 from txnwatch.session import work_dir
 from txnwatch.sources.feeds import FEED_LAYOUTS, read_table, resolve_roles
@@ -123,12 +124,14 @@ def latest_per_id(df: DataFrame, id_col: str, order_col: str, earliest: bool = F
 def dedupe_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per transfer id: its latest-received version, as delivered.
 
-    Few ids come more than once, so those are found by their number alone; only
-    their rows are compared, and all others pass unchanged."""
+    Few ids come more than once.  Their rows are told from the others by a table
+    of bits, so only they (and few others, for which it changes nothing) travel to
+    be compared."""
     t = read_table(spark, base_dir, "transfers")
-    repeated = t.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
-    latest = latest_per_id(t.join(repeated, "transaction_id", "left_semi"), "transaction_id", "received_at")
-    return t.join(repeated, "transaction_id", "left_anti").select(*t.columns).unionByName(latest)
+    repeated = t.groupBy("transaction_id").count().where("count > 1")
+    marked = with_possible(t, F.xxhash64("transaction_id"), repeated.select(F.xxhash64("transaction_id").alias("hash")))
+    latest = latest_per_id(marked.where("possible").drop("possible"), "transaction_id", "received_at")
+    return marked.where("not possible").select(*t.columns).unionByName(latest)
 
 
 def late_arrivals(spark: SparkSession, base_dir: str, days: int = 3) -> DataFrame:
