@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from txnwatch.plans import alerts, analytics, drafts, feeds, reviews
+from txnwatch.plans import alerts, analytics, drafts, feeds, patterns, reviews
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,7 @@ def test_rows_that_come_once_are_not_moved_to_be_deduplicated(spark, base):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_fan_in_does_not_repeat_payments_for_each_window(spark, base):
+    assert "sequence(" not in _plan(patterns.receiver_fan_in(spark, base))

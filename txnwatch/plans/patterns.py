@@ -92,10 +92,22 @@ def receiver_fan_in(spark: SparkSession, base_dir: str, days: int = 7, min_payer
     named = every.select(normalize_label(F.col("payer")).alias("payer"), F.regexp_replace("receiver", r"^\s+|\s+$", "").alias("receiver_account"), parse_value_date(F.col("date")).alias("day"))
     missing = [x.lower() for x in MISSING_KEY_TOKENS]
     real = named.where(~F.col("payer").isin(missing) & ~F.lower("receiver_account").isin(missing) & (F.col("payer") != F.lower("receiver_account")) & F.col("day").isNotNull())
-    # A day belongs to the windows that end on it or up to days - 1 later.
+    # A payer is in the windows that end on a paying day or up to days - 1 later, but
+    # only until the next one, from which the windows count that day.  So two changes
+    # for each day, summed per receiver and date, tell the payers of all windows.
     daily = real.groupBy("receiver_account", "payer", "day").agg(F.count("*").alias("n"))
-    ends = daily.withColumn("window_end", F.explode(F.sequence("day", F.date_add("day", days - 1))))
-    windows = ends.groupBy("receiver_account", "window_end", "payer").agg(F.sum("n").alias("n")).groupBy("receiver_account", "window_end").agg(F.count("*").alias("payers"), F.sum("n").alias("payments"))
+    next_day = F.lead("day").over(Window.partitionBy("receiver_account", "payer").orderBy("day"))
+    past = F.date_add("day", days)
+    spans = daily.select("receiver_account", "day", "n", past.alias("past"), F.least(next_day, past).alias("until"))
+    none = F.lit(0).cast("long")
+    changes = F.array(
+        F.struct(F.col("day").alias("window_end"), F.lit(1).cast("long").alias("payers"), F.col("n").alias("payments")),
+        F.struct(F.col("until").alias("window_end"), F.lit(-1).cast("long").alias("payers"), none.alias("payments")),
+        F.struct(F.col("past").alias("window_end"), none.alias("payers"), (-F.col("n")).alias("payments")),
+    )
+    dated = spans.select("receiver_account", F.inline(changes)).groupBy("receiver_account", "window_end").agg(F.sum("payers").alias("payers"), F.sum("payments").alias("payments"))
+    so_far = Window.partitionBy("receiver_account").orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
+    windows = dated.select("receiver_account", "window_end", F.sum("payers").over(so_far).alias("payers"), F.sum("payments").over(so_far).alias("payments"))
     best = windows.where(F.col("payers") >= min_payers).groupBy("receiver_account").agg(F.max(F.struct("payers", (-F.unix_date("window_end")).alias("_end"), "payments")).alias("b"))
     return best.select("receiver_account", "b.payers", F.date_from_unix_date(-F.col("b._end")).alias("window_end"), "b.payments")
 
