@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from txnwatch.plans import alerts, analytics, drafts, feeds, patterns, reviews
+from txnwatch.plans import alerts, analytics, drafts, feeds, models, patterns, reviews
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +70,8 @@ def test_rows_that_come_once_are_not_moved_to_be_deduplicated(spark, base):
 
 def test_fan_in_does_not_repeat_payments_for_each_window(spark, base):
     assert "sequence(" not in _plan(patterns.receiver_fan_in(spark, base))
+
+
+def test_anomaly_model_reads_its_features_from_one_copy(spark, base):
+    plan = _plan(models.learned_anomaly_scores(spark, base))
+    assert "anomaly_features" in plan and "transfers.parquet" not in plan
