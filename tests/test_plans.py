@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from txnwatch.plans import alerts, analytics, drafts, feeds, models, patterns, reviews
+from txnwatch.plans import alerts, analytics, drafts, feeds, models, networks, patterns, reviews
 
 
 @pytest.fixture(scope="module")
@@ -73,5 +73,9 @@ def test_fan_in_does_not_repeat_payments_for_each_window(spark, base):
 
 
 def test_anomaly_model_reads_its_features_from_one_copy(spark, base):
-    plan = _plan(models.learned_anomaly_scores(spark, base))
-    assert "anomaly_features" in plan and "transfers.parquet" not in plan
+    read = models.learned_anomaly_scores(spark, base).inputFiles()
+    assert read and all("anomaly_features" in f for f in read)
+
+
+def test_names_of_unlike_characters_are_dropped_before_pairs_are_moved(spark, base):
+    assert "bit_count(" in _plan(networks.customer_name_matches(spark, base))

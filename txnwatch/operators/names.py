@@ -43,23 +43,26 @@ def nearest_names(names: DataFrame, others: DataFrame, percent: int = 20) -> Dat
         there = F.broadcast(other.select(F.col("n").alias("m")).distinct())
         return df.withColumn("m", F.explode(lengths)).join(there, "m", "left_semi").withColumn("k", F.expr(edits))
 
+    # A bit for each character that occurs, of 64: one edit changes two at most.
+    letters = F.expr("aggregate(transform(sequence(1, cast(n as int)), p -> shiftleft(1L, ascii(substring(name, p, 1)) % 64)), 0L, (x, y) -> x | y)")
+
     part = lambda length, i: f"cast(floor({i} * {length} / (k + 1)) as int)"
     key = lambda n, m: F.xxhash64(n, m, "i", "part")
 
-    cut = pairs(sized, rest).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
+    cut = pairs(sized.withColumn("other_letters", letters), rest).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
     cut = cut.withColumn("part", F.expr(f"substring(name, {part('n', 'i')} + 1, {part('n', '(i + 1)')} - {part('n', 'i')})"))
-    cut = cut.select(F.xxhash64("name").alias("other_id"), key("m", "n").alias("key"))
+    cut = cut.select(F.xxhash64("name").alias("other_id"), "other_letters", key("m", "n").alias("key"))
 
-    tried = pairs(rest, sized).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
+    tried = pairs(rest.withColumn("letters", letters), sized).withColumn("i", F.explode(F.expr("sequence(0L, k)")))
     tried = tried.withColumns({"at": F.expr(part("m", "i")), "size": F.expr(f"{part('m', '(i + 1)')} - {part('m', 'i')}")})
     # Edits before the part number at least i, those after it k - i.
     first = F.expr("greatest(0, at - i, at + (n - m) - (k - i))")
     last = F.expr("least(n - size, at + i, at + (n - m) + (k - i))")
     tried = tried.where(first <= last).withColumn("from", F.explode(F.sequence(first, last)))
-    tried = tried.withColumn("part", F.expr("substring(name, cast(from as int) + 1, size)")).select(F.xxhash64("name").alias("id"), key("n", "m").alias("key"))
+    tried = tried.withColumn("part", F.expr("substring(name, cast(from as int) + 1, size)")).select(F.xxhash64("name").alias("id"), "letters", "k", key("n", "m").alias("key"))
 
-    # Names that share a hash are all compared.
-    near = tried.distinct().join(cut.distinct(), "key").select("id", "other_id").distinct()
+    # Names that share a hash are all compared, unless their characters differ too much.
+    near = tried.distinct().join(cut.distinct(), "key").where(F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * F.col("k")).select("id", "other_id").distinct()
     near = near.join(rest.select(F.xxhash64("name").alias("id"), "name"), "id").join(others.select(F.xxhash64("name").alias("other_id"), F.col("name").alias("other")), "other_id").select("name", "other")
     distance = F.levenshtein("name", "other")
     close = near.withColumn("distance", distance).where(F.col("distance") * 100 <= F.greatest(F.length("name"), F.length("other")) * percent)
