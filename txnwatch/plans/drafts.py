@@ -70,9 +70,10 @@ def _usable_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _facts_json(facts: DataFrame) -> DataFrame:
     """Facts row -> one JSON object: every transfers column (the amount as a
-    number) plus the evidence values."""
+    number, and as amount_text as delivered) plus the evidence values."""
     payload = F.struct(
         *[F.col(c) for c in TRANSFER_COLUMNS],
+        F.col("raw_amount").alias("amount_text"),
         rounded_z(F.col("deviation_score")).alias("deviation_score"),
         F.col("risk_score"),
         F.col("typology"),
