@@ -425,3 +425,24 @@ def test_links_between_middle_texts_of_a_band_are_found(spark, monkeypatch):
     texts = [" ".join(f"g{g}w{i}" for i in range(60)) + end for g in range(6) for end in ("", " more")]
     got = dict(minhash.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert got == {i: i - i % 2 for i in range(12)}
+
+
+def test_a_large_group_of_half_alike_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Texts that share a long passage, and with it every band, but are unlike otherwise; two are near copies."""
+    from txnwatch.llm.tables import saved
+
+    sizes = {}
+
+    def counted(df, name):
+        out = saved(df, name)
+        sizes[name] = max(sizes.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(minhash, "saved", counted)
+    monkeypatch.setattr(minhash, "band_keys", lambda found: np.tile(np.arange(minhash.BANDS), (len(found), 1)))
+    passage = " ".join(f"s{i}" for i in range(70))
+    texts = [f"{passage} " + " ".join(f"own{g}x{i}" for i in range(40)) for g in range(200)]
+    texts.append(texts[100] + " more")
+    got = dict(minhash.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert got == {i: i for i in range(200)} | {200: 100}
+    assert sizes["minhash-pairs"] <= 3 * len(texts)

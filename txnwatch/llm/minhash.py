@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ PERMUTATIONS = 128
 BANDS, BAND_ROWS = 25, 5
 # Shingles that are permuted at once, so that they stay in the CPU's cache.
 CHUNK = 1 << 15
+# Text that a task works on at once, as its arrays take many times as much.
+TEXT_BYTES = 1 << 20
+# Shingles are counted by this many bits of their hash to tell rare ones.
+RARITY_BITS = 20
 
 
 def shingle_hashes(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +113,7 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", TEXT_BYTES)):
             rows = pa.Table.from_batches([held, block] if held else [block]).combine_chunks().to_batches()[0]
             held = rows.slice(len(rows) - 1)
             here, following = rows.slice(0, len(rows) - 1), rows.slice(1)
@@ -153,6 +158,52 @@ def shingle_sets(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(kept.astype(np.uint32).view(np.int32)))
 
 
+def rarest_shingles(sets: DataFrame, least: float) -> DataFrame:
+    """hash, component, size, place and shingle of the shingles by which each
+    text can be found: of two sets with a similarity of `least` or more, both have
+    a common one among their first, whatever the order is.  Shingles that few texts
+    have come first, so texts that share only common ones seldom meet.  The
+    driver gets at most one count for each of 2^RARITY_BITS hash values."""
+    bucket = F.shiftrightunsigned("shingle", 32 - RARITY_BITS)
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("b")).count().toPandas()
+    often = np.zeros(1 << RARITY_BITS, np.int32)
+    often[counts["b"].to_numpy(np.int64)] = counts["count"].to_numpy(np.int64)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = pc.list_value_length(batch.column("shingles")).to_numpy(zero_copy_only=False).astype(np.int64)
+            shingle = batch.column("shingles").flatten().to_numpy()
+            owner = np.repeat(np.arange(len(batch)), size)
+            known = often[shingle.view(np.uint32) >> np.uint32(32 - RARITY_BITS)]
+            order = np.lexsort((shingle, known, owner))
+            place = np.arange(len(shingle)) - np.repeat(np.cumsum(size) - size, size) + 1
+            first = np.floor(size * (1 - least) + 1e-6).astype(np.int64) + 1
+            kept = (place <= first[owner]) & (known[order] > 1)
+            text = owner[kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("hash").take(pa.array(text)), batch.column("component").take(pa.array(text)), pa.array(size[text].astype(np.int32)), pa.array(place[kept].astype(np.int32)), pa.array(shingle[order][kept])],
+                names=["hash", "component", "size", "place", "shingle"],
+            )
+
+    return sets.select("hash", "component", "shingles").mapInArrow(of, "hash long, component long, size int, place int, shingle int")
+
+
+def candidates_between(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts of different components, among them all whose
+    shingle sets have a similarity of `least` or more."""
+    found = saved(rarest_shingles(sets, least), "minhash-rarest")
+    # Most texts with a shingle are in one component: they look for no one, but are found by the others.
+    sizes = found.groupBy("shingle", "component").count()
+    main = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = found.join(main, "shingle")
+    other = met.select("shingle", F.col("hash").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"), F.col("place").alias("other_place"))
+    # What the two can have in common from these places on must be enough.
+    most = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = most >= least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = met.where("component != main").join(other, "shingle").where((F.col("component") != F.col("other")) & enough)
+    return pairs.select(F.least("hash", "b").alias("a"), F.greatest("hash", "b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of `least`
     or more, or are joined by a chain of such.
@@ -161,56 +212,70 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     Candidates share a whole band of their signatures, and every link is verified
     on the full shingle sets.  Of the different texts that share a band, each is
     first compared with the two of smallest and greatest hash, which joins most
-    copies of one text.  Then all texts of a band that are still in different
-    groups are compared with one another, so no link between groups is lost, while
-    a large group of near copies isn't expanded into all its pairs.  Texts without
-    words, null ones included, are alike.  Repeated rows stay; an empty table gives
-    an empty one."""
+    copies of one text.  Groups that met in a band without a link are then searched
+    for links between them by their rarest shingles, which misses none and compares
+    few texts that aren't similar.  Texts without words, null ones included, are
+    alike.  Repeated rows stay; an empty table gives an empty one."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", TEXT_BYTES)):
             keys = band_keys(signatures(block.column("text")))
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays([block.column("key"), block.column("hash"), bands], names=["doc_id", "hash", "bands"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", TEXT_BYTES)):
             yield pa.RecordBatch.from_arrays([block.column("hash"), shingle_sets(block.column("text"))], names=["hash", "shingles"])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("hash"), F.col(text).alias("text"))
-    each = saved(rows.mapInArrow(describe, "doc_id long, hash long, bands array<long>"), "minhash")
+    each = rows.mapInArrow(describe, "doc_id long, hash long, bands array<long>")
     texts = saved(each.groupBy("hash").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands")), "minhash-texts")
-    bands = texts.select("hash", F.explode("bands").alias("band"))
-    ends = bands.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    shared = saved(bands.join(ends, "band"), "minhash-bands")
-    met = shared.select(F.col("hash").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "minhash-pairs")
+    every = texts.select("hash", F.explode("bands").alias("band"))
+    # Most bands belong to one text; only the others are moved with their texts.
+    repeated = every.groupBy("band").count().where("count > 1")
+    bands = with_possible(every, F.col("band"), repeated.select(F.col("band").alias("hash"))).where("possible").drop("possible")
+    ends = bands.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.count("*").alias("n")).where("low < high")
+    met = bands.join(ends, "band").select(F.col("hash").alias("a"), F.explode(F.array("low", "high")).alias("b"), (F.col("n") > 3).alias("more")).where("a != b")
+    # more: the band has texts that aren't compared with one another.
+    pairs = saved(met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more")), "minhash-pairs")
+
+    # Of equal texts, only the row of the smallest id is split into shingles.  An
+    # inner join, as Spark would move a semi-join to before the filter.
+    linked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    wanted = saved(texts.join(linked, "hash", "left_semi").select(F.col("hash").alias("_hash"), "least"), "minhash-wanted")
+    chosen = with_possible(rows, F.col("hash"), wanted.select(F.col("_hash").alias("hash"))).where("possible").drop("possible").join(wanted, (F.col("hash") == F.col("_hash")) & F.col("key").eqNullSafe(F.col("least"))).select("key", "hash", "text")
+    twice = rows.groupBy("key", "hash").count().where("count > 1").select(F.xxhash64("key", "hash").alias("hash"))
+    marked = with_possible(chosen, F.xxhash64("key", "hash"), twice)
+    once = marked.where("not possible").union(marked.where("possible").dropDuplicates(["hash"]))
+    sets = saved(once.select("hash", "text").mapInArrow(split, "hash long, shingles array<int>"), "minhash-sets")
+
+    def of_texts(wanted: DataFrame) -> DataFrame:
+        """The sets of the texts in `wanted`, and few others."""
+        return with_possible(sets, F.col("hash"), wanted).where("possible").drop("possible")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough."""
-        # Of equal texts, only the row of the smallest id is split into shingles.  An
-        # inner join, as Spark would move a semi-join to before the filter.
-        linked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-        wanted = saved(texts.join(linked, "hash", "left_semi").select(F.col("hash").alias("_hash"), "least"), "minhash-wanted")
-        chosen = with_possible(rows, F.col("hash"), wanted.select(F.col("_hash").alias("hash"))).where("possible").drop("possible").join(wanted, (F.col("hash") == F.col("_hash")) & F.col("key").eqNullSafe(F.col("least")))
-        sets = saved(chosen.select("hash", "text").mapInArrow(split, "hash long, shingles array<int>").dropDuplicates(["hash"]), "minhash-sets")
-        both = pairs.join(sets.select(F.col("hash").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("hash").alias("b"), F.col("shingles").alias("y")), "b")
+        needed = of_texts(pairs.select(F.explode(F.array("a", "b")).alias("hash")))
+        both = pairs.join(needed.select(F.col("hash").alias("a"), F.col("shingles").alias("x")), "a").join(needed.select(F.col("hash").alias("b"), F.col("shingles").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
         every = F.size("x") + F.size("y") - common
         return saved(both.where(common >= least * every - 1e-9).select("a", "b"), "minhash-links")
 
+    def named(groups: DataFrame, hash_: str, component: str) -> DataFrame:
+        return groups.select(F.col("node").alias(hash_), F.col("component").alias(component))
+
     links = verified(pairs)
-    groups = components(links).withColumnRenamed("node", "hash")
-    # The texts of bands that hold several groups.
-    members = shared.select("band", "hash").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
-    members = saved(members, "minhash-members")
-    split_bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2").select("band")
-    open_ = members.join(split_bands, "band", "left_semi")
-    other = open_.select("band", F.col("hash").alias("b"), F.col("component").alias("other"))
-    apart = open_.withColumnRenamed("hash", "a").join(other, "band").where("a < b and component != other").select("a", "b").distinct()
-    more = saved(apart.join(pairs, ["a", "b"], "left_anti"), "minhash-pairs")
-    if not more.isEmpty():
-        groups = components(links.union(verified(more))).withColumnRenamed("node", "hash")
-    known = texts.select("hash", "least").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
-    named = known.join(known.groupBy("component").agg(F.min("least").alias("near_id")), "component").select("hash", "near_id")
-    return each.select("doc_id", "hash").join(named, "hash").select("doc_id", "near_id")
+    groups = components(links)
+    # All texts of a band with several groups are in groups that met another one there.
+    placed = pairs.where("more").join(named(groups, "a", "_a"), "a", "left").join(named(groups, "b", "_b"), "b", "left")
+    apart = placed.select(F.coalesce("_a", "a").alias("_a"), F.coalesce("_b", "b").alias("_b")).where("_a != _b")
+    open_ = apart.select(F.explode(F.array("_a", "_b")).alias("component")).distinct()
+    # A text without a link is a group of its own.
+    members = saved(named(groups, "hash", "component").union(open_.select(F.col("component").alias("hash"), "component")).distinct().join(open_, "component", "left_semi"), "minhash-open")
+    searched = saved(of_texts(members.select("hash")).join(members, "hash"), "minhash-searched")
+    if not searched.isEmpty():
+        more = saved(candidates_between(searched, least).join(pairs, ["a", "b"], "left_anti"), "minhash-pairs")
+        groups = components(links.union(verified(more)))
+    known = texts.select("hash", "least").join(named(groups, "hash", "component"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    first = known.join(known.groupBy("component").agg(F.min("least").alias("near_id")), "component").select("hash", "near_id")
+    return rows.select(F.col("key").alias("doc_id"), "hash").join(first, "hash").select("doc_id", "near_id")
