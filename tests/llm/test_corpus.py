@@ -446,3 +446,15 @@ def test_a_large_group_of_half_alike_texts_is_not_compared_pair_by_pair(spark, m
     got = dict(minhash.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert got == {i: i for i in range(200)} | {200: 100}
     assert sizes["minhash-pairs"] <= 3 * len(texts)
+
+
+def test_fingerprints_take_little_text_at_once(spark, monkeypatch):
+    taken, sizes = [], []
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, f, schema: taken.append(f))
+    simhash.fingerprints(docs)
+    monkeypatch.setattr(simhash, "text_fingerprints", lambda texts, length: sizes.append(texts.nbytes) or np.zeros(len(texts), np.uint64))
+    n = 4000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(range(n)), pa.array(["word " * 200] * n)], names=["key", "hash", "text"])
+    assert sum(b.num_rows for b in taken[0]([batch])) == n
+    assert max(sizes) < 1.1 * 2**20

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.tables import saved
-from txnwatch.llm.texts import blocks, word_hashes, words
+from txnwatch.llm.texts import SMALL_BLOCK_BYTES, blocks, word_hashes, words
 
 SEED_WORDS = 3
 # A word is common if more than this share of the items have it; an n-gram of
@@ -71,7 +71,7 @@ def item_words(items: DataFrame, key: str, text: str, seed_words: int, common_sh
     """item_id, words (hashes) and seeds of every item that has a word."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", SMALL_BLOCK_BYTES)):
             found, first = words(block.column("text"), True, PUNCTUATION)
             yield pa.RecordBatch.from_arrays([block.column("key"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(word_hashes(found).view(np.int64)))], names=["item_id", "words"])
 
@@ -109,7 +109,7 @@ def passages(docs: DataFrame, items: DataFrame, key: str, text: str, seed_words:
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(wanted).astype(bool)
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", SMALL_BLOCK_BYTES)):
             found, first = words(block.column("text"), True, PUNCTUATION)
             word = word_hashes(found)
             seed = seeds_of(word, seed_words)

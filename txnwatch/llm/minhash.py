@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.tables import partitions, saved, with_slice
-from txnwatch.llm.texts import blocks, word_hashes, words
+from txnwatch.llm.texts import SMALL_BLOCK_BYTES, blocks, word_hashes, words
 from txnwatch.operators.components import components
 from txnwatch.operators.membership import with_possible
 
@@ -32,8 +32,6 @@ PERMUTATIONS = 128
 BANDS, BAND_ROWS = 25, 5
 # Shingles that are permuted at once, so that they stay in the CPU's cache.
 CHUNK = 1 << 15
-# Text that a task works on at once, as its arrays take many times as much.
-TEXT_BYTES = 1 << 20
 # Shingles are counted by this many bits of their hash to tell rare ones.
 RARITY_BITS = 20
 
@@ -113,7 +111,7 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for block in (b for batch in batches for b in blocks(batch, "text", TEXT_BYTES)):
+        for block in (b for batch in batches for b in blocks(batch, "text", SMALL_BLOCK_BYTES)):
             rows = pa.Table.from_batches([held, block] if held else [block]).combine_chunks().to_batches()[0]
             held = rows.slice(len(rows) - 1)
             here, following = rows.slice(0, len(rows) - 1), rows.slice(1)
@@ -218,13 +216,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     alike.  Repeated rows stay; an empty table gives an empty one."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, "text", TEXT_BYTES)):
+        for block in (b for batch in batches for b in blocks(batch, "text", SMALL_BLOCK_BYTES)):
             keys = band_keys(signatures(block.column("text")))
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays([block.column("key"), block.column("hash"), bands], names=["doc_id", "hash", "bands"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, "text", TEXT_BYTES)):
+        for block in (b for batch in batches for b in blocks(batch, "text", SMALL_BLOCK_BYTES)):
             yield pa.RecordBatch.from_arrays([block.column("hash"), shingle_sets(block.column("text"))], names=["hash", "shingles"])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("hash"), F.col(text).alias("text"))

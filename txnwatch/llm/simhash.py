@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.tables import saved
-from txnwatch.llm.texts import blocks, utf8, words
+from txnwatch.llm.texts import SMALL_BLOCK_BYTES, blocks, utf8, words
 from txnwatch.operators.components import components
 
 SHINGLE_WORDS = 3
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     integer) of every document."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in blocks(batch, "text")):
+        for block in (b for batch in batches for b in blocks(batch, "text", SMALL_BLOCK_BYTES)):
             found = pa.array(text_fingerprints(block.column("text"), length).view(np.int64))
             yield pa.RecordBatch.from_arrays([block.column("key"), block.column("hash"), found], names=["doc_id", "hash", "fingerprint"])
 

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+# For work whose arrays take very many times as much memory as the text.
+SMALL_BLOCK_BYTES = 1 << 20
 
 # ASCII white space, the bytes 9 to 13 and 32.
 WHITE_SPACE = np.zeros(256, dtype=bool)
