@@ -8,6 +8,7 @@ import math
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from txnwatch.llm import benchmark_leaks, language, main_text, minhash, personal_data, pieces, queries, recurrent_lm, simhash, site_quality, token_files
 from txnwatch.operators.components import components
@@ -458,3 +460,14 @@ def test_fingerprints_take_little_text_at_once(spark, monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(range(n)), pa.array(["word " * 200] * n)], names=["key", "hash", "text"])
     assert sum(b.num_rows for b in taken[0]([batch])) == n
     assert max(sizes) < 1.1 * 2**20
+
+
+def test_counts_of_all_shingles_take_little_memory(spark):
+    every = F.transform(F.sequence(F.lit(0), F.lit(1023)), lambda i: F.shiftleft((F.col("id") * 1024 + i).cast("int"), 32 - minhash.RARITY_BITS))
+    tracemalloc.start()
+    try:
+        often = minhash.texts_with(spark.range(1024).select(every.alias("shingles")))
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+    assert len(often) == 1 << minhash.RARITY_BITS and (often == 1).all()

@@ -156,16 +156,24 @@ def shingle_sets(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(kept.astype(np.uint32).view(np.int32)))
 
 
+def texts_with(sets: DataFrame) -> np.ndarray:
+    """How many texts have a shingle, for each value of the first RARITY_BITS
+    bits of its hash.  The counts reach the driver as Arrow columns whatever the session's
+    settings are; as rows they would take many times the memory."""
+    bucket = F.shiftrightunsigned("shingle", 32 - RARITY_BITS)
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.cast("int").alias("b")).count().toArrow()
+    often = np.zeros(1 << RARITY_BITS, np.int32)
+    often[counts["b"].to_numpy()] = counts["count"].to_numpy()
+    return often
+
+
 def rarest_shingles(sets: DataFrame, least: float) -> DataFrame:
     """hash, component, size, place and shingle of the shingles by which each
     text can be found: of two sets with a similarity of `least` or more, both have
     a common one among their first, whatever the order is.  Shingles that few texts
     have come first, so texts that share only common ones seldom meet.  The
     driver gets at most one count for each of 2^RARITY_BITS hash values."""
-    bucket = F.shiftrightunsigned("shingle", 32 - RARITY_BITS)
-    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("b")).count().toPandas()
-    often = np.zeros(1 << RARITY_BITS, np.int32)
-    often[counts["b"].to_numpy(np.int64)] = counts["count"].to_numpy(np.int64)
+    often = texts_with(sets)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
