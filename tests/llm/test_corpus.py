@@ -11,6 +11,7 @@ import time
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm import benchmark_leaks, language, main_text, minhash, personal_data, pieces, queries, recurrent_lm, simhash, site_quality, token_files
 from txnwatch.operators.components import components
+from txnwatch.session import checkpoint_root
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -471,3 +473,13 @@ def test_counts_of_all_shingles_take_little_memory(spark):
     finally:
         tracemalloc.stop()
     assert len(often) == 1 << minhash.RARITY_BITS and (often == 1).all()
+
+
+def test_fingerprints_leave_no_intermediate_tables(spark, tmp_path):
+    texts = [" ".join(f"w{i}" for i in range(g, g + 60)) for g in (0, 0, 1, 500)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    work = Path(checkpoint_root(spark).removeprefix("file:")) / "txnwatch"
+    before = set(work.glob("*"))
+    got = queries.edited_document_fingerprints(spark, str(tmp_path))
+    assert {f.name.rsplit("-", 1)[0] for f in set(work.glob("*")) - before} == {"near-copies"}
+    assert {r.doc_id: r.near_id for r in got.collect()} == {0: 0, 1: 0, 2: 0, 3: 3}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm import benchmark_leaks as leaks
 from txnwatch.llm import clusters, divergence, language, licenses, main_text, minhash, personal_data, pieces, recurrent_lm, simhash, site_quality, token_files
-from txnwatch.llm.tables import saved
+from txnwatch.llm.tables import passing_tables, saved
 from txnwatch.session import work_dir
 
 
@@ -44,7 +44,8 @@ def edited_document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """MinHash fingerprints of every document and of an edited copy of it, and
     near_id, the smallest id among the document's near copies and itself."""
     docs = read(spark, tables, "documents")
-    near = saved(minhash.near_copies(docs).groupBy("doc_id").agg(F.min("near_id").alias("near_id")), "near-copies")
+    with passing_tables(spark):
+        near = saved(minhash.near_copies(docs).groupBy("doc_id").agg(F.min("near_id").alias("near_id")), "near-copies", lasting=True)
     return minhash.in_hex(minhash.edited_fingerprints(docs).join(near, "doc_id", "left"))
 
 

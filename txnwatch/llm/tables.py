@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark import Broadcast
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +14,33 @@ from pyspark.sql import functions as F
 from txnwatch.session import work_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+# The folders that `saved` has made inside `passing_tables`.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that `saved` writes inside it.
+    What is needed afterwards must be saved with lasting=True."""
+    made: list[str] = []
+    before = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """The table written once to the session's shared work folder and read
     back, so that later steps neither repeat its work nor depend on the
     executors that did it."""
     path = work_dir(df.sparkSession, name)
+    made = _passing.get()
+    if made is not None and not lasting:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
