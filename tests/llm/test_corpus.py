@@ -425,7 +425,7 @@ def test_sparse_sections_lean_on_their_site(spark):
 
 def test_links_between_middle_texts_of_a_band_are_found(spark, monkeypatch):
     """Pairs of near copies that all share every band with texts unlike them."""
-    monkeypatch.setattr(minhash, "band_keys", lambda found: np.tile(np.arange(minhash.BANDS), (len(found), 1)))
+    monkeypatch.setattr(minhash, "band_keys", lambda found, bands=minhash.BANDS: np.tile(np.arange(bands), (len(found), 1)))
     texts = [" ".join(f"g{g}w{i}" for i in range(60)) + end for g in range(6) for end in ("", " more")]
     got = dict(minhash.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert got == {i: i - i % 2 for i in range(12)}
@@ -443,7 +443,7 @@ def test_a_large_group_of_half_alike_texts_is_not_compared_pair_by_pair(spark, m
         return out
 
     monkeypatch.setattr(minhash, "saved", counted)
-    monkeypatch.setattr(minhash, "band_keys", lambda found: np.tile(np.arange(minhash.BANDS), (len(found), 1)))
+    monkeypatch.setattr(minhash, "band_keys", lambda found, bands=minhash.BANDS: np.tile(np.arange(bands), (len(found), 1)))
     passage = " ".join(f"s{i}" for i in range(70))
     texts = [f"{passage} " + " ".join(f"own{g}x{i}" for i in range(40)) for g in range(200)]
     texts.append(texts[100] + " more")
